@@ -84,7 +84,7 @@ def export_trees(spark: SparkSession, model: GBTRegressionModel, model_path: str
             F.col("nodeData.leftChild").alias("left"),
             F.col("nodeData.rightChild").alias("right"),
             F.col("nodeData.split.featureIndex").alias("feature"),
-            F.element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), 1).alias("threshold"),
+            F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"),
         )
         .limit(n_trees * max_nodes + 1)
         .toPandas()

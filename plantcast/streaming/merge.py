@@ -41,8 +41,14 @@ def stored_partitions(
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Dynamic overwrite of the partitions present in ``df``.
+
+    Rows are first hash-partitioned on the partition columns so each partition folder
+    is written by one task, giving one file per folder instead of one per task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
