@@ -9,8 +9,8 @@ dropped, so every step recomputes from stored data instead of holding state.
 Each micro-batch is idempotent, so a replayed batch (after a restart, or a file
 delivered twice) leaves the tables as they were:
 
-- raw rows are stored under their landing ``batch_id`` (and event day) with dynamic
-  partition overwrite, so a redelivered batch replaces its own partitions;
+- raw rows are stored under their landing ``batch_id`` (and event day), merged with
+  what is stored there and de-duplicated on ``seq``, so a redelivered file adds nothing;
 - derived rows are recomputed from stored data for the keys the batch touches.
 """
 
@@ -56,10 +56,24 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
         raise RuntimeError(f"stream job failed: {query.exception()}")
 
 
-def store_raw_batch(batch: DataFrame, raw_path: str) -> DataFrame:
-    """Store the batch's rows under (event_day, batch_id); a redelivery replaces them."""
+def store_raw_batch(spark: SparkSession, batch: DataFrame, raw_path: str) -> DataFrame:
+    """Store the batch's rows under (event_day, batch_id), one row per ``seq``.
+
+    Rows equal in ``seq`` are copies, so the stored partitions of the batch's landing
+    ids are merged with the new rows and de-duplicated on ``seq``: a redelivered file
+    changes nothing, and a landing batch whose files arrive in different micro-batches
+    keeps all its rows.
+    """
     rows = batch.withColumn("event_day", F.to_date("event_time"))
-    write_partitions(rows, raw_path, ["event_day", "batch_id"])
+    touched = touched_partitions(rows, ["event_day", "batch_id"])
+    if not touched:
+        return rows
+    merged = rows
+    if path_exists(spark, raw_path):
+        old = stored_partitions(_stored_raw(spark, raw_path), ["event_day", "batch_id"], touched)
+        merged = old.unionByName(rows)
+    staged = merged.dropDuplicates(["seq"]).checkpoint(eager=True)
+    write_partitions(staged, raw_path, ["event_day", "batch_id"])
     return rows
 
 
@@ -109,7 +123,7 @@ def refresh_daily_oee(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            rows = store_raw_batch(batch, raw_path).select(*keys, "event_day").distinct()
+            rows = store_raw_batch(spark, batch, raw_path).select(*keys, "event_day").distinct()
             touched = rows.withColumnRenamed("event_day", "day")
             touched = touched.withColumn("month", month_label("day")).checkpoint(eager=True)
         finally:
