@@ -28,6 +28,9 @@ GBT_ROUNDS = 300
 GBT_DEPTH = 4
 GBT_RATE = 0.05
 GBT_SEED = 42
+# MLlib trees have no leaf-value L2 penalty (the nightly model used strength 5); a
+# floor of as many rows per leaf is the nearest MLlib control.
+GBT_MIN_LEAF_ROWS = 5
 
 
 @dataclass
@@ -122,15 +125,13 @@ class FittedForecaster:
 
     def score(self, df: DataFrame, prediction: str = "prediction") -> DataFrame:
         """Adds the model's prediction to rows holding the unscaled feature columns."""
-        scaled = self.scaling.transform(df)
-        vec = VectorAssembler(
-            inputCols=self.feature_names, outputCol="_features", handleInvalid="error"
-        ).transform(scaled)
         keep = df.columns
+        scaled = {f"_z{i}": e for i, e in enumerate(self.scaling.expressions().values())}
+        vec = VectorAssembler(
+            inputCols=list(scaled), outputCol="_features", handleInvalid="error"
+        ).transform(df.withColumns(scaled))
         out = self.model.setFeaturesCol("_features").setPredictionCol("_prediction").transform(vec)
-        return out.select(
-            *[F.col(c) for c in keep], F.col("_prediction").alias(prediction)
-        )
+        return out.select(*[F.col(c) for c in keep], F.col("_prediction").alias(prediction))
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/trees")
@@ -169,8 +170,13 @@ def fit_forecaster(
     depth: int = GBT_DEPTH,
     rate: float = GBT_RATE,
     seed: int = GBT_SEED,
+    min_leaf_rows: int = GBT_MIN_LEAF_ROWS,
 ) -> FittedForecaster:
-    """Z-score the training rows with their own statistics and fit boosted trees."""
+    """Z-score the training rows with their own statistics and fit boosted trees.
+
+    ``min_leaf_rows`` is MLlib's ``minInstancesPerNode``, the leaf-size floor that
+    stands in for leaf-value regularisation, which MLlib's trees do not have.
+    """
     names = list(feature_names)
     scaling = fit_standard_scaling(train, names)
     assembled = VectorAssembler(inputCols=names, outputCol="_features").transform(
@@ -184,6 +190,7 @@ def fit_forecaster(
         stepSize=rate,
         seed=seed,
         subsamplingRate=1.0,
+        minInstancesPerNode=min_leaf_rows,
     )
     model = gbt.fit(assembled)
     return FittedForecaster(names, scaling, model, target)

@@ -24,3 +24,8 @@ def sf001(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_dir) -> str:
     return str(data_dir / "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01(data_dir) -> str:
+    return str(data_dir / "sf0.1")
