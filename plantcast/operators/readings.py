@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.timecols import truncate_to_second
+from plantcast.sources.tables import tag_rows
 from plantcast.states import MS_PER_HOUR
 
 
@@ -55,6 +56,7 @@ def last_reading_wins(readings: DataFrame, state_names: Sequence[str]) -> DataFr
 def label_readings(clean: DataFrame, machines: DataFrame, tags: DataFrame) -> DataFrame:
     """Clean readings with machine name, catalog tag id and position, values in hours."""
     names = machines.select("machine_id", "machine_name").where(F.col("machine_id").isNotNull())
+    tag_rows(tags)  # size check before the broadcast hint
     catalog = F.broadcast(tags.select("tag_name", "tag_id", "tag_pos"))
     return (
         clean.join(names, "machine_id", "left")
@@ -136,8 +138,11 @@ def reading_duplicates_report(readings: DataFrame, state_names: Sequence[str]) -
 def reading_value_outliers(readings: DataFrame) -> DataFrame:
     """Per (machine, state as written): missing, negative and longer-than-an-hour values."""
     hour = F.lit(MS_PER_HOUR)
+    odd = F.col("value_ms").isNull() | (F.col("value_ms") < 0) | (F.col("value_ms") > hour)
+    # Copies share a seq and agree, so filtering before de-duplication is exact and
+    # only the few odd rows are shuffled.
     return (
-        distinct_landed(readings)
+        distinct_landed(readings.where(odd))
         .groupBy("machine_id", "tag_name")
         .agg(
             F.count_if(F.col("value_ms").isNull()).alias("missing"),
@@ -148,21 +153,16 @@ def reading_value_outliers(readings: DataFrame) -> DataFrame:
     )
 
 
-def normalized_state_name(col: str = "tag_name"):
-    """Trim, lower-case and turn inner white-space runs into one underscore."""
-    return F.regexp_replace(F.lower(F.trim(F.col(col))), r"\s+", "_")
-
-
 def unknown_tag_readings(readings: DataFrame, tags: DataFrame) -> DataFrame:
     """State names that match no catalog name exactly, with the likely catalog name.
 
     ``trim`` only strips spaces, so surrounding tabs and newlines are removed with a
     white-space pattern before the inner runs are collapsed.
     """
+    tag_rows(tags)  # size check before the broadcast hint
     catalog = tags.select("tag_name").where(F.col("tag_name").isNotNull()).distinct()
     unknown = (
-        distinct_landed(readings)
-        .join(F.broadcast(catalog), "tag_name", "left_anti")
+        distinct_landed(readings.join(F.broadcast(catalog), "tag_name", "left_anti"))
         .groupBy("tag_name")
         .agg(
             F.count(F.lit(1)).alias("rows"),

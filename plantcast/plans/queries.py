@@ -370,15 +370,29 @@ def fleet_build_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---- model -------------------------------------------------------------------------
+_FITTED: dict[tuple, FJ.TrainedModel] = {}
+
+
 def _plant_model(spark: SparkSession, source_dir: str, output_dir: str | None, rounds: int):
+    """The plant model of a table folder; fitted once per session unless a folder is given.
+
+    The model queries (trees, holdout, persistence, recursion) read the same fit, so a
+    session fits the 300-round ensemble once per table folder.
+    """
+    key = (spark.sparkContext.applicationId, source_dir, rounds)
+    if output_dir is None and key in _FITTED:
+        return _FITTED[key]
     out = output_dir or workspace_dir(spark, "model")
-    return FJ.train(
+    model = FJ.train(
         spark,
         sheet_daily(spark, source_dir),
         TB.read_holidays(spark, source_dir),
         f"{out}/model",
         rounds=rounds,
     )
+    if output_dir is None:
+        _FITTED[key] = model
+    return model
 
 
 def train_gbt(
@@ -507,10 +521,15 @@ def extract_signals(spark: SparkSession, source_dir: str, output_dir: str | None
     IN.validate_tag_catalog(tags)
     IN.require_valid_catalogs(machines, tags)
     responses = TB.read_responses(spark, source_dir)
-    IN.item_rejects(responses).write.mode("overwrite").parquet(f"{out}/item_rejects")
     IN.fetch_error_report(responses).write.mode("overwrite").parquet(f"{out}/fetch_errors")
-    wide = IN.wide_from_items(IN.valid_items(responses), machines, tags)
-    stored = store_signals(wide, f"{out}/signals")
+    # Bodies are parsed once; rejects and valid items are both read from the parsed rows.
+    parsed = IN.parsed_items(responses).persist()
+    try:
+        IN.rejects_of(parsed).write.mode("overwrite").parquet(f"{out}/item_rejects")
+        wide = IN.wide_from_items(IN.valid_of(parsed), machines, tags)
+        stored = store_signals(wide, f"{out}/signals")
+    finally:
+        parsed.unpersist()
     return stored.drop("month")
 
 

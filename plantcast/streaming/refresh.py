@@ -30,8 +30,12 @@ from plantcast.session import path_exists
 from plantcast.streaming.merge import merge_latest, replace_keys, stored_partitions
 from plantcast.streaming.merge import touched_partitions, write_partitions
 
-DEFAULT_FILES_PER_TRIGGER = 100
-DEDUP_BUCKETS = 16
+# Landing files per micro-batch: one new batch a day in steady state; a backlog is
+# caught up in large micro-batches, since each micro-batch costs a few small jobs.
+DEFAULT_FILES_PER_TRIGGER = 1000
+# Hash buckets per day of the clean readings table; size it so one (day, bucket)
+# partition holds about a file's worth of rows (about 1 GB) at the deployed volume.
+DEDUP_BUCKETS = 4
 
 
 def landing_stream(
