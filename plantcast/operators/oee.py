@@ -232,3 +232,31 @@ def downtime_top_machines(
         .withColumn("rank", F.row_number().over(order).cast("int"))
         .select("rank", "machine_id", "machine_name", "downtime_hours")
     )
+
+
+def oee_loss_breakdown(daily: DataFrame, keys: Sequence[str], buckets: StateBuckets = DEFAULT_BUCKETS):
+    """Per (keys, month): planned time split into availability loss, performance loss and
+    productive time, with the availability and performance ratios behind OEE."""
+    monthly = monthly_oee(daily, keys, buckets)
+    return monthly.select(
+        *keys,
+        "month",
+        "days",
+        "planned_hours",
+        (F.col("planned_hours") - F.col("operating_hours")).alias("availability_loss_hours"),
+        (F.col("operating_hours") - F.col("productive_hours")).alias("performance_loss_hours"),
+        "productive_hours",
+        F.try_divide(F.col("operating_hours"), F.col("planned_hours")).alias("availability"),
+        F.try_divide(F.col("productive_hours"), F.col("operating_hours")).alias("performance"),
+        "oee",
+    )
+
+
+def hourly_state_profile(clean: DataFrame) -> DataFrame:
+    """Per (state, hour of day): readings, hours, and the hour's share of the state's hours."""
+    per_hour = clean.groupBy("tag_name", F.hour("event_time").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        (F.sum("value_ms") / F.lit(MS_PER_HOUR)).alias("hours"),
+    )
+    total = Window.partitionBy("tag_name")
+    return per_hour.withColumn("share", F.try_divide(F.col("hours"), F.sum("hours").over(total)))

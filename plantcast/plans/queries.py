@@ -99,6 +99,16 @@ def monthly_oee_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def oee_loss_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly availability and performance losses per machine, in hours and ratios."""
+    return O.oee_loss_breakdown(fleet_daily_from_readings(spark, source_dir), FLEET)
+
+
+def hourly_state_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When in the day each state occurs: hours per state and hour of day."""
+    return O.hourly_state_profile(clean_readings(spark, source_dir))
+
+
 def state_hours_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.state_hours_by_machine(clean_readings(spark, source_dir))
 
