@@ -124,3 +124,19 @@ def test_readings_merge_equals_last_reading_wins(spark):
     got = refresh_clean_readings(spark, landing, STATES, out, files_per_trigger=2, buckets=4)
     expected = R.last_reading_wins(df, STATES)
     assert_same_rows(rows_of(got.collect()), rows_of(expected.collect()))
+
+
+def test_empty_signal_overwrite_is_refused_and_history_kept(spark):
+    from plantcast.sources.signal_store import EmptyOverwriteError, write_signals
+
+    path = tempfile.mkdtemp(prefix="signals-") + "/signals"
+    wide = spark.createDataFrame(
+        [("m1", dt.datetime(2026, 4, 1, 8, 0, 0), 0.5)],
+        "machine_id string, event_time timestamp_ntz, setup double",
+    )
+    stored = write_signals(wide, path)
+    assert stored.columns == ["machine_id", "event_time", "month", "setup"]
+    assert [r.month for r in stored.collect()] == ["2026-04"]
+    with pytest.raises(EmptyOverwriteError):
+        write_signals(wide.limit(0), path)
+    assert spark.read.parquet(path).count() == 1
