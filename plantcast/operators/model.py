@@ -141,7 +141,7 @@ class FittedForecaster:
             "target": self.target,
             "extra": self.extra,
         }
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         spark.createDataFrame([(json.dumps(spec),)], "spec string").coalesce(1).write.mode(
             "overwrite"
         ).text(f"{path}/spec")

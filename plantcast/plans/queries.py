@@ -76,24 +76,29 @@ def sheet_daily_table(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
 
 # ---- readings and OEE --------------------------------------------------------------
 def last_reading_wins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean readings: catalog states, value present, last value per machine, state, second."""
     return clean_readings(spark, source_dir)
 
 
 def daily_oee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plant-wide productive, operating and planned hours per day and the day's OEE."""
     return plant_daily_from_readings(spark, source_dir)
 
 
 def fleet_daily_oee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-machine daily bucket hours and OEE; summed over machines it gives daily_oee's hours."""
     return fleet_daily_from_readings(spark, source_dir)
 
 
 def oee_rolling_7(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plant OEE per day with its mean over the current and 6 previous rows (all 7 known)."""
     daily = plant_daily_from_readings(spark, source_dir)
     mean_7 = W.rolling_columns("oee", [], (7,), ("mean",))
     return daily.select("day", "oee", *[c.alias(n) for n, c in mean_7.items()])
 
 
 def monthly_oee_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per machine and month: days, summed bucket hours and the OEE of those sums."""
     return O.monthly_oee(fleet_daily_from_readings(spark, source_dir), FLEET).select(
         "machine_id", "month", "days", "productive_hours", "operating_hours", "planned_hours", "oee"
     )
@@ -110,26 +115,31 @@ def hourly_state_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def state_hours_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours and clean readings per machine and state, and the state's share of the machine."""
     return O.state_hours_by_machine(clean_readings(spark, source_dir))
 
 
 def downtime_top_machines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten machines with most repair, breakdown and emergency-stop hours."""
     return O.downtime_top_machines(
         clean_readings(spark, source_dir), TB.read_machines(spark, source_dir)
     )
 
 
 def weekday_oee_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days, days with OEE and mean OEE per weekday (Monday = 0)."""
     return O.weekday_oee_profile(plant_daily_from_readings(spark, source_dir))
 
 
 def holiday_oee_compare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days, days with OEE and mean OEE on listed days off against other days."""
     return O.holiday_oee_compare(
         plant_daily_from_readings(spark, source_dir), TB.read_holidays(spark, source_dir)
     )
 
 
 def label_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean readings with machine name, tag id and catalog position, values in hours."""
     return R.label_readings(
         clean_readings(spark, source_dir),
         TB.read_machines(spark, source_dir),
@@ -138,6 +148,7 @@ def label_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pivot_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide table of clean readings: one row per machine and second, a column per state."""
     names = catalog_names(spark, source_dir)
     return R.pivot_signals(TB.read_readings(spark, source_dir), names)
 
@@ -149,23 +160,29 @@ def write_signals(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def reading_duplicates_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per machine: landed rows, replayed rows, superseded values and kept clean rows."""
     names = catalog_names(spark, source_dir)
     return R.reading_duplicates_report(TB.read_readings(spark, source_dir), names)
 
 
 def reading_value_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per machine and state name: missing, negative and longer-than-an-hour values."""
     return R.reading_value_outliers(TB.read_readings(spark, source_dir))
 
 
 def unknown_tag_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.unknown_tag_readings(TB.read_readings(spark, source_dir), TB.read_tags(spark, source_dir))
+    """State names outside the catalog, their volume, and the catalog name they likely mean."""
+    readings = TB.read_readings(spark, source_dir)
+    return R.unknown_tag_readings(readings, TB.read_tags(spark, source_dir))
 
 
 def late_reading_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing batch: rows, rows more than a day late, worst lateness, oldest day."""
     return R.late_reading_report(TB.read_readings(spark, source_dir))
 
 
 def machine_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display names shared by different machines once case and outer spaces are ignored."""
     return R.machine_name_collisions(TB.read_machines(spark, source_dir))
 
 
@@ -179,6 +196,7 @@ def catalog_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_oee_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each machine's daily OEE."""
     daily = fleet_daily_from_readings(spark, source_dir).where(F.col("oee").isNotNull())
     return daily.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("days"),
@@ -187,6 +205,7 @@ def approx_oee_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_daily_active_machines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct machines with clean readings per day."""
     clean = clean_readings(spark, source_dir)
     return clean.groupBy(F.to_date("event_time").alias("day")).agg(
         F.approx_count_distinct("machine_id", 0.01).alias("machines")
@@ -194,6 +213,7 @@ def approx_daily_active_machines(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def approx_state_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile of reported durations per state."""
     clean = clean_readings(spark, source_dir)
     return clean.groupBy("tag_name").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -213,14 +233,17 @@ def _fleet_target_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-machine daily OEE and its values 1, 7, 14, 30 and 60 rows earlier."""
     return W.lag_features(fleet_daily_from_readings(spark, source_dir), FLEET)
 
 
 def rolling_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-machine rolling OEE means over full frames of 7, 14, 30 and 60 rows."""
     return W.rolling_mean(fleet_daily_from_readings(spark, source_dir), FLEET)
 
 
 def rolling_std(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-machine rolling OEE sample deviations over full frames of 7, 14, 30 and 60 rows."""
     return W.rolling_std(fleet_daily_from_readings(spark, source_dir), FLEET)
 
 
@@ -230,6 +253,7 @@ def _complete_fleet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_incomplete_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Machine-days whose OEE and every lag and rolling value are known; fails if none."""
     complete = _complete_fleet_rows(spark, source_dir)
     W.require_rows(complete, "the per-machine daily table")
     return complete.select("machine_id", "day", "oee")
@@ -241,10 +265,12 @@ def _fleet_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each machine's complete rows split 80/20 in time order, with their position."""
     return _fleet_split(spark, source_dir).select("machine_id", "day", "row_number", "split")
 
 
 def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 13 OEE-derived features z-scored with all machines' training-row statistics."""
     split = _fleet_split(spark, source_dir).cache()
     cols = W.derived_target_columns()
     scaling = fit_standard_scaling(split.where(F.col("split") == "train"), cols)
@@ -252,11 +278,13 @@ def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_feature_row(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each machine's last complete row, which seeds its forecast, and its row count."""
     complete = _complete_fleet_rows(spark, source_dir).select("machine_id", "day", "oee")
     return W.latest_rows(complete, FLEET)
 
 
 def future_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 60 forecast dates after each machine's last complete row."""
     return W.future_dates(latest_feature_row(spark, source_dir), FLEET, 60)
 
 
@@ -292,19 +320,23 @@ def recursive_forecast_fixed_predictor(spark: SparkSession, source_dir: str) ->
 
 # ---- sheet, pruning, transforms ----------------------------------------------------
 def scan_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exported wide sheet read with a catalog-driven schema, NaN cells as NULL."""
     return read_sheet(spark, source_dir)
 
 
 def daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sheet summed to one row per day over all machines, with the day's OEE."""
     return sheet_daily(spark, source_dir)
 
 
 def sparsity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, nulls and exact zeros of every column of the plant daily table."""
     daily, states = sheet_daily_table(spark, source_dir)
     return S.sparsity_profile(daily, states + ["oee"])
 
 
 def drop_sparse_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which daily-table columns survive pruning (not mostly null, not mostly zero)."""
     daily, states = sheet_daily_table(spark, source_dir)
     columns = states + ["oee"]
     decisions = S.drop_sparse_columns(S.sparsity_profile(daily, columns), columns).cache()
@@ -321,6 +353,7 @@ def _kept_states(spark: SparkSession, source_dir: str) -> tuple[DataFrame, list[
 
 
 def yeo_johnson_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maximum-likelihood Yeo-Johnson lambda of every kept state column of the daily table."""
     daily, _, kept = _kept_states(spark, source_dir)
     lambdas = S.yeo_johnson_fit(S.long_form(daily, [], kept), kept)
     rows = [(c, float(lambdas[c])) for c in kept]
@@ -334,32 +367,38 @@ def _transformed(spark: SparkSession, source_dir: str):
 
 
 def yeo_johnson_transform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The kept state columns after the fitted power transform and standardisation, long form."""
     transformed, _, kept = _transformed(spark, source_dir)
     return S.long_form(transformed, ["day"], kept)
 
 
 def target_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of each transformed state column with daily OEE."""
     transformed, _, kept = _transformed(spark, source_dir)
     return S.target_correlation(transformed, kept, "oee")
 
 
 def select_exogenous(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The transformed state columns correlated with OEE beyond 0.2, which get lags and windows."""
     transformed, states, kept = _transformed(spark, source_dir)
     positions = {c: i for i, c in enumerate(states + ["oee"], start=1)}
     return S.select_exogenous(S.target_correlation(transformed, kept, "oee"), positions)
 
 
 def calendar_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekday, month, quarter, day of year, ISO week and weekend flag of every sheet day."""
     days = sheet_daily(spark, source_dir).select("day")
     return add_calendar(days)
 
 
 def holiday_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days off for the years of the sheet: fixed public holidays plus listed days."""
     days = sheet_daily(spark, source_dir).select("day")
     return expand_holidays(days, TB.read_holidays(spark, source_dir))
 
 
 def holiday_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-off flag of every day of the plant daily table."""
     days = sheet_daily(spark, source_dir).select("day")
     calendar = expand_holidays(days, TB.read_holidays(spark, source_dir))
     return add_holiday_flag(days, calendar)
@@ -425,6 +464,7 @@ def train_gbt(
 def predict_holdout(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
 ) -> DataFrame:
+    """The plant test rows with actual OEE and the boosted trees' prediction."""
     model = _plant_model(spark, source_dir, output_dir, rounds)
     return FJ.holdout_scores(model).select("day", "oee", "prediction")
 
@@ -494,6 +534,7 @@ def fleet_train_and_forecast(
 
 # ---- ingest ------------------------------------------------------------------------
 def scan_catalogs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the machine and tag catalogs are fit to drive an ingest."""
     return IN.catalog_report(TB.read_machines(spark, source_dir), TB.read_tags(spark, source_dir))
 
 
@@ -512,14 +553,17 @@ def request_grid(
 
 
 def extract_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid items of the raw response bodies as (request, position, second, hours)."""
     return IN.extract_items(TB.read_responses(spark, source_dir))
 
 
 def item_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items of the raw response bodies that cannot become readings, with the reason."""
     return IN.item_rejects(TB.read_responses(spark, source_dir))
 
 
 def fetch_error_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed pull requests and whether a later request for the same pair succeeded."""
     return IN.fetch_error_report(TB.read_responses(spark, source_dir))
 
 
@@ -549,30 +593,37 @@ def _runs_history(spark: SparkSession, source_dir: str):
 
 
 def current_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per series, the rows of its latest committed run."""
     return FC.current_forecast(*_runs_history(spark, source_dir))
 
 
 def forecast_head(spark: SparkSession, source_dir: str, days: int = 60) -> DataFrame:
+    """The earliest ``days`` dates (1 to 60) of each series' current forecast."""
     return FC.forecast_head(FC.current_forecast(*_runs_history(spark, source_dir)), days)
 
 
 def forecast_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One JSON document per series with its current forecast."""
     return FC.forecast_json(forecast_head(spark, source_dir, 60))
 
 
 def serve_forecast(spark: SparkSession, source_dir: str, days: int = 60) -> DataFrame:
+    """The plant's earliest ``days`` forecast dates as one JSON document, as a reader gets it."""
     return FC.serve_forecast(FC.current_forecast(*_runs_history(spark, source_dir)), days)
 
 
 def forecast_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each series' forecast for a date changed across committed runs."""
     return FC.forecast_revisions(*_runs_history(spark, source_dir))
 
 
 def orphan_forecast_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs with a publishing fault: uncommitted, empty, or written twice."""
     return FC.orphan_forecast_rows(*_runs_history(spark, source_dir))
 
 
 def forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Committed forecasts against the OEE that happened, by lead time in days."""
     plant = plant_daily_from_readings(spark, source_dir).select(
         F.lit(None).cast("string").alias("machine_id"), "day", "oee"
     )
@@ -582,16 +633,19 @@ def forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_forecast(spark: SparkSession, source_dir: str, output_dir: str | None = None):
+    """The plant's current forecast written as one CSV file with a header, read back."""
     out = output_dir or workspace_dir(spark, "export")
     plant = current_forecast(spark, source_dir).where(F.col("machine_id").isNull())
     return export_csv(plant, f"{out}/forecast_csv")
 
 
 def register_run(spark: SparkSession, source_dir: str, output_dir: str | None = None):
+    """Append a new run row with an id above every id in use; returns it read back."""
     store, _ = _seeded_store(spark, source_dir, output_dir, "register-run")
     return store.register_run(store.next_run_id())
 
 
 def replace_current_forecast(spark: SparkSession, source_dir: str, output_dir: str | None = None):
+    """Materialise the current forecast as a new snapshot swapped in atomically."""
     store, _ = _seeded_store(spark, source_dir, output_dir, "current")
     return store.replace_current()
