@@ -33,6 +33,7 @@ def responses(spark, bodies):
 
 
 def test_item_parsing_valid_and_shapes(spark):
+    # Made-up response markup for the test: nested, upper-case, unclosed and reordered items.
     body = (
         '<r><item event_time="2024-01-01%2008:00:00.5" value="1800000"/>'
         '<g><ITEM EVENT_TIME="2024-01-01%2009:00:00.25" VALUE="3600000.0"></ITEM></g>'
@@ -48,6 +49,7 @@ def test_item_parsing_valid_and_shapes(spark):
 
 
 def test_item_rejects_reasons(spark):
+    # Made-up, deliberately broken items for the test, one per reject reason.
     body = (
         '<item value="1"/>'
         '<item event_time="2024-01-01%2008:00:00.5"/>'
