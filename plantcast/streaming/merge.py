@@ -1,8 +1,9 @@
 """Replacing rows of partitioned Parquet tables without a transactional table format.
 
 Only the partitions a change touches are rewritten, with dynamic partition overwrite.
-The merged rows are checkpointed first (a reliable checkpoint in the session's shared
-checkpoint folder), which cuts the lineage to the files about to be replaced.
+When stored rows take part, the merged rows are checkpointed first (a reliable
+checkpoint in the session's shared checkpoint folder), which cuts the lineage to the
+files about to be replaced.
 """
 
 from __future__ import annotations
@@ -70,14 +71,15 @@ def replace_keys(
     touched = touched_partitions(touched_keys, partition_cols)
     if not touched:
         return
-    merged = new_rows
     if path_exists(spark, path):
         old = stored_partitions(
             spark.read.schema(new_rows.schema).parquet(path), partition_cols, touched
         )
         keep = old.join(touched_keys.select(*key_cols).distinct(), list(key_cols), "left_anti")
-        merged = keep.unionByName(new_rows)
-    write_partitions(merged.checkpoint(eager=True), path, partition_cols)
+        merged = keep.unionByName(new_rows).checkpoint(eager=True)
+    else:
+        merged = new_rows
+    write_partitions(merged, path, partition_cols)
 
 
 def merge_latest(
@@ -92,13 +94,15 @@ def merge_latest(
     touched = touched_partitions(batch, partition_cols)
     if not touched:
         return
+    stored = path_exists(spark, path)
     rows = batch
-    if path_exists(spark, path):
-        old = stored_partitions(spark.read.schema(batch.schema).parquet(path), partition_cols,
-                                touched)
+    if stored:
+        old = stored_partitions(
+            spark.read.schema(batch.schema).parquet(path), partition_cols, touched
+        )
         rows = old.unionByName(batch)
     others = [c for c in batch.columns if c not in key_cols and c != order_col]
     latest = rows.groupBy(*key_cols).agg(
         *[F.max_by(c, order_col).alias(c) for c in others], F.max(order_col).alias(order_col)
-    )
-    write_partitions(latest.select(*batch.columns).checkpoint(eager=True), path, partition_cols)
+    ).select(*batch.columns)
+    write_partitions(latest.checkpoint(eager=True) if stored else latest, path, partition_cols)

@@ -72,11 +72,12 @@ def store_raw_batch(spark: SparkSession, batch: DataFrame, raw_path: str) -> Dat
     touched = touched_partitions(rows, ["event_day", "batch_id"])
     if not touched:
         return rows
-    merged = rows
     if path_exists(spark, raw_path):
         old = stored_partitions(_stored_raw(spark, raw_path), ["event_day", "batch_id"], touched)
-        merged = old.unionByName(rows)
-    staged = merged.dropDuplicates(["seq"]).checkpoint(eager=True)
+        # The checkpoint cuts the read of the partitions about to be replaced.
+        staged = old.unionByName(rows).dropDuplicates(["seq"]).checkpoint(eager=True)
+    else:
+        staged = rows.dropDuplicates(["seq"])
     write_partitions(staged, raw_path, ["event_day", "batch_id"])
     return rows
 
