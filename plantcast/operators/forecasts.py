@@ -142,3 +142,15 @@ def orphan_forecast_rows(runs: DataFrame, history: DataFrame) -> DataFrame:
         .where(F.col("status").isNotNull())
         .select("run_id", "status", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
     )
+
+
+def forecast_error_by_lead(compared: DataFrame) -> DataFrame:
+    """Per series and lead time: forecasts compared, mean absolute error and mean bias.
+
+    ``compared`` is the output of ``forecast_vs_actual``.
+    """
+    return compared.groupBy("machine_id", "lead_days").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg("abs_error").alias("mae"),
+        F.avg(F.col("forecast_oee") - F.col("actual_oee")).alias("bias"),
+    )

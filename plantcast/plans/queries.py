@@ -632,6 +632,11 @@ def forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     return FC.forecast_vs_actual(runs, history, plant.unionByName(fleet))
 
 
+def forecast_error_by_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast error per series and lead time in days: how accuracy decays with horizon."""
+    return FC.forecast_error_by_lead(forecast_vs_actual(spark, source_dir))
+
+
 def export_forecast(spark: SparkSession, source_dir: str, output_dir: str | None = None):
     """The plant's current forecast written as one CSV file with a header, read back."""
     out = output_dir or workspace_dir(spark, "export")
