@@ -89,6 +89,22 @@ def forecast_from_model(
     return recursive_forecast(seeds, keys, model.spec.feature_names, predictor, horizon)
 
 
+def publish_forecast_run(
+    spark: SparkSession, model: TrainedModel, store: ForecastStore, horizon: int = 60
+) -> ForecastRun:
+    """Record holdout metrics, forecast every series and publish the run."""
+    keys = model.spec.keys
+    scored = holdout_scores(model)
+    metrics = regression_metrics(scored, keys, y=model.spec.target, p="prediction")
+    metrics.write.mode("overwrite").parquet(f"{model.model_dir}/holdout_metrics")
+    forecast = forecast_from_model(spark, model, horizon)
+    machine = F.col("machine_id") if "machine_id" in keys else F.lit(None).cast("string")
+    rows = forecast.select(machine.alias("machine_id"), "forecast_date", "oee")
+    run_id, published = store.publish(rows)
+    stored_metrics = spark.read.parquet(f"{model.model_dir}/holdout_metrics")
+    return ForecastRun(run_id, published, stored_metrics, model)
+
+
 def train_and_forecast(
     spark: SparkSession,
     daily: DataFrame,
@@ -102,14 +118,5 @@ def train_and_forecast(
     rounds: int = GBT_ROUNDS,
 ) -> ForecastRun:
     """Train, record holdout metrics, forecast and publish one run for all series."""
-    keys = list(keys)
-    model = train(spark, daily, listed_holidays, model_dir, keys, target, test_size, rounds)
-    scored = holdout_scores(model)
-    metrics = regression_metrics(scored, keys, y=target, p="prediction")
-    metrics.write.mode("overwrite").parquet(f"{model_dir}/holdout_metrics")
-    forecast = forecast_from_model(spark, model, horizon)
-    machine = F.col("machine_id") if "machine_id" in keys else F.lit(None).cast("string")
-    rows = forecast.select(machine.alias("machine_id"), "forecast_date", "oee")
-    run_id, published = store.publish(rows)
-    stored_metrics = spark.read.parquet(f"{model_dir}/holdout_metrics")
-    return ForecastRun(run_id, published, stored_metrics, model)
+    model = train(spark, daily, listed_holidays, model_dir, list(keys), target, test_size, rounds)
+    return publish_forecast_run(spark, model, store, horizon)

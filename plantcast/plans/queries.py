@@ -503,15 +503,9 @@ def train_and_forecast(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
 ) -> DataFrame:
     """Nightly plant job: features, trees, metrics, saved model, forecast, published run."""
-    store, out = _seeded_store(spark, source_dir, output_dir, "train-and-forecast")
-    run = FJ.train_and_forecast(
-        spark,
-        sheet_daily(spark, source_dir),
-        TB.read_holidays(spark, source_dir),
-        store,
-        f"{out}/model",
-        rounds=rounds,
-    )
+    store, _ = _seeded_store(spark, source_dir, output_dir, "train-and-forecast")
+    model = _plant_model(spark, source_dir, output_dir, rounds)
+    run = FJ.publish_forecast_run(spark, model, store)
     return run.published.select("forecast_date", "oee")
 
 
