@@ -120,6 +120,27 @@ def daily_oee(
     )
 
 
+def plant_from_fleet(fleet_daily: DataFrame, buckets: StateBuckets = DEFAULT_BUCKETS):
+    """Plant daily hours and OEE from per-machine daily rows (sums over machines).
+
+    Lets one pass over the readings serve both the fleet and the plant series.
+    """
+    out = fleet_daily.groupBy("day").agg(
+        F.sum("productive_hours").alias("productive_hours"),
+        F.sum("operating_hours").alias("operating_hours"),
+        F.sum("planned_hours").alias("planned_hours"),
+    )
+    return out.withColumn(
+        "oee",
+        oee_expr(
+            F.col("productive_hours"),
+            F.col("operating_hours"),
+            F.col("planned_hours"),
+            buckets.factor,
+        ),
+    )
+
+
 def daily_rollup(
     sheet: DataFrame,
     state_names: Sequence[str],

@@ -618,10 +618,12 @@ def orphan_forecast_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     """Committed forecasts against the OEE that happened, by lead time in days."""
-    plant = plant_daily_from_readings(spark, source_dir).select(
+    # One pass over the readings: the plant series is the sum of the machines' hours.
+    fleet_daily = fleet_daily_from_readings(spark, source_dir)
+    plant = O.plant_from_fleet(fleet_daily).select(
         F.lit(None).cast("string").alias("machine_id"), "day", "oee"
     )
-    fleet = fleet_daily_from_readings(spark, source_dir).select("machine_id", "day", "oee")
+    fleet = fleet_daily.select("machine_id", "day", "oee")
     runs, history = _runs_history(spark, source_dir)
     return FC.forecast_vs_actual(runs, history, plant.unionByName(fleet))
 
