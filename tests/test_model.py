@@ -75,3 +75,33 @@ def test_published_forecast_dates_and_run(plant_run):
     assert run.run_id == max(before) + 1
     current = store.current().where(F.col("machine_id").isNull()).count()
     assert current == 60
+
+
+def test_fleet_model_beats_each_machines_training_mean(spark, sf001):
+    out = tempfile.mkdtemp(prefix="fleet-model-")
+    store = ForecastStore(spark, f"{out}/store").seed(
+        TB.read_forecast_runs(spark, sf001), TB.read_forecast_history(spark, sf001)
+    )
+    run = FJ.train_and_forecast(
+        spark,
+        Q.fleet_state_daily(spark, sf001),
+        TB.read_holidays(spark, sf001),
+        store,
+        f"{out}/model",
+        keys=["machine_id"],
+    )
+    table = run.model.table
+    means = table.where(F.col("split") == "train").groupBy("machine_id").agg(F.avg("oee").alias("m"))
+    scored = FJ.holdout_scores(run.model).join(means, "machine_id")
+    mae = scored.agg(
+        F.avg(F.abs(F.col("oee") - F.col("prediction"))), F.avg(F.abs(F.col("oee") - F.col("m")))
+    ).first()
+    assert mae[0] < mae[1]
+    metrics = {r.machine_id for r in run.metrics.collect()}
+    assert None in metrics and len(metrics) == 1 + means.count()
+    published = run.published.collect()
+    last = {r.machine_id: r.day for r in table.groupBy("machine_id").agg(F.max("day").alias("day")).collect()}
+    assert len(published) == 60 * len(last)
+    for r in published:
+        assert 1 <= (r.forecast_date - last[r.machine_id]).days <= 60 and r.oee is not None
+    assert len({r.run_id for r in published}) == 1
