@@ -509,23 +509,58 @@ def train_and_forecast(
     return run.published.select("forecast_date", "oee")
 
 
-def fleet_train_and_forecast(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
-) -> DataFrame:
-    """Nightly fleet job: one model over all machines, a forecast per machine, one run."""
-    store, out = _seeded_store(spark, source_dir, output_dir, "fleet-train-and-forecast")
-    run = FJ.train_and_forecast(
+def _fleet_model(spark: SparkSession, source_dir: str, output_dir: str | None, rounds: int):
+    """The fleet model of a table folder; fitted once per session unless a folder is given."""
+    key = (spark.sparkContext.applicationId, source_dir, rounds, "fleet")
+    if output_dir is None and key in _FITTED:
+        return _FITTED[key]
+    out = output_dir or workspace_dir(spark, "fleet-model")
+    model = FJ.train(
         spark,
         fleet_state_daily(spark, source_dir),
         TB.read_holidays(spark, source_dir),
-        store,
         f"{out}/model",
         keys=FLEET,
         rounds=rounds,
     )
+    if output_dir is None:
+        _FITTED[key] = model
+    return model
+
+
+def fleet_train_and_forecast(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
+) -> DataFrame:
+    """Nightly fleet job: one model over all machines, a forecast per machine, one run."""
+    store, _ = _seeded_store(spark, source_dir, output_dir, "fleet-train-and-forecast")
+    model = _fleet_model(spark, source_dir, output_dir, rounds)
+    run = FJ.publish_forecast_run(spark, model, store)
     return run.published.select("machine_id", "forecast_date", "oee")
 
 
+def fleet_predict_holdout(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
+) -> DataFrame:
+    """Per machine test row: actual OEE, the fleet model's prediction and the two baselines
+    (yesterday's OEE and the machine's training mean), so the model's bar is visible."""
+    model = _fleet_model(spark, source_dir, output_dir, rounds)
+    table = model.table
+    means = (
+        table.where(F.col("split") == "train")
+        .groupBy("machine_id")
+        .agg(F.avg("oee").alias("training_mean"))
+    )
+    scored = model.forecaster.score(table.where(F.col("split") == "test"))
+    return scored.join(means, "machine_id", "left").select(
+        "machine_id",
+        "day",
+        "oee",
+        "prediction",
+        F.col("oee_lag_1").alias("persistence"),
+        "training_mean",
+    )
+
+
 # ---- ingest ------------------------------------------------------------------------
 def scan_catalogs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the machine and tag catalogs are fit to drive an ingest."""
