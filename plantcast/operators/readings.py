@@ -103,35 +103,36 @@ def distinct_landed(readings: DataFrame) -> DataFrame:
 
 
 def reading_duplicates_report(readings: DataFrame, state_names: Sequence[str]) -> DataFrame:
-    """Per machine: all rows, replayed rows, superseded candidates and kept clean rows."""
-    per_machine = readings.groupBy("machine_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("seq").alias("distinct_seq"),
+    """Per machine: all rows, replayed rows, superseded candidates and kept clean rows.
+
+    One scan: rows are first collapsed per ``seq`` (copies agree, so any copy's fields
+    stand for the row) with their copy count; the per-machine counts and the
+    last-reading-wins pass both read that collapsed table.
+    """
+    per_seq = readings.groupBy("seq").agg(
+        F.any_value("machine_id").alias("machine_id"),
+        F.any_value("tag_name").alias("tag_name"),
+        F.any_value("event_time").alias("event_time"),
+        F.any_value("value_ms").alias("value_ms"),
+        F.count(F.lit(1)).alias("copies"),
     )
-    candidates = (
-        catalog_readings(readings, state_names)
-        .select("machine_id", "seq")
-        .distinct()
-        .groupBy("machine_id")
-        .agg(F.count(F.lit(1)).alias("candidates"))
+    candidate = F.col("tag_name").isin(list(state_names)) & F.col("value_ms").isNotNull()
+    counts = per_seq.groupBy("machine_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_seq"),
+        F.count_if(candidate).alias("candidates"),
     )
     kept = (
-        last_reading_wins(readings, state_names)
+        last_reading_wins(per_seq.drop("copies"), state_names)
         .groupBy("machine_id")
         .agg(F.count(F.lit(1)).alias("kept_rows"))
     )
-    return (
-        per_machine.join(candidates, "machine_id", "left")
-        .join(kept, "machine_id", "left")
-        .select(
-            "machine_id",
-            "rows",
-            (F.col("rows") - F.col("distinct_seq")).alias("replayed_rows"),
-            (F.coalesce("candidates", F.lit(0)) - F.coalesce("kept_rows", F.lit(0))).alias(
-                "superseded_rows"
-            ),
-            F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"),
-        )
+    return counts.join(kept, "machine_id", "left").select(
+        "machine_id",
+        "rows",
+        (F.col("rows") - F.col("distinct_seq")).alias("replayed_rows"),
+        (F.col("candidates") - F.coalesce("kept_rows", F.lit(0))).alias("superseded_rows"),
+        F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"),
     )
 
 
