@@ -92,32 +92,38 @@ def write_token_store(
         f"{folder}/codebook"
     )
 
+    # bounds of equal shares of the documents, so that parts ascend with document ids
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = ids.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts)
+
     def compress(batches):
         import numpy as np
         import pyarrow as pa
 
         codes = huffman.canonical_codes(lengths)
         for batch in batches:
+            place = np.searchsorted(bounds, batch.column(0).fill_null(-(1 << 63)).to_numpy())
             blocks = [np.frombuffer(v.as_buffer(), "<u4") for v in batch.column(1)]
             sizes = [len(b) for b in blocks]
             for a, b in _slices(sizes, ENCODED_AT_ONCE):
                 payloads, marks = huffman.encode_blocks(blocks[a:b], lengths, codes)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array(place[a:b], pa.int32()),
                         batch.column(0)[a:b],
                         pa.array(sizes[a:b], pa.int64()),
                         pa.array(payloads, pa.binary()),
                         pa.array([m.astype("<u8").tobytes() for m in marks], pa.binary()),
                     ],
-                    ["doc_id", "n_ids", "codes", "checkpoints"],
+                    ["part", "doc_id", "n_ids", "codes", "checkpoints"],
                 )
 
     blocks = ids.mapInArrow(
-        compress, "doc_id bigint, n_ids bigint, codes binary, checkpoints binary"
+        compress, "part int, doc_id bigint, n_ids bigint, codes binary, checkpoints binary"
     )
-    # read once for the range bounds and once for the rows, so the ids are encoded before
     (
-        blocks.repartitionByRange("doc_id")
+        blocks.repartitionById(parts, "part")
+        .drop("part")
         .sortWithinPartitions("doc_id", "n_ids", "codes")
         .withColumn("position", F.monotonically_increasing_id())
         .write.option("compression", "none")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import sys
 import types
+from array import array
 
 CACHED_WORDS = 1_000_000
 
@@ -19,13 +20,36 @@ def default_tokenizer_path(file_name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
 
 
+class _Letters(dict):
+    """How the model spells each letter."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: str) -> str:
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)
+        spelled = self[letter] = "".join(piece for piece, _ in pieces)
+        return spelled
+
+
 class _Words(dict):
     """Ids of each word as little-endian unsigned 32-bit bytes, encoded on first use."""
 
-    def __init__(self, tokenizer, splits_marks: bool):
+    def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        self.splits_marks = splits_marks
+        self.model = tokenizer.model
+        self.letters = _Letters(tokenizer)
+        self.splits_marks = same_ids(tokenizer, "ab. cd,", "ab", ".", "cd", ",")
+        known = ("hello", "stra\u00dfe", "\u00e9l\u00e8ve", "ni\u00f1o", "x")
+        self.spells_letters = tokenizer.pre_tokenizer is not None and all(
+            self._of_letters(w) == whole_ids(tokenizer, w.encode()) for w in known
+        )
+
+    def _of_letters(self, word: str) -> bytes:
+        spelled = "".join(map(self.letters.__getitem__, word))
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         # "word." is "word" and "." for tokenizers that part letters from marks
@@ -33,15 +57,27 @@ class _Words(dict):
             return self[word[:-1]] + self[word[-1:]]
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = _pack(self.tokenizer, word)
+        text = word.decode("utf-8", "replace")
+        # lower-case Latin letters in composed form pass the normaliser unchanged
+        if self.spells_letters and text.isalpha() and max(text) < "\u0250" and text == text.lower():
+            ids = self._of_letters(text)
+        else:
+            ids = whole_ids(self.tokenizer, word)
+        self[word] = ids
         return ids
 
 
-def _pack(tokenizer, text: bytes) -> bytes:
-    import numpy as np
-
+def whole_ids(tokenizer, text: bytes) -> bytes:
+    """The ids of a text as the tokenizer gives them."""
     encoded = tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
-    return np.asarray(encoded.ids, "<u4").tobytes()
+    return array("I", encoded.ids).tobytes()
+
+
+def same_ids(tokenizer, whole: str, *parts: str) -> bool:
+    """Whether a text has the ids of its parts, one after another."""
+    return whole_ids(tokenizer, whole.encode()) == b"".join(
+        whole_ids(tokenizer, p.encode()) for p in parts
+    )
 
 
 class TextEncoder:
@@ -51,16 +87,13 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-        def same(whole: str, *parts: str) -> bool:
-            ids = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in (whole, *parts)]
-            return ids[0] == sum(ids[1:], [])
-
-        self.by_word = same(" ab\t\n cd1 ", "ab", "cd1") and same("AB É", "ab", "É")
+        self.by_word = same_ids(self.tokenizer, " ab\t\n cd1 ", "ab", "cd1") and same_ids(
+            self.tokenizer, "AB \u00c9", "ab", "\u00c9"
+        )
         self.added = [
             t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()
         ]
-        self.words = _Words(self.tokenizer, same("ab. cd,", "ab", ".", "cd", ","))
+        self.words = _Words(self.tokenizer) if self.by_word else None
 
     def encode(self, text: bytes | None) -> bytes:
         if not text:
@@ -69,7 +102,7 @@ class TextEncoder:
             lowered = text.lower()  # of bytes: only A-Z change
             if not any(mark in lowered for mark in self.added):
                 return b"".join(map(self.words.__getitem__, lowered.split()))
-        return _pack(self.tokenizer, text)
+        return whole_ids(self.tokenizer, text)
 
 
 def worker_encoder(path: str) -> TextEncoder:
