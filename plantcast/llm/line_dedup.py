@@ -163,7 +163,8 @@ def drop_shared_lines(
     hits = stored(hits.groupBy("doc_id").agg(F.collect_set("line_hash").alias("dropped")), "line-hits")
     runs.drop()
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("bigint").alias("key"))
-    found = rows.join(hits, rows["key"].eqNullSafe(hits["doc_id"]), "left")
+    # one plan at every size: hits grow with the documents, so they are never broadcast
+    found = rows.join(hits.hint("merge"), rows["key"].eqNullSafe(hits["doc_id"]), "left")
     result = _without_lines(F.col("doc")[text_col], F.col("dropped"))
     return found.select("doc", result.alias("result")).select(
         "doc", "result.n_lines", "result.n_dropped", F.col("result.text").alias("kept_text")
