@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.timecols import truncate_to_second
-from plantcast.sources.tables import tag_rows
 from plantcast.states import MS_PER_HOUR
 
 
@@ -56,8 +55,7 @@ def last_reading_wins(readings: DataFrame, state_names: Sequence[str]) -> DataFr
 def label_readings(clean: DataFrame, machines: DataFrame, tags: DataFrame) -> DataFrame:
     """Clean readings with machine name, catalog tag id and position, values in hours."""
     names = machines.select("machine_id", "machine_name").where(F.col("machine_id").isNotNull())
-    tag_rows(tags)  # size check before the broadcast hint
-    catalog = F.broadcast(tags.select("tag_name", "tag_id", "tag_pos"))
+    catalog = tags.select("tag_name", "tag_id", "tag_pos")
     return (
         clean.join(names, "machine_id", "left")
         .join(catalog, "tag_name", "inner")
@@ -160,10 +158,9 @@ def unknown_tag_readings(readings: DataFrame, tags: DataFrame) -> DataFrame:
     ``trim`` only strips spaces, so surrounding tabs and newlines are removed with a
     white-space pattern before the inner runs are collapsed.
     """
-    tag_rows(tags)  # size check before the broadcast hint
     catalog = tags.select("tag_name").where(F.col("tag_name").isNotNull()).distinct()
     unknown = (
-        distinct_landed(readings.join(F.broadcast(catalog), "tag_name", "left_anti"))
+        distinct_landed(readings.join(catalog, "tag_name", "left_anti"))
         .groupBy("tag_name")
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -71,6 +71,18 @@ def train(
     return TrainedModel(table, spec, forecaster, model_dir)
 
 
+def load(
+    spark: SparkSession,
+    daily: DataFrame,
+    listed_holidays: DataFrame,
+    model_dir: str,
+    keys: Sequence[str] = (),
+) -> TrainedModel:
+    """A saved model with the feature table of the daily rows it was fitted on."""
+    table, spec = build_features(daily, listed_holidays, keys)
+    return TrainedModel(table.cache(), spec, FittedForecaster.load(spark, model_dir), model_dir)
+
+
 def holdout_scores(model: TrainedModel) -> DataFrame:
     """Test rows with the model's prediction."""
     test = model.table.where(F.col("split") == "test")

@@ -26,7 +26,7 @@ from plantcast.operators.model import linear_predictor, recursive_forecast
 from plantcast.operators.scaling import fit_standard_scaling
 from plantcast.plans import forecasting as FJ
 from plantcast.plans.features import build_features as feature_table
-from plantcast.session import workspace_dir
+from plantcast.session import ensure_checkpoint_dir, path_exists, workspace_dir
 from plantcast.sources import tables as TB
 from plantcast.sources.forecast_store import ForecastStore, export_csv
 from plantcast.sources.sheet import scan_signals as read_sheet
@@ -189,7 +189,8 @@ def machine_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalog_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog (machine, tag) pairs without any clean reading."""
     pairs = IN.catalog_pairs(TB.read_machines(spark, source_dir), TB.read_tags(spark, source_dir))
-    seen = clean_readings(spark, source_dir).select("machine_id", "tag_name").distinct()
+    # a pair has a clean reading exactly when it has any reading of a catalog state
+    seen = TB.read_readings(spark, source_dir).select("machine_id", "tag_name").distinct()
     return pairs.join(seen, ["machine_id", "tag_name"], "left_anti").select(
         "machine_id", "tag_id", "tag_name", "tag_pos"
     )
@@ -206,8 +207,9 @@ def approx_oee_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_daily_active_machines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate number of distinct machines with clean readings per day."""
-    clean = clean_readings(spark, source_dir)
-    return clean.groupBy(F.to_date("event_time").alias("day")).agg(
+    names = catalog_names(spark, source_dir)
+    landed = R.catalog_readings(TB.read_readings(spark, source_dir), names)
+    return landed.groupBy(F.to_date("event_time").alias("day")).agg(
         F.approx_count_distinct("machine_id", 0.01).alias("machines")
     )
 
@@ -254,9 +256,10 @@ def _complete_fleet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_incomplete_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Machine-days whose OEE and every lag and rolling value are known; fails if none."""
-    complete = _complete_fleet_rows(spark, source_dir)
+    complete = _complete_fleet_rows(spark, source_dir).select("machine_id", "day", "oee")
+    complete = complete.checkpoint()
     W.require_rows(complete, "the per-machine daily table")
-    return complete.select("machine_id", "day", "oee")
+    return complete
 
 
 def _fleet_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,29 +422,34 @@ def fleet_build_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---- model -------------------------------------------------------------------------
-_FITTED: dict[tuple, FJ.TrainedModel] = {}
+def _content(*tables: DataFrame) -> str:
+    """A fingerprint of the rows of tables, whatever their order."""
+    marks = [
+        t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first()
+        for t in tables
+    ]
+    return "-".join(f"{n}.{total or 0}" for n, total in marks)
 
 
-def _plant_model(spark: SparkSession, source_dir: str, output_dir: str | None, rounds: int):
-    """The plant model of a table folder; fitted once per session unless a folder is given.
+def _model(spark, name, inputs, daily, holidays, keys, output_dir, rounds) -> FJ.TrainedModel:
+    """A model fitted on ``daily``, saved in ``output_dir`` or under its inputs' content.
 
-    The model queries (trees, holdout, persistence, recursion) read the same fit, so a
-    session fits the 300-round ensemble once per table folder.
+    Without a folder, a model that this session saved for the same rows is loaded; any
+    change of the input tables means a new fit.
     """
-    key = (spark.sparkContext.applicationId, source_dir, rounds)
-    if output_dir is None and key in _FITTED:
-        return _FITTED[key]
-    out = output_dir or workspace_dir(spark, "model")
-    model = FJ.train(
-        spark,
-        sheet_daily(spark, source_dir),
-        TB.read_holidays(spark, source_dir),
-        f"{out}/model",
-        rounds=rounds,
-    )
-    if output_dir is None:
-        _FITTED[key] = model
-    return model
+    if output_dir is not None:
+        return FJ.train(spark, daily, holidays, f"{output_dir}/model", keys=keys, rounds=rounds)
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    folder = f"{base}/plantcast/{name}-{rounds}-{_content(*inputs, holidays)}"
+    if path_exists(spark, f"{folder}/spec/_SUCCESS"):
+        return FJ.load(spark, daily, holidays, folder, keys=keys)
+    return FJ.train(spark, daily, holidays, folder, keys=keys, rounds=rounds)
+
+
+def _plant_model(spark: SparkSession, source_dir: str, output_dir: str | None, rounds: int):
+    inputs = [scan_signals(spark, source_dir)]
+    daily, holidays = sheet_daily(spark, source_dir), TB.read_holidays(spark, source_dir)
+    return _model(spark, "plant-model", inputs, daily, holidays, [], output_dir, rounds)
 
 
 def train_gbt(
@@ -510,22 +518,9 @@ def train_and_forecast(
 
 
 def _fleet_model(spark: SparkSession, source_dir: str, output_dir: str | None, rounds: int):
-    """The fleet model of a table folder; fitted once per session unless a folder is given."""
-    key = (spark.sparkContext.applicationId, source_dir, rounds, "fleet")
-    if output_dir is None and key in _FITTED:
-        return _FITTED[key]
-    out = output_dir or workspace_dir(spark, "fleet-model")
-    model = FJ.train(
-        spark,
-        fleet_state_daily(spark, source_dir),
-        TB.read_holidays(spark, source_dir),
-        f"{out}/model",
-        keys=FLEET,
-        rounds=rounds,
-    )
-    if output_dir is None:
-        _FITTED[key] = model
-    return model
+    inputs = [TB.read_readings(spark, source_dir), TB.read_tags(spark, source_dir)]
+    daily, holidays = fleet_state_daily(spark, source_dir), TB.read_holidays(spark, source_dir)
+    return _model(spark, "fleet-model", inputs, daily, holidays, FLEET, output_dir, rounds)
 
 
 def fleet_train_and_forecast(

@@ -83,7 +83,7 @@ class ForecastStore:
 
     def _write_history(self, df: DataFrame) -> None:
         (
-            df.repartition("run_id")
+            df.hint("rebalance", "run_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plantcast.functions.timecols import month_label
+from plantcast.session import path_exists, rename_path, unique_suffix
 
 
 class EmptyOverwriteError(RuntimeError):
@@ -13,22 +13,23 @@ class EmptyOverwriteError(RuntimeError):
 
 
 def write_signals(wide: DataFrame, path: str) -> DataFrame:
-    """Overwrite the stored history with ``wide``, partitioned by month; refuse empty.
+    """Replace the stored history with ``wide``, partitioned by month; refuse empty.
 
-    The result is checkpointed once (a reliable checkpoint in the session's checkpoint
-    folder), so the emptiness test and the write do not compute the pivot twice. An
-    empty result raises before anything at ``path`` is touched.
+    The new history is written beside the stored one and then takes its place by a
+    rename, so a failed or empty write leaves the stored history as it was. The history
+    before stays in a folder named ``<path>-replaced-<id>``.
     """
-    staged = wide.withColumn("month", month_label("event_time")).checkpoint(eager=True)
-    if staged.isEmpty():
+    spark, version = wide.sparkSession, unique_suffix()
+    staged = wide.withColumn("month", month_label("event_time"))
+    # large months are split over tasks, small ones share one
+    staged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{path}-new-{version}")
+    if spark.read.schema(staged.schema).parquet(f"{path}-new-{version}").isEmpty():
         raise EmptyOverwriteError(
             "the new signal table has no rows; the stored history was left unchanged"
         )
-    cols = [c for c in staged.columns if c != "month"]
-    # No repartition by month: a month can hold a large share of the rows, so each
-    # task writes its own rows into the month folders (the writer sorts locally).
-    staged.write.mode("overwrite").partitionBy("month").parquet(path)
-    stored = wide.sparkSession.read.schema(staged.schema).parquet(path)
-    head = [c for c in cols if c in ("machine_id", "machine_name", "event_time")]
-    rest = [c for c in cols if c not in head]
-    return stored.select(*head, F.col("month"), *rest)
+    if path_exists(spark, path):
+        rename_path(spark, path, f"{path}-replaced-{version}")
+    rename_path(spark, f"{path}-new-{version}", path)
+    stored = spark.read.schema(staged.schema).parquet(path)
+    head = [c for c in wide.columns if c in ("machine_id", "machine_name", "event_time")]
+    return stored.select(*head, "month", *[c for c in wide.columns if c not in head])

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from plantcast import schemas
 
-# Upper bound on catalog sizes that may be collected to drive a plan (pivot values,
-# request grids). Catalogs are metadata; a larger one is an input error.
-MAX_CATALOG_ROWS = 100_000
-
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -53,15 +49,8 @@ def read_forecast_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tag_names(tags: DataFrame) -> list[str]:
-    """Catalog state names in catalog order (``tag_pos``), collected with a size check."""
-    rows = (
-        tags.where(F.col("tag_name").isNotNull())
-        .select("tag_name", "tag_pos")
-        .limit(MAX_CATALOG_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"tag catalog has more than {MAX_CATALOG_ROWS} rows")
+    """Catalog state names in catalog order (``tag_pos``): the columns of the wide table."""
+    rows = tags.where(F.col("tag_name").isNotNull()).select("tag_name", "tag_pos").collect()
     ordered = sorted(rows, key=lambda r: (r.tag_pos is None, r.tag_pos, r.tag_name))
     names: list[str] = []
     for r in ordered:
@@ -71,9 +60,10 @@ def tag_names(tags: DataFrame) -> list[str]:
 
 
 def tag_rows(tags: DataFrame) -> list[tuple[str, str, int]]:
-    """(tag_id, tag_name, tag_pos) of the catalog in catalog order, with a size check."""
-    rows = tags.select("tag_id", "tag_name", "tag_pos").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"tag catalog has more than {MAX_CATALOG_ROWS} rows")
+    """(tag_id, tag_name, tag_pos) of the catalog in catalog order.
+
+    Each becomes a column of the wide table, so the catalog is as small as a schema.
+    """
+    rows = tags.select("tag_id", "tag_name", "tag_pos").collect()
     rows = sorted(rows, key=lambda r: (r.tag_pos is None, r.tag_pos, str(r.tag_id)))
     return [(r.tag_id, r.tag_name, r.tag_pos) for r in rows]

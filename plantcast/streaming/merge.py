@@ -1,54 +1,47 @@
 """Replacing rows of partitioned Parquet tables without a transactional table format.
 
 Only the partitions a change touches are rewritten, with dynamic partition overwrite.
-When stored rows take part, the merged rows are checkpointed first (a reliable
-checkpoint in the session's shared checkpoint folder), which cuts the lineage to the
-files about to be replaced.
+The new content of those partitions is first written to a journal beside the table. A
+job that stops during the overwrite leaves the journal behind, and the next change
+applies it before it reads the table, so no stored row is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantcast.session import path_exists
+from plantcast.session import create_empty_file, delete_path, list_dirs, path_exists, unique_suffix
 
-# Touched partition values are collected to prune the read of the stored table; they
-# are calendar days or months times a fixed bucket count, so their number is bounded.
-MAX_TOUCHED_PARTITIONS = 1_000_000
 
-
-def touched_partitions(df: DataFrame, partition_cols: Sequence[str]) -> list[tuple]:
-    rows = df.select(*partition_cols).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("a single batch touches too many partitions")
-    return [tuple(r) for r in rows]
+def touched_partitions(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """The distinct partition values of a change."""
+    return df.select(*partition_cols).distinct()
 
 
 def stored_partitions(
-    df: DataFrame, partition_cols: Sequence[str], touched: list[tuple]
+    df: DataFrame, partition_cols: Sequence[str], touched: DataFrame
 ) -> DataFrame:
-    """Rows of the touched partitions: IN filters prune the listing, a semi join is exact."""
-    cond = F.lit(True)
-    for i, c in enumerate(partition_cols):
-        cond = cond & F.col(c).isin(sorted({t[i] for t in touched}))
-    pruned = df.where(cond)
-    if len(partition_cols) == 1:
-        return pruned
-    exact = df.sparkSession.createDataFrame(touched, df.select(*partition_cols).schema)
-    return pruned.join(F.broadcast(exact), list(partition_cols), "left_semi")
+    """Rows of the touched partitions: their range prunes the listing, a semi join is exact."""
+    bounds = touched.agg(
+        *[F.min(c).alias(f"min_{c}") for c in partition_cols],
+        *[F.max(c).alias(f"max_{c}") for c in partition_cols],
+    ).first()
+    for c in partition_cols:
+        df = df.where(F.col(c).between(F.lit(bounds[f"min_{c}"]), F.lit(bounds[f"max_{c}"])))
+    return df.join(touched, list(partition_cols), "left_semi")
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Dynamic overwrite of the partitions present in ``df``.
+def _journal(path: str) -> str:
+    return f"{path.rstrip('/')}_journal"
 
-    Rows are first hash-partitioned on the partition columns so each partition folder
-    is written by one task, giving one file per folder instead of one per task.
-    """
+
+def _overwrite(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Dynamic overwrite; a large partition is split over several tasks and files."""
     (
-        df.repartition(*partition_cols)
+        rows.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -56,6 +49,29 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
     )
 
 
+def finish_interrupted(
+    spark: SparkSession, path: str, partition_cols: Sequence[str]
+) -> None:
+    """Applies the journal of a write that stopped before it was through."""
+    for name in list_dirs(spark, _journal(path)):
+        entry = f"{_journal(path)}/{name}"
+        complete = path_exists(spark, f"{entry}/rows/_SUCCESS")
+        if complete and not path_exists(spark, f"{entry}/applied"):
+            _overwrite(spark.read.parquet(f"{entry}/rows"), path, partition_cols)
+            create_empty_file(spark, f"{entry}/applied")
+
+
+def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Replaces the partitions present in ``df``, which may read from ``path`` itself."""
+    spark = df.sparkSession
+    entry = f"{_journal(path)}/{unique_suffix()}"
+    df.write.parquet(f"{entry}/rows")
+    rows = spark.read.schema(df.schema).parquet(f"{entry}/rows")
+    _overwrite(rows, path, partition_cols)
+    create_empty_file(spark, f"{entry}/applied")
+    delete_path(spark, f"{entry}/rows")
+
+
 def replace_keys(
     new_rows: DataFrame,
     touched_keys: DataFrame,
@@ -69,14 +85,15 @@ def replace_keys(
     """
     spark = new_rows.sparkSession
     touched = touched_partitions(touched_keys, partition_cols)
-    if not touched:
+    if touched.isEmpty():
         return
+    finish_interrupted(spark, path, partition_cols)
     if path_exists(spark, path):
         old = stored_partitions(
             spark.read.schema(new_rows.schema).parquet(path), partition_cols, touched
         )
         keep = old.join(touched_keys.select(*key_cols).distinct(), list(key_cols), "left_anti")
-        merged = keep.unionByName(new_rows).checkpoint(eager=True)
+        merged = keep.unionByName(new_rows)
     else:
         merged = new_rows
     write_partitions(merged, path, partition_cols)
@@ -92,11 +109,11 @@ def merge_latest(
     """Upsert: per key keep the row with the largest ``order_col`` of stored and new rows."""
     spark = batch.sparkSession
     touched = touched_partitions(batch, partition_cols)
-    if not touched:
+    if touched.isEmpty():
         return
-    stored = path_exists(spark, path)
+    finish_interrupted(spark, path, partition_cols)
     rows = batch
-    if stored:
+    if path_exists(spark, path):
         old = stored_partitions(
             spark.read.schema(batch.schema).parquet(path), partition_cols, touched
         )
@@ -105,4 +122,4 @@ def merge_latest(
     latest = rows.groupBy(*key_cols).agg(
         *[F.max_by(c, order_col).alias(c) for c in others], F.max(order_col).alias(order_col)
     ).select(*batch.columns)
-    write_partitions(latest.checkpoint(eager=True) if stored else latest, path, partition_cols)
+    write_partitions(latest, path, partition_cols)

@@ -27,8 +27,8 @@ from plantcast.functions.timecols import month_label, truncate_to_second
 from plantcast.operators.oee import daily_oee
 from plantcast.operators.readings import catalog_readings, last_reading_wins
 from plantcast.session import path_exists
-from plantcast.streaming.merge import merge_latest, replace_keys, stored_partitions
-from plantcast.streaming.merge import touched_partitions, write_partitions
+from plantcast.streaming.merge import finish_interrupted, merge_latest, replace_keys
+from plantcast.streaming.merge import stored_partitions, touched_partitions, write_partitions
 
 # Landing files per micro-batch: one new batch a day in steady state; a backlog is
 # caught up in large micro-batches, since each micro-batch costs a few small jobs.
@@ -70,12 +70,12 @@ def store_raw_batch(spark: SparkSession, batch: DataFrame, raw_path: str) -> Dat
     """
     rows = batch.withColumn("event_day", F.to_date("event_time"))
     touched = touched_partitions(rows, ["event_day", "batch_id"])
-    if not touched:
+    if touched.isEmpty():
         return rows
+    finish_interrupted(spark, raw_path, ["event_day", "batch_id"])
     if path_exists(spark, raw_path):
         old = stored_partitions(_stored_raw(spark, raw_path), ["event_day", "batch_id"], touched)
-        # The checkpoint cuts the read of the partitions about to be replaced.
-        staged = old.unionByName(rows).dropDuplicates(["seq"]).checkpoint(eager=True)
+        staged = old.unionByName(rows).dropDuplicates(["seq"])
     else:
         staged = rows.dropDuplicates(["seq"])
     write_partitions(staged, raw_path, ["event_day", "batch_id"])
@@ -133,8 +133,8 @@ def refresh_daily_oee(
             touched = touched.withColumn("month", month_label("day")).checkpoint(eager=True)
         finally:
             batch.unpersist()
-        days = touched_partitions(touched, ["day"])
-        if not days:
+        days = touched.select(F.col("day").alias("event_day")).distinct()
+        if days.isEmpty():
             return
         stored = stored_partitions(_stored_raw(spark, raw_path), ["event_day"], days)
         if keys:
