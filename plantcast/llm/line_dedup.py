@@ -9,52 +9,37 @@ every later batch merge-anti-joins those first, so settled lines are never count
 from __future__ import annotations
 
 import hashlib
-import uuid
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.llm.storage import stored
 
 
 class LineRuns:
-    """Bucketed tables sorted by line hash, so that merges need no further shuffle."""
+    """Runs of (line_hash, n_docs), each stored once in the order of its hashes."""
 
-    def __init__(self, spark: SparkSession, min_docs: int, runs_per_level: int = 2):
-        self.spark = spark
+    def __init__(self, min_docs: int, runs_per_level: int = 2):
         self.min_docs = min_docs
         self.runs_per_level = runs_per_level
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[str]] = []
-        self.settled: list[str] = []
-        self.tables: list[str] = []
-
-    def _write(self, rows: DataFrame) -> str:
-        name = f"line_run_{uuid.uuid4().hex}"
-        self.tables.append(name)
-        (
-            rows.repartition(self.buckets, "line_hash")
-            .write.bucketBy(self.buckets, "line_hash")
-            .sortBy("line_hash")
-            .saveAsTable(name)
-        )
-        return name
-
-    def _union(self, names: list[str]) -> DataFrame:
-        rows = self.spark.table(names[0])
-        for name in names[1:]:
-            rows = rows.unionByName(self.spark.table(name))
-        return rows
+        self.levels: list[list[DataFrame]] = []
+        self.settled: list[DataFrame] = []
+
+    @staticmethod
+    def _write(rows: DataFrame) -> DataFrame:
+        # plain files: over a union of bucketed tables, equal hashes were summed run by run
+        return stored(rows.sortWithinPartitions("line_hash"), "line-run")
 
     def add(self, lines: DataFrame) -> None:
         """Adds a batch: one ``line_hash`` row per document and distinct line."""
         counts = lines.groupBy("line_hash").agg(F.count("*").alias("n_docs"))
-        for name in self.settled:
-            counts = counts.join(self.spark.table(name), "line_hash", "left_anti")
+        for run in self.settled:
+            counts = counts.join(run.hint("merge"), "line_hash", "left_anti")
         self._place(self._write(counts), 0)
 
-    def _place(self, run: str, level: int) -> None:
+    def _place(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(run)
@@ -62,10 +47,10 @@ class LineRuns:
             full, self.levels[level] = self.levels[level], []
             self._place(self._merge(full), level + 1)
 
-    def _merge(self, runs: list[str]) -> str:
+    def _merge(self, runs: list[DataFrame]) -> DataFrame:
         """Sums the runs, settles hashes that reached the limit and keeps the others."""
-        merged = self._union(runs).groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
-        merged = self.spark.table(self._write(merged))
+        merged = reduce(DataFrame.unionByName, runs).groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
+        merged = self._write(merged)
         reached = F.col("n_docs") >= self.min_docs
         self.settled.append(self._write(merged.where(reached)))
         return self._write(merged.where(~reached))
@@ -75,15 +60,7 @@ class LineRuns:
         left = [run for level in self.levels for run in level]
         if len(left) > 1 or (left and not self.settled):
             self.levels = [[] for _ in self.levels] + [[self._merge(left)]]
-        if not self.settled:
-            return self.spark.createDataFrame([], "line_hash binary")
-        return self._union(self.settled).select("line_hash")
-
-    def drop(self) -> None:
-        """Drops the tables that this object wrote."""
-        for name in self.tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.tables, self.levels, self.settled = [], [], []
+        return reduce(DataFrame.unionByName, self.settled).select("line_hash")
 
 
 def line_key(line: bytes) -> bytes:
@@ -153,15 +130,13 @@ def drop_shared_lines(
     n_lines, n_dropped and kept_text. Null and empty texts are one empty line. Each row
     counts as a document of its own, repeated rows included.
     """
-    spark = docs.sparkSession
     hashed = line_hashes(docs, id_col, text_col, min_chars)
     hashed = stored(hashed.withColumn("batch", F.spark_partition_id() % batches), "line-hashes")
-    runs = LineRuns(spark, min_docs)
+    runs = LineRuns(min_docs)
     for batch in range(batches):
         runs.add(hashed.where(F.col("batch") == batch))
     hits = hashed.join(runs.frequent(), "line_hash", "left_semi")
     hits = stored(hits.groupBy("doc_id").agg(F.collect_set("line_hash").alias("dropped")), "line-hits")
-    runs.drop()
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("bigint").alias("key"))
     # one plan at every size: hits grow with the documents, so they are never broadcast
     found = rows.join(hits.hint("merge"), rows["key"].eqNullSafe(hits["doc_id"]), "left")
