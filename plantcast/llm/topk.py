@@ -129,9 +129,9 @@ def top_products(
     """
     spark = vectors.sparkSession
     rows = _integer_vectors(vectors, id_col, vector_col, scale)
-    rows = stored(
-        rows.repartitionByRange(F.desc("norm")).sortWithinPartitions(F.desc("norm"), "vec_id"), "vectors"
-    )
+    # the id splits runs of equal length, such as copies of one vector, over partitions
+    by_length = rows.repartitionByRange(F.desc("norm"), "vec_id")
+    rows = stored(by_length.sortWithinPartitions(F.desc("norm"), "vec_id"), "vectors")
     queries = rows.where(is_query).groupBy("vec_id").agg(F.max("values").alias("values"))
     in_order = queries.orderBy("vec_id")
     queries = stored(in_order, "queries")
