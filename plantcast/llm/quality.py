@@ -187,5 +187,6 @@ def keep_good(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000)
     """The rows of ``docs`` that pass every rule, unchanged."""
     frame = _framed(docs, text_col)
     order = _measured_order(frame, sample_rows)
-    kept = cascade(rules(F.col("text"), F.col("words")), order)
-    return frame.where(kept).select("doc.*")
+    text = F.col(text_col)
+    # the words are split once per document; a filter on a column of words splits them per rule
+    return docs.where(_let(words_of(text), lambda words: cascade(rules(text, words), order)))
