@@ -8,6 +8,7 @@ ANSI mode.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -281,3 +282,37 @@ def hourly_state_profile(clean: DataFrame) -> DataFrame:
     )
     total = Window.partitionBy("tag_name")
     return per_hour.withColumn("share", F.try_divide(F.col("hours"), F.sum("hours").over(total)))
+
+
+def oee_period_comparison(
+    clean: DataFrame,
+    start: dt.date,
+    keys: Sequence[str] = ("machine_id",),
+    buckets: StateBuckets = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Per series, planned hours and OEE from ``start`` on, those before it, and the change.
+
+    Each side's OEE follows from its summed hours. A side without readings has 0 hours and
+    unknown OEE.
+    """
+    chosen = F.col("event_time") >= F.lit(start).cast("timestamp_ntz")
+
+    def hours(inside: Column, states: Sequence[str]) -> Column:
+        counted = F.when(inside & F.col("tag_name").isin(list(states)), F.col("value_ms"))
+        return F.coalesce(F.sum(counted), F.lit(0.0)) / F.lit(MS_PER_HOUR)
+
+    sides = {"": chosen, "previous_": ~chosen}
+    groups = {"productive": buckets.productive, "operating": buckets.operating, "planned": buckets.planned}
+    sums = [hours(i, states).alias(f"{side}{g}_hours") for side, i in sides.items() for g, states in groups.items()]
+    total = clean.groupBy(*keys).agg(*sums)
+    for side in sides:
+        parts = [F.col(f"{side}{g}_hours") for g in groups]
+        total = total.withColumn(f"{side}oee", oee_expr(*parts, buckets.factor))
+    return total.select(
+        *keys,
+        "planned_hours",
+        "oee",
+        "previous_planned_hours",
+        "previous_oee",
+        (F.col("oee") - F.col("previous_oee")).alias("change"),
+    )

@@ -8,6 +8,7 @@ depend on how rows are split into files, batches or partitions.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,16 @@ def catalog_readings(readings: DataFrame, state_names: Sequence[str]) -> DataFra
     )
 
 
+def between_days(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Readings of the days from ``start`` to ``end``, both included, however late they landed.
+
+    A correction has the second of the reading it replaces, so the filter may come before
+    ``last_reading_wins``; there it reaches the scan.
+    """
+    after = F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz")
+    return readings.where((F.col("event_time") >= F.lit(start).cast("timestamp_ntz")) & (F.col("event_time") < after))
+
+
 def last_reading_wins(readings: DataFrame, state_names: Sequence[str]) -> DataFrame:
     """One clean reading per (machine, state, second): the value with the largest ``seq``.
 

@@ -109,6 +109,17 @@ def oee_loss_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.oee_loss_breakdown(fleet_daily_from_readings(spark, source_dir), FLEET)
 
 
+def oee_period_comparison(
+    spark: SparkSession, source_dir: str, start_date: str = "2026-04-01", end_date: str = "2026-06-30"
+) -> DataFrame:
+    """Each machine's OEE in a date window against the equally long window just before it."""
+    start, end = dt.date.fromisoformat(start_date), dt.date.fromisoformat(end_date)
+    before = start - (end - start) - dt.timedelta(days=1)
+    readings = R.between_days(TB.read_readings(spark, source_dir), before, end)
+    clean = R.last_reading_wins(readings, catalog_names(spark, source_dir))
+    return O.oee_period_comparison(clean, start)
+
+
 def hourly_state_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """When in the day each state occurs: hours per state and hour of day."""
     return O.hourly_state_profile(clean_readings(spark, source_dir))
