@@ -85,6 +85,28 @@ def serve_forecast(current: DataFrame, days: int = MAX_DAYS) -> DataFrame:
     )
 
 
+def answer_requests(current: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answers requests (machine_id, days) from a stored current forecast.
+
+    Each gets a status, the number of entries and the series' earliest ``days`` dates as
+    JSON. A null machine_id asks for the plant. Days outside 1 to 60 give status 400 and no
+    forecast; a series without a forecast gives an empty list.
+    """
+    series = current.groupBy(F.col("machine_id").alias("series")).agg(_entries(current).alias("entries"))
+    none = F.array().cast("array<struct<date: string, oee: double>>")
+    good = F.col("days").between(1, MAX_DAYS)
+    asked = requests.join(series, F.col("machine_id").eqNullSafe(F.col("series")), "left").withColumn(
+        "chosen", F.when(good, F.slice(F.coalesce("entries", none), F.lit(1), F.col("days")))
+    )
+    return asked.select(
+        "machine_id",
+        "days",
+        F.when(good, 200).otherwise(400).alias("status"),
+        F.when(good, F.size("chosen")).alias("n_days"),
+        F.when(good, F.to_json(F.struct(F.col("chosen").alias("forecast")))).alias("forecast"),
+    )
+
+
 def forecast_revisions(runs: DataFrame, history: DataFrame) -> DataFrame:
     """How each (series, date) forecast moved across committed runs."""
     rows = committed_history(runs, history)
