@@ -28,6 +28,8 @@ GBT_ROUNDS = 300
 GBT_DEPTH = 4
 GBT_RATE = 0.05
 GBT_SEED = 42
+# Feature that only the anchor rows of the training table set; see ``with_anchor_rows``.
+ANCHOR = "_anchor"
 # MLlib trees have no leaf-value L2 penalty (the nightly model used strength 5); a
 # floor of as many rows per leaf is the nearest MLlib control.
 GBT_MIN_LEAF_ROWS = 5
@@ -87,7 +89,11 @@ def export_trees(spark: SparkSession, model: GBTRegressionModel, model_path: str
             F.col("nodeData.leftChild").alias("left"),
             F.col("nodeData.rightChild").alias("right"),
             F.col("nodeData.split.featureIndex").alias("feature"),
-            F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"),
+            F.when(F.col("nodeData.split.numCategories") < 0, F.get("nodeData.split.leftCategoriesOrThreshold", 0))
+            # rows to predict are of category 0: they all go left or all go right
+            .when(F.array_contains("nodeData.split.leftCategoriesOrThreshold", 0.0), float("inf"))
+            .otherwise(float("-inf"))
+            .alias("threshold"),
         )
         .limit(n_trees * max_nodes + 1)
         .toPandas()
@@ -104,7 +110,7 @@ def export_trees(spark: SparkSession, model: GBTRegressionModel, model_path: str
     i = nodes["id"].to_numpy()
     is_leaf = nodes["left"].to_numpy() < 0
     feature[t, i] = np.where(is_leaf, -1, nodes["feature"].to_numpy())
-    threshold[t, i] = np.nan_to_num(nodes["threshold"].to_numpy(dtype=float))
+    threshold[t, i] = nodes["threshold"].to_numpy(dtype=float)
     left[t, i] = np.where(is_leaf, 0, nodes["left"].to_numpy())
     right[t, i] = np.where(is_leaf, 0, nodes["right"].to_numpy())
     value[t, i] = nodes["prediction"].to_numpy()
@@ -127,6 +133,7 @@ class FittedForecaster:
         """Adds the model's prediction to rows holding the unscaled feature columns."""
         keep = df.columns
         scaled = {f"_z{i}": e for i, e in enumerate(self.scaling.expressions().values())}
+        scaled[ANCHOR] = F.lit(0.0)
         vec = VectorAssembler(
             inputCols=list(scaled), outputCol="_features", handleInvalid="error"
         ).transform(df.withColumns(scaled))
@@ -162,6 +169,26 @@ class FittedForecaster:
         return export_trees(spark, self.model, f"{path}/trees")
 
 
+def with_anchor_rows(rows: DataFrame, depth: int, min_leaf_rows: int) -> DataFrame:
+    """``rows`` (features, ``_label``) and a few more that make boosting start from the mean.
+
+    MLlib gives the first tree full weight, so on small tables it fits noise that the
+    later, weighted trees cannot take back. The added rows have labels so far out that each
+    level of the first tree splits off one group of them. All real rows end in one leaf,
+    which holds their mean. The first tree fits the added rows exactly, so they leave the
+    later trees nothing to learn but zero.
+    """
+    features = [c for c in rows.columns if c != "_label"]
+    size = rows.agg(F.sqrt(F.sum(F.col("_label") ** 2))).first()[0] or 0.0
+    anchors = [(float(k), (1.0 + size) * 10.0 ** (k + 1)) for k in range(1, depth + 1) for _ in range(min_leaf_rows)]
+    added = rows.sparkSession.createDataFrame(anchors, f"{ANCHOR} double, _label double")
+    both = rows.withColumn(ANCHOR, F.lit(0.0)).unionByName(
+        added.select(*[F.lit(0.0).alias(c) for c in features], ANCHOR, "_label")
+    )
+    groups = {"ml_attr": {"type": "nominal", "vals": [str(k) for k in range(depth + 1)]}}
+    return both.select(*features, F.col(ANCHOR).alias(ANCHOR, metadata=groups), "_label")
+
+
 def fit_forecaster(
     train: DataFrame,
     feature_names: Sequence[str],
@@ -179,9 +206,9 @@ def fit_forecaster(
     """
     names = list(feature_names)
     scaling = fit_standard_scaling(train, names)
-    assembled = VectorAssembler(inputCols=names, outputCol="_features").transform(
-        scaling.transform(train)
-    ).select("_features", F.col(target).alias("_label"))
+    scaled = scaling.transform(train).select(*names, F.col(target).alias("_label"))
+    anchored = with_anchor_rows(scaled, depth, min_leaf_rows)
+    assembled = VectorAssembler(inputCols=[*names, ANCHOR], outputCol="_features").transform(anchored)
     gbt = GBTRegressor(
         featuresCol="_features",
         labelCol="_label",
@@ -192,7 +219,7 @@ def fit_forecaster(
         subsamplingRate=1.0,
         minInstancesPerNode=min_leaf_rows,
     )
-    model = gbt.fit(assembled)
+    model = gbt.fit(assembled.select("_features", "_label"))
     return FittedForecaster(names, scaling, model, target)
 
 
@@ -282,6 +309,6 @@ def tree_predictor(ensemble: TreeEnsemble, scaling: StandardScaling):
     scales = np.asarray(scaling.scale_values(), dtype=float)
 
     def predict(x: np.ndarray) -> np.ndarray:
-        return ensemble.predict((x - means) / scales)
+        return ensemble.predict(np.pad((x - means) / scales, ((0, 0), (0, 1))))  # no anchor row
 
     return predict

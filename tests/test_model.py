@@ -1,7 +1,7 @@
 """Model checks: the trees beat the mean, reload with equal predictions, export exactly.
 
-The plant series is built from the sheet at scale 0.1, whose daily table has enough
-complete rows (over 800) for a holdout comparison to mean something.
+The plant series is built from the sheet at scale 0.1, whose daily table has over 800
+complete rows; one test takes the smaller table, which has about a hundred.
 """
 
 from __future__ import annotations
@@ -43,6 +43,16 @@ def test_holdout_beats_the_training_mean(plant_run):
     assert run.metrics.count() == 1
 
 
+def test_small_table_beats_the_training_mean(spark, sf001):
+    table = Q.build_features(spark, sf001).cache()
+    mean = table.where(F.col("split") == "train").agg(F.avg("oee")).first()[0]
+    scored = Q.predict_holdout(spark, sf001, rounds=40)
+    error = scored.agg(
+        F.avg(F.abs(F.col("oee") - F.col("prediction"))), F.avg(F.abs(F.col("oee") - F.lit(mean)))
+    ).first()
+    assert error[0] < 0.9 * error[1]
+
+
 def test_reloaded_model_predicts_the_same(spark, plant_run):
     run, _ = plant_run
     test = run.model.table.where(F.col("split") == "test")
