@@ -33,3 +33,12 @@ def weekday_monday_zero(col: Column | str) -> Column:
     """Day of week with Monday = 0 and Sunday = 6."""
     c = F.col(col) if isinstance(col, str) else col
     return F.weekday(c)
+
+
+def truncate_to_hour(col: Column | str) -> Column:
+    """A ``TIMESTAMP_NTZ`` truncated to the whole hour."""
+    c = F.col(col) if isinstance(col, str) else col
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(
+        years=F.year(c), months=F.month(c), days=F.dayofmonth(c), hours=F.hour(c), mins=zero, secs=zero
+    )

@@ -16,11 +16,13 @@ from plantcast.functions.calendar import calendar_features as add_calendar
 from plantcast.functions.calendar import holiday_calendar as expand_holidays
 from plantcast.functions.calendar import holiday_flag as add_holiday_flag
 from plantcast.operators import forecasts as FC
+from plantcast.operators import history as H
 from plantcast.operators import ingest as IN
 from plantcast.operators import oee as O
 from plantcast.operators import readings as R
 from plantcast.operators import selection as S
 from plantcast.operators import windows as W
+from plantcast.operators.failures import failure_episodes as episodes_of
 from plantcast.operators.metrics import regression_metrics as metrics_of
 from plantcast.operators.model import linear_predictor, recursive_forecast
 from plantcast.operators.scaling import fit_standard_scaling
@@ -29,6 +31,7 @@ from plantcast.plans.features import build_features as feature_table
 from plantcast.session import ensure_checkpoint_dir, path_exists, workspace_dir
 from plantcast.sources import tables as TB
 from plantcast.sources.forecast_store import ForecastStore, export_csv
+from plantcast.sources.sheet import read_machine_sheet
 from plantcast.sources.sheet import scan_signals as read_sheet
 from plantcast.sources.signal_store import write_signals as store_signals
 from plantcast.states import RATIO_COLUMNS
@@ -137,6 +140,24 @@ def downtime_top_machines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def failure_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken runs of failure hours per machine, with the running time before each."""
+    return episodes_of(clean_readings(spark, source_dir))
+
+
+def oee_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each machine's daily OEE as known after every landing batch that touched the day."""
+    names = catalog_names(spark, source_dir)
+    return H.oee_version_history(TB.read_readings(spark, source_dir), names)
+
+
+def state_sheet_vs_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State hours of the exported machine sheet against clean readings, to find drift."""
+    states = [n for n in catalog_names(spark, source_dir) if n not in RATIO_COLUMNS]
+    sheet = read_machine_sheet(spark, source_dir, states)
+    return H.sheet_against_readings(sheet, clean_readings(spark, source_dir), states)
+
+
 def weekday_oee_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days, days with OEE and mean OEE per weekday (Monday = 0)."""
     return O.weekday_oee_profile(plant_daily_from_readings(spark, source_dir))

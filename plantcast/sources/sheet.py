@@ -26,6 +26,12 @@ def conform_sheet(sheet: DataFrame, names: list[str]) -> DataFrame:
     return sheet.select("machine_name", "event_time", *cols)
 
 
+def read_machine_sheet(spark: SparkSession, source_dir: str, names: list[str]) -> DataFrame:
+    """The sheet exported with machine ids: machine_id, event_time and the states ``names``."""
+    fields = ["machine_id string", "event_time timestamp_ntz", *[f"`{n}` double" for n in names]]
+    return spark.read.schema(", ".join(fields)).parquet(table_path(source_dir, "machine_sheet"))
+
+
 def scan_signals(spark: SparkSession, source_dir: str, table: str = "state_sheet") -> DataFrame:
     names = tag_names(read_tags(spark, source_dir))
     sheet = spark.read.schema(sheet_schema(names)).parquet(table_path(source_dir, table))
