@@ -181,7 +181,7 @@ def with_anchor_rows(rows: DataFrame, depth: int, min_leaf_rows: int) -> DataFra
     features = [c for c in rows.columns if c != "_label"]
     size = rows.agg(F.sqrt(F.sum(F.col("_label") ** 2))).first()[0] or 0.0
     anchors = [(float(k), (1.0 + size) * 10.0 ** (k + 1)) for k in range(1, depth + 1) for _ in range(min_leaf_rows)]
-    added = rows.sparkSession.createDataFrame(anchors, f"{ANCHOR} double, _label double")
+    added = rows.sparkSession.createDataFrame(anchors, f"{ANCHOR} double, _label double").coalesce(1)
     both = rows.withColumn(ANCHOR, F.lit(0.0)).unionByName(
         added.select(*[F.lit(0.0).alias(c) for c in features], ANCHOR, "_label")
     )

@@ -72,12 +72,16 @@ def drop_sparse_columns(
     )
 
 
+class UnusableTargetError(ValueError):
+    """The target is mostly null or zero, so pruning would drop it."""
+
+
 def kept_columns(decisions: DataFrame, target: str) -> list[str]:
     """Collect the kept names in position order; fail when the target would be dropped."""
     rows = decisions.select("column_name", "position", "kept").collect()
     by_name = {r.column_name: r for r in rows}
     if target in by_name and not by_name[target].kept:
-        raise ValueError(
+        raise UnusableTargetError(
             f"the target column {target!r} is mostly null or zero and would be pruned; "
             "the daily table cannot train a model"
         )

@@ -7,10 +7,12 @@ last test row -> published run (history, run row, current snapshot).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantcast.operators.metrics import regression_metrics
@@ -24,6 +26,7 @@ from plantcast.operators.model import (
     recursive_forecast,
     tree_predictor,
 )
+from plantcast.operators.selection import UnusableTargetError
 from plantcast.operators.windows import latest_rows
 from plantcast.plans.features import FeatureSpec, build_features, require_feature_rows
 from plantcast.sources.forecast_store import ForecastStore
@@ -62,9 +65,22 @@ def train(
     table, spec = build_features(daily, listed_holidays, keys, target, test_size)
     table = table.cache()
     require_feature_rows(table)
+    return fit_on_features(table, spec, model_dir, rounds, depth, rate, seed)
+
+
+def fit_on_features(
+    table: DataFrame,
+    spec: FeatureSpec,
+    model_dir: str,
+    rounds: int = GBT_ROUNDS,
+    depth: int = GBT_DEPTH,
+    rate: float = GBT_RATE,
+    seed: int = GBT_SEED,
+) -> TrainedModel:
+    """Fit scaler and trees on the training rows of a feature table, save the model."""
     train_rows = table.where(F.col("split") == "train")
     forecaster = fit_forecaster(
-        train_rows, spec.feature_names, target, rounds=rounds, depth=depth, rate=rate, seed=seed
+        train_rows, spec.feature_names, spec.target, rounds=rounds, depth=depth, rate=rate, seed=seed
     )
     forecaster.extra = {"features": spec.to_json()}
     forecaster.save(model_dir)
@@ -132,3 +148,78 @@ def train_and_forecast(
     """Train, record holdout metrics, forecast and publish one run for all series."""
     model = train(spark, daily, listed_holidays, model_dir, list(keys), target, test_size, rounds)
     return publish_forecast_run(spark, model, store, horizon)
+
+
+def recursion_drift(spark: SparkSession, model: TrainedModel, horizon: int = 60) -> DataFrame:
+    """How far the recursive forecast moves from one-step predictions, by series and step.
+
+    The recursion starts at each series' first test row; the one-step prediction of a step
+    is made from that step's own feature row by the same trees, so both agree at step 1.
+    """
+    keys, names, target = model.spec.keys, model.spec.feature_names, model.spec.target
+    first = F.min("row_number").over(Window.partitionBy(*keys))
+    test = model.table.where(F.col("split") == "test").withColumn("at", (F.col("row_number") - first + 1).cast("int"))
+    test = test.where(F.col("at") <= horizon).withColumn("actual_oee", F.col(target))
+    predictor = tree_predictor(model.forecaster.ensemble(spark, model.model_dir), model.forecaster.scaling)
+    recursive = recursive_forecast(test.where("at = 1"), keys, names, predictor, horizon).select(
+        *keys, F.col("step").alias("at"), F.col("oee").alias("recursive_oee")
+    )
+    one_step = recursive_forecast(test, [*keys, "at", "day", "actual_oee"], names, predictor, 1)
+    return one_step.join(recursive, [*keys, "at"]).select(
+        *keys,
+        F.col("at").alias("step"),
+        "day",
+        "recursive_oee",
+        F.col("oee").alias("one_step_oee"),
+        (F.col("recursive_oee") - F.col("oee")).alias("drift"),
+        "actual_oee",
+    )
+
+
+def backtest(
+    spark: SparkSession,
+    daily: DataFrame,
+    listed_holidays: DataFrame,
+    model_dir: str,
+    days_back: Sequence[int] = (60, 120, 180),
+    horizon: int = 60,
+    rounds: int = GBT_ROUNDS,
+) -> DataFrame:
+    """The plant forecast as it would have been made on earlier days, against what happened.
+
+    Each cut-off lies ``days_back`` before the last complete feature row, and every step
+    from pruning to the trees sees only days up to it. ``mean_oee`` is the mean of the
+    cut-off's training rows, the bar to beat. Cut-offs without training rows are left out;
+    without any the job fails.
+    """
+    daily = daily.cache()
+    last = require_feature_rows(build_features(daily, listed_holidays)[0]).agg(F.max("day")).first()[0]
+    runs = []
+    for days in days_back:
+        cutoff = last - dt.timedelta(days=days)
+        known = daily.where(F.col("day") <= F.lit(cutoff))
+        if known.isEmpty():
+            continue
+        try:
+            table, spec = build_features(known, listed_holidays)
+        except UnusableTargetError:  # too little was known by then
+            continue
+        table = table.cache()
+        mean = table.where(F.col("split") == "train").agg(F.avg("oee")).first()[0]
+        if mean is None:
+            continue
+        model = fit_on_features(table, spec, f"{model_dir}/{cutoff}", rounds)
+        runs.append(
+            forecast_from_model(spark, model, horizon).select(
+                F.lit(cutoff).alias("cutoff"),
+                "forecast_date",
+                F.col("oee").alias("forecast_oee"),
+                F.lit(mean).alias("mean_oee"),
+            )
+        )
+    if not runs:
+        raise ValueError("no cut-off has training rows; the daily table is too short for a backtest")
+    actual = daily.select(F.col("day").alias("forecast_date"), F.col("oee").alias("actual_oee"))
+    return reduce(DataFrame.unionByName, runs).join(actual, "forecast_date", "left").select(
+        "cutoff", "forecast_date", "forecast_oee", "actual_oee", "mean_oee"
+    )

@@ -33,6 +33,7 @@ from plantcast.sources import tables as TB
 from plantcast.sources.forecast_store import ForecastStore, export_csv
 from plantcast.sources.sheet import read_machine_sheet
 from plantcast.sources.sheet import scan_signals as read_sheet
+from plantcast.sources.signal_store import merge_pull
 from plantcast.sources.signal_store import write_signals as store_signals
 from plantcast.states import RATIO_COLUMNS
 
@@ -588,6 +589,24 @@ def fleet_predict_holdout(
     )
 
 
+def forecast_recursion_drift(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
+) -> DataFrame:
+    """The recursive forecast against one-step predictions, for the plant and each machine."""
+    plant = FJ.recursion_drift(spark, _plant_model(spark, source_dir, output_dir and f"{output_dir}/plant", rounds))
+    fleet = FJ.recursion_drift(spark, _fleet_model(spark, source_dir, output_dir and f"{output_dir}/fleet", rounds))
+    return fleet.unionByName(plant.withColumn("machine_id", F.lit(None).cast("string")))
+
+
+def backtest_forecast(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
+) -> DataFrame:
+    """The nightly plant forecast repeated as of 60, 120 and 180 days ago, with actual OEE."""
+    out = output_dir or workspace_dir(spark, "backtest")
+    daily, holidays = sheet_daily(spark, source_dir), TB.read_holidays(spark, source_dir)
+    return FJ.backtest(spark, daily, holidays, out, rounds=rounds)
+
+
 # ---- ingest ------------------------------------------------------------------------
 def scan_catalogs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the machine and tag catalogs are fit to drive an ingest."""
@@ -643,6 +662,22 @@ def extract_signals(spark: SparkSession, source_dir: str, output_dir: str | None
     return stored.drop("month")
 
 
+def merge_pull_into_history(
+    spark: SparkSession,
+    source_dir: str,
+    start_date: str = "2026-04-01",
+    end_date: str = "2026-06-30",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The stored wide history with one date window brought up to date from the latest pull."""
+    path = f"{output_dir or workspace_dir(spark, 'merged-history')}/signals"
+    store_signals(pivot_signals(spark, source_dir), path)
+    items = IN.valid_items(TB.read_responses(spark, source_dir))
+    pull = IN.wide_from_items(items, TB.read_machines(spark, source_dir), TB.read_tags(spark, source_dir))
+    window = dt.date.fromisoformat(start_date), dt.date.fromisoformat(end_date)
+    return merge_pull(pull, path, *window).drop("month")
+
+
 # ---- forecast store reads ----------------------------------------------------------
 def _runs_history(spark: SparkSession, source_dir: str):
     return TB.read_forecast_runs(spark, source_dir), TB.read_forecast_history(spark, source_dir)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantcast.functions.timecols import month_label
+from plantcast.operators.readings import between_days
 from plantcast.session import path_exists, rename_path, unique_suffix
+from plantcast.streaming.merge import finish_interrupted, write_partitions
 
 
 class EmptyOverwriteError(RuntimeError):
@@ -33,3 +38,33 @@ def write_signals(wide: DataFrame, path: str) -> DataFrame:
     stored = spark.read.schema(staged.schema).parquet(path)
     head = [c for c in wide.columns if c in ("machine_id", "machine_name", "event_time")]
     return stored.select(*head, "month", *[c for c in wide.columns if c not in head])
+
+
+def merge_pull(pull: DataFrame, path: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Replaces what the stored history holds from ``start`` to ``end`` by a pull's values.
+
+    ``pull`` has machine_id, event_time and the history's state columns. A machine and
+    state with any pulled value in the window has exactly its pulled values there; others
+    keep their stored ones, so an empty pull changes nothing. Only the window's months are
+    rewritten, through a journal that finishes a write which stopped halfway. A second
+    that lost all its values stays stored without any, and is left out of the result.
+    """
+    spark = pull.sparkSession
+    finish_interrupted(spark, path, ["month"])
+    head = ["machine_id", "event_time"]
+    history = spark.read.parquet(path)
+    states = [c for c in history.columns if c not in (*head, "month")]
+    pulled = between_days(pull, start, end).select(*head, *states)
+    answered = pulled.groupBy(F.col("machine_id").alias("asked")).agg(
+        *[(F.count(s) > 0).alias(f"has_{i}") for i, s in enumerate(states)]
+    )
+    touched = history.where(F.col("month").between(start.strftime("%Y-%m"), end.strftime("%Y-%m")))
+    last = F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz")
+    inside = (F.col("event_time") >= F.lit(start).cast("timestamp_ntz")) & (F.col("event_time") < last)
+    kept = touched.join(answered, F.col("machine_id").eqNullSafe(F.col("asked")), "left").select(
+        *head, *[F.when(~(inside & F.coalesce(f"has_{i}", F.lit(False))), F.col(s)).alias(s) for i, s in enumerate(states)]
+    )
+    # a second's state has a kept or a pulled value, never both
+    merged = kept.unionByName(pulled).groupBy(*head).agg(*[F.max(s).alias(s) for s in states])
+    write_partitions(merged.withColumn("month", month_label("event_time")), path, ["month"])
+    return spark.read.schema(history.schema).parquet(path).where(F.coalesce(*states).isNotNull())
