@@ -88,9 +88,11 @@ def export_trees(spark: SparkSession, model: GBTRegressionModel, model_path: str
             F.col("nodeData.prediction").alias("prediction"),
             F.col("nodeData.leftChild").alias("left"),
             F.col("nodeData.rightChild").alias("right"),
-            F.col("nodeData.split.featureIndex").alias("feature"),
+            F.when(F.col("nodeData.split.numCategories") < 0, F.col("nodeData.split.featureIndex"))
+            .otherwise(0)
+            .alias("feature"),
             F.when(F.col("nodeData.split.numCategories") < 0, F.get("nodeData.split.leftCategoriesOrThreshold", 0))
-            # rows to predict are of category 0: they all go left or all go right
+            # splits by anchor group: whatever their features, all real rows go the same way
             .when(F.array_contains("nodeData.split.leftCategoriesOrThreshold", 0.0), float("inf"))
             .otherwise(float("-inf"))
             .alias("threshold"),
@@ -309,6 +311,6 @@ def tree_predictor(ensemble: TreeEnsemble, scaling: StandardScaling):
     scales = np.asarray(scaling.scale_values(), dtype=float)
 
     def predict(x: np.ndarray) -> np.ndarray:
-        return ensemble.predict(np.pad((x - means) / scales, ((0, 0), (0, 1))))  # no anchor row
+        return ensemble.predict((x - means) / scales)
 
     return predict
