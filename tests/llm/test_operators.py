@@ -4,6 +4,7 @@ The rows include nulls, empty texts, ties, repeated rows and columns whose names
 with those the operators use.
 """
 
+import gzip
 import zlib
 
 import numpy as np
@@ -189,3 +190,45 @@ def test_record_ids_hold_capture_numbers():
     digest = warc.payload_digest(b"page")
     for number in (0, 7, -3, 2**60):
         assert warc.capture_number(warc.record_id(number, digest)) == number
+
+
+ARC_FIELDS = {
+    1: "URL IP-address Archive-date Content-type Archive-length",
+    2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
+}
+
+
+def write_arc_file(path, version: int, captures) -> None:
+    """A legacy archive with made-up captures: (number or None, url, payload)."""
+    more = " 200 - - 0 made-up.arc" if version == 2 else ""
+    about = f"{version} 0 Test\n{ARC_FIELDS[version]}\n"
+    data = f"filedesc://made-up.arc 0.0.0.0 20240131120000 text/plain{more} {len(about)}\n{about}".encode()
+    for number, url, payload in captures:
+        numbered = "" if number is None else f"X-Number: {number}\r\n"
+        body = f"HTTP/1.1 200 OK\r\n{numbered}\r\n".encode() + payload
+        data += f"\n{url} 192.0.2.1 20240131120000 text/html{more} {len(body)}\n".encode() + body
+    path.write_bytes(gzip.compress(data + b"\n"))
+
+
+@pytest.mark.parametrize("min_bytes", [0, 5])
+def test_legacy_archives_read_back_as_warc(spark, tmp_path, min_bytes):
+    (tmp_path / "arc").mkdir()
+    odd = "a\r\n\r\nWARC/1.0\r\n\nContent-Length: 3\n\n\u00e9l\u00e8ve ".encode()
+    first = [(1, "http://a.test/x y", b"same page"), (2, "http://b.test", b""), (3, "http://c.test", odd)]
+    second = [(7, "http://d.test", b"same page"), (-4, "http://e.test", b""), (None, "http://f.test", b"no number")]
+    second += [(5, "http://g.test", b"same page\n"), (8, "http://h.test", b"x" * 3_000_000)]
+    write_arc_file(tmp_path / "arc" / "1.arc.gz", 1, first)
+    write_arc_file(tmp_path / "arc" / "2.arc.gz", 2, second)
+    warc.convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc", "X-Number", min_revisit_bytes=min_bytes)
+    rows = {r.number: r for r in warc.read_warc(spark, f"{tmp_path}/warc").collect()}
+    captures = {n: (url, payload) for n, url, payload in first + second if n is not None}
+    assert rows.keys() == captures.keys()
+    for number, (url, payload) in captures.items():
+        row = rows[number]
+        equal = [n for n, c in captures.items() if c[1] == payload and len(payload) >= min_bytes]
+        response = max(equal, default=number)
+        assert row.refers_to == (None if response == number else response)
+        assert row.record_type == ("response" if response == number else "revisit")
+        assert row.payload == (payload if response == number else None)
+        assert (row.url, row.date) == (url, "2024-01-31T12:00:00Z")
+        assert (row.payload_bytes, row.payload_digest) == (len(payload), warc.payload_digest(payload))
