@@ -68,10 +68,13 @@ class _Best:
         self.found = [x[rank < self.k] for x in rows]
 
     def search(self, vec_ids, vectors) -> None:
-        """Adds what one bucket, sorted by falling length, holds above the thresholds."""
+        """Adds what one bucket, in any order, holds above the thresholds."""
         import numpy as np
 
         norms = np.linalg.norm(vectors.astype(np.float64), axis=1)
+        # a task may read several files in turn, so lengths can rise within a bucket
+        order = np.argsort(-norms, kind="stable")
+        vec_ids, vectors, norms = vec_ids[order], vectors[order], norms[order]
         needed = self.floor / self.norms * (1 - 1e-9 * np.sign(self.floor))  # least length
         top = max(float(norms[0]), 1e-12)
         cosine = needed / top

@@ -142,6 +142,21 @@ def test_largest_products_equal_brute_force(spark):
     assert topk.top_products(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_bucket_that_joins_two_files_in_the_wrong_order():
+    rng = np.random.default_rng(6)
+    queries = rng.integers(-1000, 1000, (20, 4))
+    directions = rng.normal(size=(600, 4))
+    lengths = np.concatenate([np.linspace(20, 10, 300), np.linspace(9000, 3000, 300)])
+    vectors = np.floor(directions / np.linalg.norm(directions, axis=1)[:, None] * lengths[:, None]).astype(int)
+    best = topk._Best(np.arange(-20, 0), queries, 5)
+    best.search(np.arange(1000, 1100), vectors[500:])  # thresholds that only long vectors reach
+    best.search(np.arange(500), vectors[:500])
+    ids = np.concatenate([np.arange(1000, 1100), np.arange(500)])
+    scores = queries @ np.concatenate([vectors[500:], vectors[:500]]).T
+    expected = [(q, ids[i], scores[q, i]) for q in range(20) for i in np.lexsort((ids, -scores[q]))[:5]]
+    assert list(zip(*best.found, strict=True)) == expected
+
+
 def test_mixture_meets_weights_and_keeps_every_document(spark):
     rows = [(i, "w " * 10, "big" if i % 10 else "small") for i in range(2000)] + [(9999, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
