@@ -57,9 +57,9 @@ class _Stream:
 
 
 def _parsed(
-    spark: SparkSession, folder: str, parse: Callable[[_Stream], Iterator[tuple]], schema: pa.Schema, kinds: str
+    spark: SparkSession, folder: str, parse: Callable[[str, _Stream], Iterator[tuple]], schema: pa.Schema, kinds: str
 ) -> DataFrame:
-    """Rows that ``parse`` yields from each archive of a folder."""
+    """Rows that ``parse`` yields from the path and content of each archive of a folder."""
 
     def read(batches):
         lines = (
@@ -68,8 +68,8 @@ def _parsed(
             for path, line in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
         )
         rows, held = [], 0
-        for _, group in groupby(lines, key=lambda x: x[0]):
-            for row in parse(_Stream(line for _, line in group)):
+        for path, group in groupby(lines, key=lambda x: x[0]):
+            for row in parse(path, _Stream(line for _, line in group)):
                 rows.append(row)
                 held += sum(len(x) for x in row if isinstance(x, bytes))
                 if held > 8_000_000 or len(rows) == 10_000:
@@ -124,9 +124,17 @@ def record_id(number: int, digest: str) -> str:
     return f"<urn:uuid:{uuid.UUID(int=bits)}>"
 
 
-def capture_number(identifier: str) -> int:
-    """The capture's number within a record id."""
-    number = uuid.UUID(identifier.strip("<>").removeprefix("urn:uuid:")).int % (1 << NUMBER_BITS)
+def unnumbered_id(archive: str, position: int) -> str:
+    """The record id of a capture without a number: a version 5 UUID of where it lies."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{position}')}>"
+
+
+def capture_number(identifier: str) -> int | None:
+    """The capture's number within a record id, if it has one."""
+    found = uuid.UUID(identifier.strip("<>").removeprefix("urn:uuid:"))
+    if found.version != 8:
+        return None
+    number = found.int % (1 << NUMBER_BITS)
     return number - (1 << NUMBER_BITS) if number >> (NUMBER_BITS - 1) else number
 
 
@@ -134,47 +142,58 @@ def read_arc(spark: SparkSession, folder: str, number_header: str, with_block: b
     """One row per ARC capture: its number, payload size and hash, and the record itself.
 
     ``number_header`` names the HTTP header in which the crawler numbered its captures.
+    A capture without it has a null number and a record id of its own as ``own_id``.
     """
     wanted = re.compile(rb"(?im)^" + re.escape(number_header.encode()) + rb":\s*(-?\d+)")
 
-    def parse(stream: _Stream):
-        for fields, block in arc_records(stream):
+    def parse(path: str, stream: _Stream):
+        for position, (fields, block) in enumerate(arc_records(stream)):
             head, payload = split_http(block)
             found = wanted.search(head)
-            row = (int(found[1]) if found else None, len(payload), hashlib.sha256(payload).digest())
+            known = (int(found[1]), None) if found else (None, unnumbered_id(path, position))
+            row = (*known, len(payload), hashlib.sha256(payload).digest())
             if with_block:
-                row += (fields["URL"], fields["IP-address"], fields["Archive-date"], block)
+                row += tuple(fields[x] for x in ("URL", "IP-address", "Archive-date", "Content-type")) + (block,)
             yield row
 
-    schema = [("number", pa.int64()), ("payload_bytes", pa.int64()), ("payload_key", pa.binary())]
-    kinds = "number bigint, payload_bytes bigint, payload_key binary"
+    schema = [("number", pa.int64()), ("own_id", pa.string())]
+    schema += [("payload_bytes", pa.int64()), ("payload_key", pa.binary())]
+    kinds = "number bigint, own_id string, payload_bytes bigint, payload_key binary"
     if with_block:
-        schema += [("url", pa.string()), ("ip", pa.string()), ("date", pa.string()), ("block", pa.binary())]
-        kinds += ", url string, ip string, date string, block binary"
+        schema += [(x, pa.string()) for x in ("url", "ip", "date", "media_type")] + [("block", pa.binary())]
+        kinds += ", url string, ip string, date string, media_type string, block binary"
     return _parsed(spark, folder, parse, pa.schema(schema), kinds)
 
 
-def warc_record(number, url, ip, date, block: bytes, response: int) -> bytes:
-    """A WARC record without its end; a revisit keeps only the HTTP header."""
+def warc_record(number, own_id, url, ip, date, media_type, block: bytes, response, response_id) -> bytes:
+    """A WARC record without its end; a revisit keeps only the HTTP header.
+
+    The capture and the one it revisits, if any, each have a number or else a record id.
+    A block without an HTTP header, such as a DNS answer, is a resource.
+    """
     head, payload = split_http(block)
     digest = payload_digest(payload)
-    revisit = response != number
+    revisit = response is not None or response_id is not None
+    if head:
+        media_type = "application/http; msgtype=response"
+    elif "/" not in media_type:  # legacy crawlers wrote "no-type" where they knew none
+        media_type = "application/octet-stream"
     stamp = "{}-{}-{}T{}:{}:{}Z".format(date[:4], *(date[i : i + 2] for i in range(4, 14, 2)))
     body = head if revisit else block
     fields = {
-        "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": record_id(number, digest),
+        "WARC-Type": "revisit" if revisit else "response" if head else "resource",
+        "WARC-Record-ID": own_id or record_id(number, digest),
         "WARC-Date": stamp,
         "WARC-Target-URI": url,
         "WARC-IP-Address": ip,
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Block-Digest": f"sha1:{payload_digest(body)}",
         "Payload-Length": len(payload),
-        "Content-Type": "application/http; msgtype=response",
+        "Content-Type": media_type,
         "Content-Length": len(body),
     }
     if revisit:
-        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(response, digest)}
+        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": response_id or record_id(response, digest)}
     lines = ["WARC/1.0", *(f"{k}: {v}" for k, v in fields.items()), "", ""]
     return "\r\n".join(lines).encode() + body
 
@@ -186,19 +205,32 @@ def convert_arc(
 
     Of captures with equal payloads of at least ``min_revisit_bytes`` the one with the
     largest number is the response, and the others revisit it. Captures without a number
-    are left out; those that share a number and a payload have equal records. Empty
-    archives give an empty folder.
+    get a record id from their archive's path and their position in it, and are revisited
+    only where no numbered capture has the payload. Captures that share a number and a
+    payload have equal records. Empty archives give an empty folder.
     """
-    slim = read_arc(spark, arc_folder, number_header, with_block=False).where("number IS NOT NULL")
-    slim = stored(slim.distinct(), "captures")
+    slim = stored(read_arc(spark, arc_folder, number_header, with_block=False).distinct(), "captures")
     shared = slim.where(F.col("payload_bytes") >= min_revisit_bytes)
-    responses = shared.groupBy("payload_key").agg(F.max("number").alias("response"), F.count("*").alias("n"))
+    responses = shared.groupBy("payload_key").agg(
+        F.max(F.struct("number", "own_id")).alias("kept"), F.count("*").alias("n")
+    )
     # only captures that revisit another need to be told so
-    revisits = shared.join(responses.where("n > 1"), "payload_key").where("number < response")
-    revisits = stored(revisits.select("number", "payload_key", "response"), "revisits")
-    captures = read_arc(spark, arc_folder, number_header).where("number IS NOT NULL")
-    told = captures.join(revisits, ["number", "payload_key"], "left").select(
-        "number", "url", "ip", "date", "block", F.coalesce("response", "number").alias("response")
+    revisits = shared.join(responses.where("n > 1"), "payload_key").where("struct(number, own_id) != kept")
+    revisits = revisits.select(
+        F.col("number").alias("by_number"),
+        F.col("own_id").alias("by_id"),
+        F.col("payload_key").alias("by_key"),
+        F.col("kept.number").alias("response"),
+        F.col("kept.own_id").alias("response_id"),
+    )
+    revisits = stored(revisits, "revisits")
+    same = (
+        F.col("number").eqNullSafe(F.col("by_number"))
+        & F.col("own_id").eqNullSafe(F.col("by_id"))
+        & (F.col("payload_key") == F.col("by_key"))
+    )
+    told = read_arc(spark, arc_folder, number_header).join(revisits, same, "left").select(
+        "number", "own_id", "url", "ip", "date", "media_type", "block", "response", "response_id"
     )
 
     def build(batches):
@@ -229,11 +261,13 @@ def warc_records(stream: _Stream) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """One row per record: its number, type, payload size and digest, what it revisits.
 
-    A response's size and digest are taken from its payload and must agree with its
-    header; a revisit has them in its header alone.
+    ``refers_to`` is the revisited capture's number. Captures without a number have null
+    there; ``record_id`` and ``refers_to_id`` identify those too. The size and digest of
+    a stored payload are taken from it and must agree with its header; a revisit has them
+    in its header alone.
     """
 
-    def parse(stream: _Stream):
+    def parse(_: str, stream: _Stream):
         for fields, block in warc_records(stream):
             size, digest = int(fields["payload-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
             payload, refers_to = None, fields.get("warc-refers-to")
@@ -249,12 +283,17 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
                 size,
                 digest,
                 None if refers_to is None else capture_number(refers_to),
+                fields["warc-record-id"],
+                refers_to,
             )
             yield (*row, payload) if with_payload else row
 
     names = ["number", "url", "date", "record_type", "payload_bytes", "payload_digest", "refers_to"]
+    names += ["record_id", "refers_to_id"]
     types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    types += [pa.string(), pa.string()]
     kinds = "number bigint, url string, date string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint"
+    kinds += ", record_id string, refers_to_id string"
     if with_payload:
         names, types, kinds = [*names, "payload"], [*types, pa.binary()], kinds + ", payload binary"
     return _parsed(spark, folder, parse, pa.schema(list(zip(names, types, strict=True))), kinds)

@@ -214,14 +214,18 @@ ARC_FIELDS = {
 
 
 def write_arc_file(path, version: int, captures) -> None:
-    """A legacy archive with made-up captures: (number or None, url, payload)."""
+    """A legacy archive with made-up captures: (number or None, url, payload).
+
+    Only captures of http addresses have an HTTP header.
+    """
     more = " 200 - - 0 made-up.arc" if version == 2 else ""
     about = f"{version} 0 Test\n{ARC_FIELDS[version]}\n"
     data = f"filedesc://made-up.arc 0.0.0.0 20240131120000 text/plain{more} {len(about)}\n{about}".encode()
     for number, url, payload in captures:
         numbered = "" if number is None else f"X-Number: {number}\r\n"
-        body = f"HTTP/1.1 200 OK\r\n{numbered}\r\n".encode() + payload
-        data += f"\n{url} 192.0.2.1 20240131120000 text/html{more} {len(body)}\n".encode() + body
+        head = f"HTTP/1.1 200 OK\r\n{numbered}\r\n" if url.startswith("http") else ""
+        body, kind = head.encode() + payload, "text/html" if head else "text/dns"
+        data += f"\n{url} 192.0.2.1 20240131120000 {kind}{more} {len(body)}\n".encode() + body
     path.write_bytes(gzip.compress(data + b"\n"))
 
 
@@ -236,7 +240,7 @@ def test_legacy_archives_read_back_as_warc(spark, tmp_path, min_bytes):
     write_arc_file(tmp_path / "arc" / "2.arc.gz", 2, second)
     warc.convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc", "X-Number", min_revisit_bytes=min_bytes)
     rows = {r.number: r for r in warc.read_warc(spark, f"{tmp_path}/warc").collect()}
-    captures = {n: (url, payload) for n, url, payload in first + second if n is not None}
+    captures = {n: (url, payload) for n, url, payload in first + second}
     assert rows.keys() == captures.keys()
     for number, (url, payload) in captures.items():
         row = rows[number]
@@ -247,3 +251,28 @@ def test_legacy_archives_read_back_as_warc(spark, tmp_path, min_bytes):
         assert row.payload == (payload if response == number else None)
         assert (row.url, row.date) == (url, "2024-01-31T12:00:00Z")
         assert (row.payload_bytes, row.payload_digest) == (len(payload), warc.payload_digest(payload))
+
+
+def test_captures_without_numbers_are_converted(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    captures = [(None, "http://a.test", b"page"), (None, "dns:a.test", b"a.test. A 192.0.2.1"), (None, "http://a.test", b"page")]
+    write_arc_file(tmp_path / "arc" / "1.arc.gz", 1, captures)
+    write_arc_file(tmp_path / "arc" / "2.arc.gz", 2, [*captures, (None, "http://b.test", b"numbered"), (4, "http://c.test", b"numbered")])
+    warc.convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc", "X-Number")
+    rows = warc.read_warc(spark, f"{tmp_path}/warc").collect()
+    by_id = {r.record_id: r for r in rows}
+    assert len(by_id) == len(rows) == 8
+    urls = ["dns:a.test"] * 2 + ["http://a.test"] * 4 + ["http://b.test", "http://c.test"]
+    assert sorted(r.url for r in rows) == urls
+    kinds = {url: sorted(r.record_type for r in rows if r.url == url) for url in urls}
+    assert kinds == {
+        "dns:a.test": ["resource", "revisit"],
+        "http://a.test": ["response"] + ["revisit"] * 3,
+        "http://b.test": ["revisit"],
+        "http://c.test": ["response"],
+    }
+    for r in rows:
+        assert r.number == (4 if r.url == "http://c.test" else None)
+        assert r.refers_to == (4 if r.url == "http://b.test" else None)
+        if r.record_type == "revisit":
+            assert by_id[r.refers_to_id].payload_digest == r.payload_digest and by_id[r.refers_to_id].payload is not None
