@@ -222,8 +222,9 @@ def machine_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalog_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog (machine, tag) pairs without any clean reading."""
     pairs = IN.catalog_pairs(TB.read_machines(spark, source_dir), TB.read_tags(spark, source_dir))
-    # a pair has a clean reading exactly when it has any reading of a catalog state
-    seen = TB.read_readings(spark, source_dir).select("machine_id", "tag_name").distinct()
+    # a pair has a clean reading exactly when any reading of a catalog state has a value
+    valued = TB.read_readings(spark, source_dir).where(F.col("value_ms").isNotNull())
+    seen = valued.select("machine_id", "tag_name").distinct()
     return pairs.join(seen, ["machine_id", "tag_name"], "left_anti").select(
         "machine_id", "tag_id", "tag_name", "tag_pos"
     )

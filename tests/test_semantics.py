@@ -18,6 +18,7 @@ from plantcast.operators import windows as W
 from plantcast.operators.metrics import regression_metrics
 from plantcast.operators.model import linear_predictor, recursive_forecast
 from plantcast.operators.scaling import fit_standard_scaling
+from plantcast.plans.queries import catalog_coverage_gaps
 from plantcast.states import PLANNED_STATES, PRODUCTIVE_STATES, OPERATING_STATES
 
 ALL_STATES = list(PRODUCTIVE_STATES + OPERATING_STATES + PLANNED_STATES) + ["powered_off"]
@@ -323,3 +324,21 @@ def test_fetch_retries_transport_errors_only(spark):
     assert got["dead"].status is None and got["dead"].body is None and got["dead"].attempts == 5
     assert "reset" in got["dead"].error
     assert got["missing"].status == 404 and got["missing"].attempts == 1
+
+
+def test_sensor_that_only_reports_nulls_is_a_coverage_gap(spark, tmp_path):
+    at = dt.datetime(2026, 7, 1, 3, 30)
+    readings = [
+        (1, "m1", "running", at, None, 1, at),
+        (2, "m1", "idle", at, None, 1, at),
+        (3, "m1", "idle", at, 5.0, 1, at),
+    ]
+    tables = {
+        "machines": ([("m1", "Press")], schemas.MACHINES),
+        "tags": ([("7101", "running", 1), ("7102", "idle", 2)], schemas.TAGS),
+        "state_readings": (readings, schemas.STATE_READINGS),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    gaps = catalog_coverage_gaps(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in gaps] == [("m1", "7101", "running", 1)]
