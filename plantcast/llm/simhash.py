@@ -180,7 +180,17 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose id names their near-duplicate component."""
-    found = near_duplicates(docs, id_col=id_col, **options)
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("__kept_id")).distinct()
-    return docs.join(first, docs[id_col] == first["__kept_id"], "left_semi")
+    """One row of ``docs`` from each near-duplicate component: the one with the smallest id.
+
+    Rows without an id come last. Rows are told apart by a number of their own, so one of
+    several rows that share an id, or have none, is kept as well.
+    """
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(numbered, "numbered-documents")
+    text = F.col("doc")[options.pop("text_col", "text")].alias("text")
+    found = near_duplicates(rows.select("row", text), id_col="row", **options)
+    ids = rows.select("row", F.col("doc")[id_col].alias("id"))
+    members = found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -77,6 +77,13 @@ def test_near_duplicate_documents(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_is_kept_of_each_group_of_near_duplicates(spark):
+    apple, pear, plum = "an apple a day keeps", "pears fall far from trees", "plums ripen late in summer"
+    rows = [(None, apple), (None, apple), (None, pear), (5, pear), (3, pear), (7, plum), (7, plum)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(None, apple), (3, pear), (7, plum)]
+
+
 def test_packing_places_every_piece_once(docs):
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
     expected, sequences = [], {}
