@@ -1,7 +1,8 @@
 """Training corpus pipeline: from raw documents to packed sequences.
 
 Each stage takes the documents that the one before it kept, as written to the shared
-folder. All but the last return the columns of the documents table.
+folder. All but the last return the columns of the documents table; source mixing adds
+the place of each document in the training order, which packing follows.
 """
 
 from __future__ import annotations
@@ -32,13 +33,16 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents of small sources, at most twice each, so that sources even out."""
-    return mixing.mix_sources(docs, max_repeats=2.0).select("doc.*")
+    """Repeats documents of small sources, at most twice each, so that sources even out.
+
+    Reading by (block, place) gives the mixed order.
+    """
+    return mixing.mix_sources(docs, max_repeats=2.0).select("doc.*", "block", "place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents' tokens into sequences of 2,048."""
-    return packing.pack_documents(docs, default_tokenizer_path(), 2048)
+    """Packs the documents' tokens into sequences of 2,048, numbered in the mixed order."""
+    return packing.pack_documents(docs, default_tokenizer_path(), 2048, order_cols=("block", "place"))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ Pieces are packed in groups, longest first, one Spark partition a group.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,16 +28,18 @@ def token_pieces(
     id_col: str = "doc_id",
     text_col: str = "text",
     keep_ids: bool = False,
+    order_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Pieces of at most ``capacity`` ids: each document's ids, then ``end_id``.
 
     Only documents longer than ``capacity`` are cut. Returns doc_id, piece (from 0),
     start (ids of the document before the piece), length, ids_crc32, and with
     ``keep_ids`` the ids as little-endian unsigned 32-bit bytes. A null or empty text
-    gives one piece holding the end id; repeated rows give repeated pieces.
+    gives one piece holding the end id; repeated rows give repeated pieces. Pieces have
+    their document's ``order_cols``, which are whole numbers.
     """
     fields = ["doc_id bigint", "piece int", "start bigint", "length bigint", "ids_crc32 bigint"]
-    fields += ["ids binary"] * keep_ids
+    fields += ["ids binary"] * keep_ids + [f"{c} bigint" for c in order_cols]
 
     def cut(batches):
         import pyarrow as pa
@@ -45,20 +48,25 @@ def token_pieces(
         end, width = int(end_id).to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            doc_ids, texts, *order = batch.columns
+            order = [c.to_pylist() for c in order]
+            for i, (doc_id, text) in enumerate(zip(doc_ids.to_pylist(), texts, strict=True)):
+                places = tuple(c[i] for c in order)
                 ids = encoder.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, part) if keep_ids else row)
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                    rows.append((*row, part, *places) if keep_ids else (*row, *places))
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            types += [pa.binary()] * keep_ids + [pa.int64()] * len(order)
             columns = zip(*rows, strict=True) if rows else [[] for _ in fields]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types[: len(fields)], strict=True)],
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                 names=[f.split()[0] for f in fields],
             )
 
-    texts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("binary"))
+    order = [F.col(c).cast("bigint") for c in order_cols]
+    texts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("binary"), *order)
     return texts.mapInArrow(cut, ", ".join(fields))
 
 
@@ -90,12 +98,15 @@ def sum_of_squares(lengths, capacity: int):
     return bins, offsets
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, order_cols: Sequence[str] = ()) -> DataFrame:
     """Adds sequence_id and offset to rows with a ``length`` from 1 to ``capacity``.
 
     Rows are stored once, dealt evenly into groups of about 20,000 whatever their keys,
     and packed within each group, so a group wastes at most a few open sequences. Other
     columns are carried along; an empty input gives an empty result.
+
+    With ``order_cols``, a group is a stretch of that order, and ascending sequence ids
+    follow the order of the pieces that begin the sequences. The result lacks these columns.
     """
     rows = stored(pieces, "pieces")
     groups = max(1, -(-rows.count() // PIECES_PER_GROUP))
@@ -112,14 +123,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         order = np.argsort(-lengths, kind="stable")
         bins, offsets = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
         bins[order], offsets[order] = sum_of_squares(lengths[order].tolist(), capacity)
+        if order_cols:
+            in_order = np.lexsort([table.column(c).to_numpy() for c in reversed(order_cols)])
+            begun = bins[in_order][offsets[in_order] == 0]
+            bins = np.argsort(begun)[bins]
         bins += TaskContext.get().partitionId() << 32
         table = table.append_column("sequence_id", pa.array(bins))
         yield from table.append_column("offset", pa.array(offsets)).to_batches(10_000)
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.repartition(groups).mapInArrow(pack, f"{kinds}, sequence_id bigint, offset bigint")
+    if order_cols:  # the hash splits pieces of equal place, such as those without an id
+        dealt = rows.repartitionByRange(groups, *order_cols, F.xxhash64(*rows.columns))
+    else:
+        dealt = rows.repartition(groups)
+    packed = dealt.mapInArrow(pack, f"{kinds}, sequence_id bigint, offset bigint")
+    return packed.drop(*order_cols)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, **options) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, order_cols: Sequence[str] = (), **options
+) -> DataFrame:
     """Tokenizes, cuts and packs documents; see ``token_pieces`` and ``pack_pieces``."""
-    return pack_pieces(token_pieces(docs, tokenizer_path, capacity, **options), capacity)
+    pieces = token_pieces(docs, tokenizer_path, capacity, order_cols=order_cols, **options)
+    return pack_pieces(pieces, capacity, order_cols)

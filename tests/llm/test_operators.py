@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from plantcast.llm import chat, huffman, line_dedup, mixing, packing, quality, simhash, token_store, topk, toxicity, warc
 from plantcast.llm.tokens import default_tokenizer_path
 
@@ -105,6 +106,20 @@ def test_packing_places_every_piece_once(docs):
     assert len(sequences) <= -(-sum(e[3] for e in expected) // 64) + 1
 
 
+def test_packed_sequences_follow_the_mixed_order(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 60)
+    rows = [(i, "word " * (50 + 37 * i % 1500), "a") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    place = {r.doc_id: (r.block, r.place) for r in mixed.collect()}
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    assert sorted(r.doc_id for r in packed) == list(range(300))
+    begun = sorted((r.sequence_id, place[r.doc_id]) for r in packed if r.offset == 0)
+    assert [p for _, p in begun] == sorted(p for _, p in begun)
+    groups = [r.sequence_id >> 32 for r in sorted(packed, key=lambda r: place[r.doc_id])]
+    assert groups == sorted(groups) and len(set(groups)) > 1
+
+
 def test_huffman_round_trip_and_length_limit():
     rng = np.random.default_rng(1)
     counts = np.array([2**k for k in range(40)] + [0, 1])
