@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantcast.llm import chat, line_dedup, mixing, packing, quality, simhash, token_store, topk, toxicity, warc
+from plantcast.llm.clustering import cluster_vectors
+from plantcast.llm.divergence import source_divergence
 from plantcast.llm.tokens import default_tokenizer_path
+from plantcast.llm.url_filter import UrlRule, judge_urls
 from plantcast.session import workspace_dir
 
+#: Hosts and paths that are allowed or blocked whatever their text.
+URL_RULES = [
+    UrlRule(True, "com"),
+    UrlRule(False, "example.com", "/en/"),
+    UrlRule(True, "www.example.com", "/en/"),
+    UrlRule(False, "net", "/es/"),
+    UrlRule(False, "net", "/fr/"),
+]
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -85,3 +97,18 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         "base_failed",
         "kept",
     )
+
+
+def divergent_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's words lie from those of its language and its other sources."""
+    return source_divergence(_table(spark, sf_dir, "documents"), min_docs=30, top_terms=50)
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by rules or else by its characters."""
+    return judge_urls(_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector of 64 components with its cluster of eight and its distance."""
+    return cluster_vectors(_table(spark, sf_dir, "embeddings"), k=8, rounds=10, dims=64)
