@@ -30,6 +30,8 @@ GBT_RATE = 0.05
 GBT_SEED = 42
 # Feature that only the anchor rows of the training table set; see ``with_anchor_rows``.
 ANCHOR = "_anchor"
+# Training rows a partition holds at least: each tree level is a job over all partitions.
+ROWS_PER_PARTITION = 20_000
 # MLlib trees have no leaf-value L2 penalty (the nightly model used strength 5); a
 # floor of as many rows per leaf is the nearest MLlib control.
 GBT_MIN_LEAF_ROWS = 5
@@ -221,7 +223,11 @@ def fit_forecaster(
         subsamplingRate=1.0,
         minInstancesPerNode=min_leaf_rows,
     )
-    model = gbt.fit(assembled.select("_features", "_label"))
+    rows = assembled.select("_features", "_label").cache()
+    try:
+        model = gbt.fit(rows.coalesce(1 + rows.count() // ROWS_PER_PARTITION))
+    finally:
+        rows.unpersist()
     return FittedForecaster(names, scaling, model, target)
 
 

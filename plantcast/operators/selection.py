@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SPARSE_SHARE = 0.7
 CORRELATION_CUT = 0.2
@@ -118,73 +117,47 @@ def yeo_johnson_fit(
     """Maximum-likelihood lambda per column by a shrinking grid search.
 
     ``values`` is long form (column_name, value); nulls are ignored. Each round is one
-    job over all columns: the data is joined to a broadcast grid of (column, lambda)
-    pairs, whose size is columns x points, and the log-likelihood
-    ``-n/2 ln var_pop(psi) + (lambda - 1) sum sign(x) log1p(|x|)`` is aggregated per
-    pair. The best point per column is the centre of the next, ten times finer grid.
+    aggregate over the values, with a variance for every grid point of a column, from
+    which the log-likelihood ``-n/2 ln var_pop(psi) + (lambda - 1) sum sign(x) log1p(|x|)``
+    follows. The best point per column is the centre of the next, ten times finer grid.
     A constant column gets lambda 1.
     """
-    spark = values.sparkSession
-    data = values.where(F.col("value").isNotNull()).where(F.col("column_name").isin(list(columns)))
-    spread = data.groupBy("column_name").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("value").alias("n")
-    )
-    stats = {r.column_name: r for r in spread.collect()}
-    result: dict[str, float] = {}
-    active = []
-    for c in columns:
-        r = stats.get(c)
-        if r is None or r.n == 0 or r.lo == r.hi:
-            result[c] = 1.0
-        else:
-            active.append(c)
-    if not active:
-        return result
-    x = F.col("value")
-    log_term = F.signum(x) * F.log1p(F.abs(x))
-    prepared = data.where(F.col("column_name").isin(active)).select(
-        "column_name", "value", log_term.alias("log_term")
-    ).cache()
+    data = values.where(F.col("value").isNotNull() & F.col("column_name").isin(list(columns)))
+    size = F.log1p(F.abs("value"))
+    data = data.select("column_name", "value", F.signum("value").alias("sign"), size.alias("size")).cache()
     try:
-        centers = {c: (low + high) / 2.0 for c in active}
-        half = (high - low) / 2.0
-        grid_schema = T.StructType(
-            [T.StructField("column_name", T.StringType()), T.StructField("lam", T.DoubleType())]
+        spread = data.groupBy("column_name").agg(
+            F.min("value"), F.max("value"), F.count("value"), F.sum(F.col("sign") * F.col("size"))
         )
-        for _ in range(rounds):
-            grid_rows = [
-                (c, lam) for c in active for lam in _grid(centers[c], half, low, high, points)
-            ]
-            grid = spark.createDataFrame(grid_rows, grid_schema)
-            lam = F.col("lam")
-            scored = (
-                prepared.join(F.broadcast(grid), "column_name")
-                .withColumn("psi", psi(F.col("value"), lam))
-                .groupBy("column_name", "lam")
-                .agg(
-                    F.count(F.lit(1)).alias("n"),
-                    F.var_pop("psi").alias("var"),
-                    F.sum("log_term").alias("log_sum"),
-                )
-                .where(F.col("var") > 0)
-                .withColumn(
-                    "ll",
-                    -F.col("n") / F.lit(2.0) * F.log(F.col("var"))
-                    + (lam - F.lit(1.0)) * F.col("log_sum"),
-                )
-                .where(~F.isnan("ll"))
-                .groupBy("column_name")
-                .agg(F.max_by("lam", "ll").alias("best"))
-            )
-            for r in scored.collect():
-                centers[r.column_name] = float(r.best)
-            half = half / 10.0
-            half = max(half, 1e-12)
-        for c in active:
-            result[c] = centers[c]
+        stats = {name: (n, log_sum) for name, lo, hi, n, log_sum in spread.collect() if lo != hi}
+        centers = {c: (low + high) / 2.0 for c in columns if c in stats}
+        half = (high - low) / 2.0
+        for _ in range(rounds if centers else 0):
+            grids = {c: _grid(center, half, low, high, points) for c, center in centers.items()}
+
+            def powers(of_lambda, grids=grids) -> Column:
+                # next to 0 the transform is the logarithm, which a tiny power gives as well
+                rows = {c: [p if abs(p) > _EPS else 1e-9 for p in map(of_lambda, g)] for c, g in grids.items()}
+                arrays = {c: F.expr(f"array({', '.join(f'{p!r}D' for p in r)})") for c, r in rows.items()}
+                return F.create_map(*[x for c, r in arrays.items() for x in (F.lit(c), r)])[F.col("column_name")]
+
+            # psi is sign * expm1(p * size) / p, with p = lambda from 0 up and 2 - lambda below
+            power = F.when(F.col("sign") < 0, powers(lambda lam: 2.0 - lam)).otherwise(powers(lambda lam: lam))
+            tried = data.where(F.col("column_name").isin(list(grids))).select("column_name", "sign", "size", power.alias("power"))
+            at = [F.get("power", F.lit(i)) for i in range(points)]
+            spreads = [F.var_pop(F.col("sign") * F.expm1(p * F.col("size")) / p) for p in at]
+            for name, *found in tried.groupBy("column_name").agg(*spreads).collect():
+                n, log_sum = stats[name]
+                scores = [
+                    (-n / 2.0 * math.log(var) + (lam - 1.0) * log_sum, lam)
+                    for lam, var in zip(grids[name], found)
+                    if var is not None and 0.0 < var < math.inf
+                ]
+                centers[name] = max(scores)[1] if scores else centers[name]
+            half = max(half / 10.0, 1e-12)
     finally:
-        prepared.unpersist()
-    return {c: result[c] for c in columns}
+        data.unpersist()
+    return {c: centers.get(c, 1.0) for c in columns}
 
 
 def yeo_johnson_loglik(values: Sequence[float], lam: float) -> float:

@@ -8,6 +8,7 @@ spec, so Spark sorts each series once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -109,26 +110,32 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def chronological_split(
-    df: DataFrame, keys: Sequence[str], test_size: float = 0.2, order: str = "day"
+    df: DataFrame,
+    keys: Sequence[str],
+    test_size: float = 0.2,
+    order: str = "day",
+    until: dt.date | None = None,
 ) -> DataFrame:
     """Adds ``row_number`` and ``split``: the first floor(n * (1 - test_size)) rows train.
 
     ``n`` is the series' row count; the fraction is computed in Python, as the double
-    the split rule uses.
+    the split rule uses. Rows after the day ``until`` are not counted and are marked
+    ``later``.
     """
     if not 0.0 <= test_size <= 1.0:
         raise ValueError("test_size must lie in [0, 1]")
     w = series_window(keys, order)
     whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
     train_share = F.lit(float(1.0 - test_size))
+    later = F.lit(False) if until is None else F.col(order) > F.lit(until)
     return (
         df.withColumn("row_number", F.row_number().over(w).cast("int"))
-        .withColumn("_n", F.count(F.lit(1)).over(whole))
+        .withColumn("_n", F.count_if(~later).over(whole))
         .withColumn(
             "split",
-            F.when(
-                F.col("row_number") <= F.floor(F.col("_n") * train_share), F.lit("train")
-            ).otherwise(F.lit("test")),
+            F.when(later, F.lit("later"))
+            .when(F.col("row_number") <= F.floor(F.col("_n") * train_share), F.lit("train"))
+            .otherwise(F.lit("test")),
         )
         .drop("_n")
     )

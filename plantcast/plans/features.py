@@ -17,8 +17,9 @@ the model and are not a forecast-accuracy estimate.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ from plantcast.states import RATIO_COLUMNS
 
 @dataclass
 class FeatureSpec:
+    """Everything that was fitted on a daily table, so that later days get the same columns.
+
+    ``fitted_until`` is the last day that the fit has seen.
+    """
+
     keys: list[str]
     target: str
     candidates: list[str]
@@ -47,7 +53,7 @@ class FeatureSpec:
     selected: list[str]
     feature_names: list[str]
     test_size: float
-    positions: dict[str, int] = field(default_factory=dict)
+    fitted_until: dt.date | None = None
 
     def to_json(self) -> dict:
         return {
@@ -59,7 +65,18 @@ class FeatureSpec:
             "selected": self.selected,
             "feature_names": self.feature_names,
             "test_size": self.test_size,
+            "fitted_until": self.fitted_until and self.fitted_until.isoformat(),
+        }
+
+    @staticmethod
+    def from_json(saved: dict) -> FeatureSpec:
+        until = saved["fitted_until"]
+        values = {
+            **saved,
+            "scaling": S.PowerScaling.from_json(saved["scaling"]),
+            "fitted_until": until and dt.date.fromisoformat(until),
         }
+        return FeatureSpec(**values)
 
 
 def feature_columns(
@@ -111,47 +128,61 @@ def fit_pruning(daily: DataFrame, columns: Sequence[str], target: str) -> list[s
     return S.kept_columns(decisions, target)
 
 
-def build_features(
-    daily: DataFrame,
-    listed_holidays: DataFrame,
-    keys: Sequence[str] = (),
-    target: str = "oee",
-    test_size: float = 0.2,
-) -> tuple[DataFrame, FeatureSpec]:
-    """The split feature table and its fitted spec.
-
-    ``daily`` holds keys, day, per-state hours and the target. The returned table has
-    keys, day, the target, the features in spec order, row_number and split.
-    """
+def fit_features(
+    daily: DataFrame, keys: Sequence[str] = (), target: str = "oee", test_size: float = 0.2
+) -> FeatureSpec:
+    """Fits pruning, power transforms and selection on all rows of a daily table."""
     keys = list(keys)
-    daily = daily.drop(*[c for c in RATIO_COLUMNS if c in daily.columns]).cache()
     candidates = candidate_columns(daily, keys, target)
-    kept = fit_pruning(daily, candidates, target)
-    kept_states = [c for c in kept if c != target]
+    kept_states = [c for c in fit_pruning(daily, candidates, target) if c != target]
     scaling = S.fit_power_scaling(daily, kept_states)
-    transformed = scaling.transform(daily.select(*keys, "day", *kept_states, target))
-    correlations = S.target_correlation(transformed, kept_states, target)
+    correlations = S.target_correlation(scaling.transform(daily.select(*kept_states, target)), kept_states, target)
     positions = {c: i for i, c in enumerate(candidates + [target], start=1)}
-    selection = S.select_exogenous(correlations, positions)
-    selected = S.selected_columns(selection)
+    selected = S.selected_columns(S.select_exogenous(correlations, positions))
     names = feature_columns(kept_states, selected, target)
+    until = daily.agg(F.max("day")).first()[0]
+    return FeatureSpec(keys, target, candidates, kept_states, scaling, selected, names, test_size, until)
+
 
+def apply_features(daily: DataFrame, listed_holidays: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The feature table of a daily table by an earlier fit; nothing is fitted.
+
+    Has keys, day, the target, the features in spec order, row_number and split. Rows up to
+    the last fitted day are split as they were at the fit, and those after it are ``later``.
+    """
+    keys, target = spec.keys, spec.target
+    missing = [c for c in [*keys, "day", target, *spec.kept_states] if c not in daily.columns]
+    if missing:
+        raise ValueError(f"the daily table lacks columns that the features were fitted on: {', '.join(missing)}")
+    transformed = spec.scaling.transform(daily.select(*keys, "day", *spec.kept_states, target))
     windowed = transformed.select(
         *keys,
         "day",
         target,
-        *kept_states,
-        *[e.alias(n) for n, e in window_expressions([target] + selected, keys).items()],
+        *spec.kept_states,
+        *[e.alias(n) for n, e in window_expressions([target] + spec.selected, keys).items()],
     )
     years = holiday_calendar(daily.select("day"), listed_holidays)
     with_calendar = add_holiday_flag(calendar_features(windowed), years)
-    complete = complete_rows(with_calendar, [target] + names)
-    split = chronological_split(complete, keys, test_size)
-    table = split.select(*keys, "day", target, *names, "row_number", "split")
-    spec = FeatureSpec(
-        keys, target, candidates, kept_states, scaling, selected, names, test_size, positions
-    )
-    return table, spec
+    complete = complete_rows(with_calendar, [target] + spec.feature_names)
+    split = chronological_split(complete, keys, spec.test_size, until=spec.fitted_until)
+    return split.select(*keys, "day", target, *spec.feature_names, "row_number", "split")
+
+
+def build_features(
+    daily: DataFrame,
+    listed_holidays: DataFrame,
+    keys: Sequence[str] = (),
+    target: str = "oee",
+    test_size: float = 0.2,
+) -> tuple[DataFrame, FeatureSpec]:
+    """The split feature table and its fitted spec.
+
+    ``daily`` holds keys, day, per-state hours and the target.
+    """
+    daily = daily.drop(*[c for c in RATIO_COLUMNS if c in daily.columns]).cache()
+    spec = fit_features(daily, keys, target, test_size)
+    return apply_features(daily, listed_holidays, spec), spec
 
 
 def require_feature_rows(table: DataFrame) -> DataFrame:

@@ -27,8 +27,9 @@ from plantcast.operators.model import (
     tree_predictor,
 )
 from plantcast.operators.selection import UnusableTargetError
-from plantcast.operators.windows import latest_rows
-from plantcast.plans.features import FeatureSpec, build_features, require_feature_rows
+from plantcast.operators.windows import complete_rows, derived_target_columns, latest_rows, target_window_features
+from plantcast.plans.features import FeatureSpec, apply_features, build_features, require_feature_rows
+from plantcast.session import path_exists
 from plantcast.sources.forecast_store import ForecastStore
 
 
@@ -87,16 +88,19 @@ def fit_on_features(
     return TrainedModel(table, spec, forecaster, model_dir)
 
 
-def load(
-    spark: SparkSession,
-    daily: DataFrame,
-    listed_holidays: DataFrame,
-    model_dir: str,
-    keys: Sequence[str] = (),
-) -> TrainedModel:
-    """A saved model with the feature table of the daily rows it was fitted on."""
-    table, spec = build_features(daily, listed_holidays, keys)
-    return TrainedModel(table.cache(), spec, FittedForecaster.load(spark, model_dir), model_dir)
+def is_saved(spark: SparkSession, model_dir: str) -> bool:
+    return path_exists(spark, f"{model_dir}/spec/_SUCCESS")
+
+
+def load(spark: SparkSession, daily: DataFrame, listed_holidays: DataFrame, model_dir: str) -> TrainedModel:
+    """A saved model with the feature table of a daily table, which may have later days.
+
+    Columns, power transforms and selection are those of the saved fit.
+    """
+    forecaster = FittedForecaster.load(spark, model_dir)
+    spec = FeatureSpec.from_json(forecaster.extra["features"])
+    table = apply_features(daily, listed_holidays, spec)
+    return TrainedModel(table.cache(), spec, forecaster, model_dir)
 
 
 def holdout_scores(model: TrainedModel) -> DataFrame:
@@ -108,10 +112,10 @@ def holdout_scores(model: TrainedModel) -> DataFrame:
 def forecast_from_model(
     spark: SparkSession, model: TrainedModel, horizon: int = 60
 ) -> DataFrame:
-    """Recursive forecast from each series' last test row, all series at once."""
+    """Recursive forecast from each series' last row after the training rows, all series at once."""
     keys = model.spec.keys
-    test = model.table.where(F.col("split") == "test")
-    seeds = latest_rows(test.select(*keys, "day", *model.spec.feature_names), keys)
+    known = model.table.where(F.col("split") != "train")
+    seeds = latest_rows(known.select(*keys, "day", *model.spec.feature_names), keys)
     ensemble = model.forecaster.ensemble(spark, model.model_dir)
     predictor = tree_predictor(ensemble, model.forecaster.scaling)
     return recursive_forecast(seeds, keys, model.spec.feature_names, predictor, horizon)
@@ -223,3 +227,67 @@ def backtest(
     return reduce(DataFrame.unionByName, runs).join(actual, "forecast_date", "left").select(
         "cutoff", "forecast_date", "forecast_oee", "actual_oee", "mean_oee"
     )
+
+
+def last_complete_day(daily: DataFrame, keys: Sequence[str] = ()) -> dt.date:
+    """The last day on which a series has its OEE, lags and rolling values all known."""
+    rows = complete_rows(target_window_features(daily, keys), ["oee", *derived_target_columns()])
+    last = rows.agg(F.max("day")).first()[0]
+    if last is None:
+        raise ValueError("no complete feature rows: the daily table is too short, or its OEE has too many gaps")
+    return last
+
+
+def save_model_of(
+    spark: SparkSession,
+    daily: DataFrame,
+    listed_holidays: DataFrame,
+    model_dir: str,
+    until: dt.date,
+    rounds: int = GBT_ROUNDS,
+) -> None:
+    """Fits the plant model on the days up to ``until`` and saves it with its test predictions.
+
+    A folder that already holds a model is left as it is.
+    """
+    if is_saved(spark, model_dir):
+        return
+    known = daily.where(F.col("day") <= F.lit(until))
+    no_rows = ValueError(f"no training rows up to {until}: a model needs over 60 days of known OEE before it is saved")
+    if known.isEmpty():
+        raise no_rows
+    table, spec = build_features(known, listed_holidays)
+    table = table.cache()
+    if table.where("split = 'train'").isEmpty():
+        raise no_rows
+    # the model's spec is written last, so a folder with one is complete
+    forecaster = fit_forecaster(table.where("split = 'train'"), spec.feature_names, spec.target, rounds=rounds)
+    forecaster.extra = {"features": spec.to_json()}
+    scores = forecaster.score(table.where("split = 'test'")).select("day", F.col("prediction").alias("saved_prediction"))
+    scores.write.mode("overwrite").parquet(f"{model_dir}/test_predictions")
+    forecaster.save(model_dir)
+    table.unpersist()
+
+
+def forecast_with_saved_model(
+    spark: SparkSession, daily: DataFrame, listed_holidays: DataFrame, model_dir: str, horizon: int = 60
+) -> DataFrame:
+    """Days after the training rows scored by a saved model, and ``horizon`` days forecast by it.
+
+    Columns day, oee, saved_prediction (as predicted when the model was saved), prediction,
+    and each state column that the saved fit keeps, transformed by it. Nothing is fitted.
+    """
+    model = load(spark, daily, listed_holidays, model_dir)
+    scored = model.forecaster.score(model.table.where("split != 'train'")).select("day", "prediction")
+    forecast = forecast_from_model(spark, model, horizon).select(
+        F.col("forecast_date").alias("day"), F.col("oee").alias("prediction")
+    )
+    saved = spark.read.schema("day date, saved_prediction double").parquet(f"{model_dir}/test_predictions")
+    states = model.spec.kept_states
+    known = model.spec.scaling.transform(daily.select("day", "oee", *states))
+    return (
+        scored.unionByName(forecast)
+        .join(known, "day", "left")
+        .join(saved, "day", "left")
+        .select("day", "oee", "saved_prediction", "prediction", *states)
+    )

@@ -28,7 +28,7 @@ from plantcast.operators.model import linear_predictor, recursive_forecast
 from plantcast.operators.scaling import fit_standard_scaling
 from plantcast.plans import forecasting as FJ
 from plantcast.plans.features import build_features as feature_table
-from plantcast.session import ensure_checkpoint_dir, path_exists, workspace_dir
+from plantcast.session import ensure_checkpoint_dir, workspace_dir
 from plantcast.sources import tables as TB
 from plantcast.sources.forecast_store import ForecastStore, export_csv
 from plantcast.sources.sheet import read_machine_sheet
@@ -457,33 +457,36 @@ def fleet_build_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- model -------------------------------------------------------------------------
 def _content(*tables: DataFrame) -> str:
-    """A fingerprint of the rows of tables, whatever their order."""
-    marks = [
-        t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first()
-        for t in tables
-    ]
+    """A fingerprint of the rows of tables, whatever their order; numbers count to six decimals."""
+    marks = []
+    for t in tables:
+        columns = [F.round(c, 6) if kind == "double" else F.col(c) for c, kind in t.dtypes]
+        marks.append(t.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
     return "-".join(f"{n}.{total or 0}" for n, total in marks)
 
 
-def _model(spark, name, inputs, daily, holidays, keys, output_dir, rounds) -> FJ.TrainedModel:
+def _model_dir(spark: SparkSession, name: str, rounds: int, *inputs: DataFrame) -> str:
+    """A folder that belongs to a model of these rows; any change of them gives another."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/plantcast/{name}-{rounds}-{_content(*inputs)}"
+
+
+def _model(spark, name, daily, holidays, keys, output_dir, rounds) -> FJ.TrainedModel:
     """A model fitted on ``daily``, saved in ``output_dir`` or under its inputs' content.
 
-    Without a folder, a model that this session saved for the same rows is loaded; any
-    change of the input tables means a new fit.
+    Without a folder, a model that was saved for the same rows is loaded.
     """
+    daily = daily.checkpoint()  # one pass over the readings or the sheet serves all steps
     if output_dir is not None:
         return FJ.train(spark, daily, holidays, f"{output_dir}/model", keys=keys, rounds=rounds)
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    folder = f"{base}/plantcast/{name}-{rounds}-{_content(*inputs, holidays)}"
-    if path_exists(spark, f"{folder}/spec/_SUCCESS"):
-        return FJ.load(spark, daily, holidays, folder, keys=keys)
+    folder = _model_dir(spark, name, rounds, daily, holidays)
+    if FJ.is_saved(spark, folder):
+        return FJ.load(spark, daily, holidays, folder)
     return FJ.train(spark, daily, holidays, folder, keys=keys, rounds=rounds)
 
 
 def _plant_model(spark: SparkSession, source_dir: str, output_dir: str | None, rounds: int):
-    inputs = [scan_signals(spark, source_dir)]
     daily, holidays = sheet_daily(spark, source_dir), TB.read_holidays(spark, source_dir)
-    return _model(spark, "plant-model", inputs, daily, holidays, [], output_dir, rounds)
+    return _model(spark, "plant-model", daily, holidays, [], output_dir, rounds)
 
 
 def train_gbt(
@@ -552,9 +555,8 @@ def train_and_forecast(
 
 
 def _fleet_model(spark: SparkSession, source_dir: str, output_dir: str | None, rounds: int):
-    inputs = [TB.read_readings(spark, source_dir), TB.read_tags(spark, source_dir)]
     daily, holidays = fleet_state_daily(spark, source_dir), TB.read_holidays(spark, source_dir)
-    return _model(spark, "fleet-model", inputs, daily, holidays, FLEET, output_dir, rounds)
+    return _model(spark, "fleet-model", daily, holidays, FLEET, output_dir, rounds)
 
 
 def fleet_train_and_forecast(
@@ -599,6 +601,28 @@ def forecast_recursion_drift(
     return fleet.unionByName(plant.withColumn("machine_id", F.lit(None).cast("string")))
 
 
+def forecast_with_saved_model(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    rounds: int = 300,
+    days_before: int = 90,
+) -> DataFrame:
+    """Later days scored, and 60 more forecast, by the plant model saved ``days_before`` earlier.
+
+    The model is trained on the sheet up to that day, unless one is stored already.
+    """
+    daily, holidays = sheet_daily(spark, source_dir).checkpoint(), TB.read_holidays(spark, source_dir)
+    until = FJ.last_complete_day(daily) - dt.timedelta(days=days_before)
+    known = daily.where(F.col("day") <= F.lit(until))
+    folder = output_dir or _model_dir(spark, "saved-plant-model", rounds, known, holidays)
+    FJ.save_model_of(spark, daily, holidays, folder, until, rounds)
+    found = FJ.forecast_with_saved_model(spark, daily, holidays, folder)
+    state = "serial_production"
+    kept = F.col(state) if state in found.columns else F.lit(None).cast("double")
+    return found.select("day", "oee", "saved_prediction", "prediction", kept.alias(state))
+
+
 def backtest_forecast(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
 ) -> DataFrame:
