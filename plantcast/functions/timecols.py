@@ -6,6 +6,8 @@ built from the time's parts, which keeps the value a ``TIMESTAMP_NTZ``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,12 @@ def month_label(col: Column | str) -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
+def months_between(start: dt.date, end: dt.date) -> list[str]:
+    """The 'YYYY-MM' labels of every month with a day from ``start`` to ``end``."""
+    months = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
+    return [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in months]
+
+
 def weekday_monday_zero(col: Column | str) -> Column:
     """Day of week with Monday = 0 and Sunday = 6."""
     c = F.col(col) if isinstance(col, str) else col

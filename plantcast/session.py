@@ -85,16 +85,9 @@ def rename_path(spark: SparkSession, source: str, target: str) -> None:
         raise RuntimeError(f"could not rename {source} to {target}")
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """A marker file that says by its presence that a step is through."""
+def make_dir(spark: SparkSession, path: str) -> None:
     fs, hpath = hadoop_fs(spark, path)
-    fs.create(hpath, True).close()
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Deletes a folder that the calling job made itself."""
-    fs, hpath = hadoop_fs(spark, path)
-    fs.delete(hpath, True)
+    fs.mkdirs(hpath)
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:

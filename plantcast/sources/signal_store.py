@@ -4,40 +4,43 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantcast.functions.timecols import month_label
+from plantcast.functions.timecols import month_label, months_between
 from plantcast.operators.readings import between_days
-from plantcast.session import path_exists, rename_path, unique_suffix
-from plantcast.streaming.merge import finish_interrupted, write_partitions
+from plantcast.sources.versions import VersionedTable
 
 
 class EmptyOverwriteError(RuntimeError):
     """Raised instead of replacing stored history with an empty result."""
 
 
+def signal_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, ["month"])
+
+
+def _refuse_empty(written: DataFrame) -> None:
+    if written.isEmpty():
+        raise EmptyOverwriteError("the new signal table has no rows; the stored history was left unchanged")
+
+
+def read_signals(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history as it is now: machine columns, time, month, then the states."""
+    stored = signal_table(spark, path).read()
+    head = [c for c in stored.columns if c in ("machine_id", "machine_name", "event_time")]
+    return stored.select(*head, "month", *[c for c in stored.columns if c not in (*head, "month")])
+
+
 def write_signals(wide: DataFrame, path: str) -> DataFrame:
     """Replace the stored history with ``wide``, partitioned by month; refuse empty.
 
-    The new history is written beside the stored one and then takes its place by a
-    rename, so a failed or empty write leaves the stored history as it was. The history
-    before stays in a folder named ``<path>-replaced-<id>``.
+    Readers see the old or the new history at every moment, and a failed or empty write
+    leaves the old one.
     """
-    spark, version = wide.sparkSession, unique_suffix()
     staged = wide.withColumn("month", month_label("event_time"))
-    # large months are split over tasks, small ones share one
-    staged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{path}-new-{version}")
-    if spark.read.schema(staged.schema).parquet(f"{path}-new-{version}").isEmpty():
-        raise EmptyOverwriteError(
-            "the new signal table has no rows; the stored history was left unchanged"
-        )
-    if path_exists(spark, path):
-        rename_path(spark, path, f"{path}-replaced-{version}")
-    rename_path(spark, f"{path}-new-{version}", path)
-    stored = spark.read.schema(staged.schema).parquet(path)
-    head = [c for c in wide.columns if c in ("machine_id", "machine_name", "event_time")]
-    return stored.select(*head, "month", *[c for c in wide.columns if c not in head])
+    signal_table(wide.sparkSession, path).write(staged, whole=True, check=_refuse_empty)
+    return read_signals(wide.sparkSession, path)
 
 
 def merge_pull(pull: DataFrame, path: str, start: dt.date, end: dt.date) -> DataFrame:
@@ -46,15 +49,15 @@ def merge_pull(pull: DataFrame, path: str, start: dt.date, end: dt.date) -> Data
     ``pull`` has machine_id, event_time and the history's state columns. A machine and
     state with any pulled value in the window has exactly its pulled values there; others
     keep their stored ones, so an empty pull changes nothing. Only the window's months are
-    rewritten, through a journal that finishes a write which stopped halfway. A second
-    that lost all its values stays stored without any, and is left out of the result.
+    written, as one new version, and the old ones stay readable until it is complete.
     """
     spark = pull.sparkSession
-    finish_interrupted(spark, path, ["month"])
     head = ["machine_id", "event_time"]
-    history = spark.read.parquet(path)
+    history = read_signals(spark, path)
     states = [c for c in history.columns if c not in (*head, "month")]
     pulled = between_days(pull, start, end).select(*head, *states)
+    if pulled.isEmpty():
+        return history
     answered = pulled.groupBy(F.col("machine_id").alias("asked")).agg(
         *[(F.count(s) > 0).alias(f"has_{i}") for i, s in enumerate(states)]
     )
@@ -66,5 +69,6 @@ def merge_pull(pull: DataFrame, path: str, start: dt.date, end: dt.date) -> Data
     )
     # a second's state has a kept or a pulled value, never both
     merged = kept.unionByName(pulled).groupBy(*head).agg(*[F.max(s).alias(s) for s in states])
-    write_partitions(merged.withColumn("month", month_label("event_time")), path, ["month"])
-    return spark.read.schema(history.schema).parquet(path).where(F.coalesce(*states).isNotNull())
+    merged = merged.where(F.coalesce(*states).isNotNull()).withColumn("month", month_label("event_time"))
+    signal_table(spark, path).write(merged, emptied=[f"month={m}" for m in months_between(start, end)])
+    return read_signals(spark, path)

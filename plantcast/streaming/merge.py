@@ -1,125 +1,55 @@
-"""Replacing rows of partitioned Parquet tables without a transactional table format.
-
-Only the partitions a change touches are rewritten, with dynamic partition overwrite.
-The new content of those partitions is first written to a journal beside the table. A
-job that stops during the overwrite leaves the journal behind, and the next change
-applies it before it reads the table, so no stored row is lost.
-"""
+"""Changing single rows of partitioned tables by replacing the partitions they lie in."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.session import create_empty_file, delete_path, list_dirs, path_exists, unique_suffix
-
-
-def touched_partitions(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
-    """The distinct partition values of a change."""
-    return df.select(*partition_cols).distinct()
-
-
-def stored_partitions(
-    df: DataFrame, partition_cols: Sequence[str], touched: DataFrame
-) -> DataFrame:
-    """Rows of the touched partitions: their range prunes the listing, a semi join is exact."""
-    bounds = touched.agg(
-        *[F.min(c).alias(f"min_{c}") for c in partition_cols],
-        *[F.max(c).alias(f"max_{c}") for c in partition_cols],
-    ).first()
-    for c in partition_cols:
-        df = df.where(F.col(c).between(F.lit(bounds[f"min_{c}"]), F.lit(bounds[f"max_{c}"])))
-    return df.join(touched, list(partition_cols), "left_semi")
-
-
-def _journal(path: str) -> str:
-    return f"{path.rstrip('/')}_journal"
+from plantcast.sources.versions import VersionedTable
 
 
-def _overwrite(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Dynamic overwrite; a large partition is split over several tasks and files."""
-    (
-        rows.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
-def finish_interrupted(
-    spark: SparkSession, path: str, partition_cols: Sequence[str]
-) -> None:
-    """Applies the journal of a write that stopped before it was through."""
-    for name in list_dirs(spark, _journal(path)):
-        entry = f"{_journal(path)}/{name}"
-        complete = path_exists(spark, f"{entry}/rows/_SUCCESS")
-        if complete and not path_exists(spark, f"{entry}/applied"):
-            _overwrite(spark.read.parquet(f"{entry}/rows"), path, partition_cols)
-            create_empty_file(spark, f"{entry}/applied")
-
-
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replaces the partitions present in ``df``, which may read from ``path`` itself."""
-    spark = df.sparkSession
-    entry = f"{_journal(path)}/{unique_suffix()}"
-    df.write.parquet(f"{entry}/rows")
-    rows = spark.read.schema(df.schema).parquet(f"{entry}/rows")
-    _overwrite(rows, path, partition_cols)
-    create_empty_file(spark, f"{entry}/applied")
-    delete_path(spark, f"{entry}/rows")
+def _stored_partitions(table: VersionedTable, like: DataFrame, touched: DataFrame) -> DataFrame:
+    """Stored rows of the touched partitions: their range prunes the scan, a semi join is exact."""
+    columns = table.partition_cols
+    bounds = touched.agg(F.struct(*map(F.min, columns)), F.struct(*map(F.max, columns))).first()
+    stored = table.read(like.schema)
+    for c, low, high in zip(columns, *bounds, strict=True):
+        stored = stored.where(F.col(c).between(F.lit(low), F.lit(high)))
+    return stored.join(touched, columns, "left_semi")
 
 
 def replace_keys(
-    new_rows: DataFrame,
-    touched_keys: DataFrame,
-    path: str,
-    key_cols: Sequence[str],
-    partition_cols: Sequence[str],
+    new_rows: DataFrame, touched_keys: DataFrame, table: VersionedTable, key_cols: Sequence[str]
 ) -> None:
     """Stored rows whose key is touched are replaced by ``new_rows`` (possibly none).
 
     ``touched_keys`` carries the key and partition columns of every touched key.
     """
-    spark = new_rows.sparkSession
-    touched = touched_partitions(touched_keys, partition_cols)
+    touched = touched_keys.select(*table.partition_cols).distinct()
     if touched.isEmpty():
         return
-    finish_interrupted(spark, path, partition_cols)
-    if path_exists(spark, path):
-        old = stored_partitions(
-            spark.read.schema(new_rows.schema).parquet(path), partition_cols, touched
-        )
-        keep = old.join(touched_keys.select(*key_cols).distinct(), list(key_cols), "left_anti")
-        merged = keep.unionByName(new_rows)
-    else:
-        merged = new_rows
-    write_partitions(merged, path, partition_cols)
+    merged = new_rows
+    emptied: list[str] = []
+    if table.exists():
+        old = _stored_partitions(table, new_rows, touched)
+        merged = old.join(touched_keys.select(*key_cols).distinct(), list(key_cols), "left_anti").unionByName(new_rows)
+        # one row for each touched partition
+        emptied = ["/".join(f"{c}={v}" for c, v in r.asDict().items()) for r in touched.collect()]
+    table.write(merged, emptied=emptied)
 
 
-def merge_latest(
-    batch: DataFrame,
-    path: str,
-    key_cols: Sequence[str],
-    order_col: str,
-    partition_cols: Sequence[str],
-) -> None:
+def merge_latest(batch: DataFrame, table: VersionedTable, key_cols: Sequence[str], order_col: str) -> None:
     """Upsert: per key keep the row with the largest ``order_col`` of stored and new rows."""
-    spark = batch.sparkSession
-    touched = touched_partitions(batch, partition_cols)
+    touched = batch.select(*table.partition_cols).distinct()
     if touched.isEmpty():
         return
-    finish_interrupted(spark, path, partition_cols)
     rows = batch
-    if path_exists(spark, path):
-        old = stored_partitions(
-            spark.read.schema(batch.schema).parquet(path), partition_cols, touched
-        )
-        rows = old.unionByName(batch)
+    if table.exists():
+        rows = _stored_partitions(table, batch, touched).unionByName(batch)
     others = [c for c in batch.columns if c not in key_cols and c != order_col]
     latest = rows.groupBy(*key_cols).agg(
         *[F.max_by(c, order_col).alias(c) for c in others], F.max(order_col).alias(order_col)
     ).select(*batch.columns)
-    write_partitions(latest, path, partition_cols)
+    table.write(latest)

@@ -7,10 +7,9 @@ No watermark is used: rows land up to 60 days after their event and none may be
 dropped, so every step recomputes from stored data instead of holding state.
 
 Each micro-batch is idempotent, so a replayed batch (after a restart, or a file
-delivered twice) leaves the tables as they were:
+delivered twice) leaves the results as they were:
 
-- raw rows are stored under their landing ``batch_id`` (and event day), merged with
-  what is stored there and de-duplicated on ``seq``, so a redelivered file adds nothing;
+- raw rows are appended by event month; copies are equal in ``seq`` and count once;
 - derived rows are recomputed from stored data for the keys the batch touches.
 """
 
@@ -25,15 +24,14 @@ from pyspark.sql import types as T
 from plantcast import schemas
 from plantcast.functions.timecols import month_label, truncate_to_second
 from plantcast.operators.oee import daily_oee
-from plantcast.operators.readings import catalog_readings, last_reading_wins
-from plantcast.session import path_exists
-from plantcast.streaming.merge import finish_interrupted, merge_latest, replace_keys
-from plantcast.streaming.merge import stored_partitions, touched_partitions, write_partitions
+from plantcast.operators.readings import between_days, catalog_readings, last_reading_wins
+from plantcast.sources.versions import VersionedTable
+from plantcast.streaming.merge import merge_latest, replace_keys
 
 # Landing files per micro-batch: one new batch a day in steady state; a backlog is
 # caught up in large micro-batches, since each micro-batch costs a few small jobs.
 DEFAULT_FILES_PER_TRIGGER = 1000
-# Hash buckets per day of the clean readings table; size it so one (day, bucket)
+# Hash buckets per month of the clean readings table; size it so one (month, bucket)
 # partition holds about a file's worth of rows (about 1 GB) at the deployed volume.
 DEDUP_BUCKETS = 4
 
@@ -60,35 +58,13 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
         raise RuntimeError(f"stream job failed: {query.exception()}")
 
 
-def store_raw_batch(spark: SparkSession, batch: DataFrame, raw_path: str) -> DataFrame:
-    """Store the batch's rows under (event_day, batch_id), one row per ``seq``.
-
-    Rows equal in ``seq`` are copies, so the stored partitions of the batch's landing
-    ids are merged with the new rows and de-duplicated on ``seq``: a redelivered file
-    changes nothing, and a landing batch whose files arrive in different micro-batches
-    keeps all its rows.
-    """
-    rows = batch.withColumn("event_day", F.to_date("event_time"))
-    touched = touched_partitions(rows, ["event_day", "batch_id"])
-    if touched.isEmpty():
-        return rows
-    finish_interrupted(spark, raw_path, ["event_day", "batch_id"])
-    if path_exists(spark, raw_path):
-        old = stored_partitions(_stored_raw(spark, raw_path), ["event_day", "batch_id"], touched)
-        staged = old.unionByName(rows).dropDuplicates(["seq"])
-    else:
-        staged = rows.dropDuplicates(["seq"])
-    write_partitions(staged, raw_path, ["event_day", "batch_id"])
-    return rows
-
-
 RAW_SCHEMA = T.StructType(
-    list(schemas.STATE_READINGS.fields) + [T.StructField("event_day", T.DateType())]
+    list(schemas.STATE_READINGS.fields) + [T.StructField("month", T.StringType())]
 )
 
 CLEAN_SCHEMA = T.StructType(
     list(schemas.CLEAN_READINGS.fields)
-    + [T.StructField("day", T.DateType()), T.StructField("bucket", T.IntegerType())]
+    + [T.StructField("month", T.StringType()), T.StructField("bucket", T.IntegerType())]
 )
 
 
@@ -102,10 +78,6 @@ def daily_schema(keys: Sequence[str]) -> T.StructType:
     return T.StructType(fields + [T.StructField("month", T.StringType())])
 
 
-def _stored_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
-
-
 def refresh_daily_oee(
     spark: SparkSession,
     landing_dir: str,
@@ -116,53 +88,52 @@ def refresh_daily_oee(
 ) -> DataFrame:
     """Keep the daily OEE table (plant-wide or per key) current; returns it read back.
 
-    Per micro-batch: store raw rows under their batch id, then recompute the touched
-    (keys, day) pairs from every stored reading of those days (partition-pruned) and
-    replace exactly those rows in the month-partitioned daily table.
+    Per micro-batch: append the raw rows, recompute the touched (keys, day) pairs from every
+    stored reading of those days (the scan is pruned by month and time) and replace exactly
+    those rows in the daily table, whose readers see the table before or after the batch.
     """
     keys = list(keys)
     names = list(state_names)
     raw_path = f"{output_dir}/readings"
-    daily_path = f"{output_dir}/daily"
+    daily = VersionedTable(spark, f"{output_dir}/daily", ["month"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.withColumn("month", month_label("event_time")).persist()
         try:
-            rows = store_raw_batch(spark, batch, raw_path).select(*keys, "event_day").distinct()
-            touched = rows.withColumnRenamed("event_day", "day")
-            touched = touched.withColumn("month", month_label("day")).checkpoint(eager=True)
+            in_time = batch.hint("rebalance", "month").sortWithinPartitions("month", "event_time")
+            in_time.write.mode("append").partitionBy("month").parquet(raw_path)
+            touched = batch.select(*keys, F.to_date("event_time").alias("day"), "month").distinct()
+            touched = touched.checkpoint(eager=True)
         finally:
             batch.unpersist()
-        days = touched.select(F.col("day").alias("event_day")).distinct()
-        if days.isEmpty():
+        first, last = touched.agg(F.min("day"), F.max("day")).first()
+        if first is None:
             return
-        stored = stored_partitions(_stored_raw(spark, raw_path), ["event_day"], days)
-        if keys:
-            stored = stored.join(
-                touched.select(*keys, F.col("day").alias("event_day")), keys + ["event_day"],
-                "left_semi",
-            )
-        clean = last_reading_wins(stored.drop("event_day"), names)
-        fresh = daily_oee(clean, keys).withColumn("month", month_label("day"))
-        replace_keys(fresh, touched, daily_path, keys + ["day"], ["month"])
+        stored = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
+        stored = stored.where(F.col("month").between(first.strftime("%Y-%m"), last.strftime("%Y-%m")))
+        stored = between_days(stored, first, last).withColumn("day", F.to_date("event_time"))
+        stored = stored.join(touched.drop("month"), [*keys, "day"], "left_semi")
+        fresh = daily_oee(last_reading_wins(stored, names), keys).withColumn("month", month_label("day"))
+        replace_keys(fresh, touched, daily, [*keys, "day"])
 
     _run(landing_stream(spark, landing_dir, files_per_trigger), handle, f"{output_dir}/_checkpoint")
-    return read_daily(spark, daily_path, keys)
+    return read_daily(daily, keys)
 
 
-def read_daily(spark: SparkSession, daily_path: str, keys: Sequence[str]) -> DataFrame:
+def read_daily(daily: VersionedTable, keys: Sequence[str]) -> DataFrame:
     cols = [*keys, "day", "productive_hours", "operating_hours", "planned_hours", "oee"]
-    if not path_exists(spark, daily_path):
+    if not daily.exists():
         raise RuntimeError("the stream processed no batch; the daily table was never written")
-    return spark.read.schema(daily_schema(keys)).parquet(daily_path).select(*cols)
+    return daily.read(daily_schema(keys)).select(*cols)
 
 
 def dedup_partitions(df: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """Partition columns of the clean readings table: event day and a key-hash bucket.
+    """Partition columns of the clean readings table: event month and a key-hash bucket.
 
-    The bucket splits a day so a batch rewrites only the parts holding its keys.
+    Every batch has late rows for most days of the two months before it, so single days
+    would be rewritten just the same, in thirty times as many folders.
     """
-    return df.withColumn("day", F.to_date("event_time")).withColumn(
+    return df.withColumn("month", month_label("event_time")).withColumn(
         "bucket",
         F.pmod(F.xxhash64("machine_id", "tag_name"), F.lit(buckets)).cast("int"),
     )
@@ -183,7 +154,7 @@ def refresh_clean_readings(
     landed, in any batch split and order.
     """
     names = list(state_names)
-    path = f"{output_dir}/clean_readings"
+    table = VersionedTable(spark, f"{output_dir}/clean_readings", ["month", "bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         candidates = catalog_readings(batch, names).select(
@@ -194,14 +165,7 @@ def refresh_clean_readings(
             "seq",
         )
         keyed = dedup_partitions(candidates, buckets)
-        merge_latest(
-            keyed, path, ["machine_id", "tag_name", "event_time", "day", "bucket"], "seq",
-            ["day", "bucket"],
-        )
+        merge_latest(keyed, table, ["machine_id", "tag_name", "event_time", "month", "bucket"], "seq")
 
     _run(landing_stream(spark, landing_dir, files_per_trigger), handle, f"{output_dir}/_checkpoint")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schemas.CLEAN_READINGS)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(
-        "machine_id", "tag_name", "event_time", "value_ms", "seq"
-    )
+    return table.read(CLEAN_SCHEMA).select("machine_id", "tag_name", "event_time", "value_ms", "seq")

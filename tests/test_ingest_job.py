@@ -7,7 +7,7 @@ import pytest
 from plantcast import schemas
 from plantcast.operators.ingest import CatalogError
 from plantcast.plans.ingest import ingest, numbered_requests
-from plantcast.sources.signal_store import EmptyOverwriteError
+from plantcast.sources.signal_store import EmptyOverwriteError, read_signals
 
 # made-up answers: a corrected second, a late item, one without a value, an outage, an error page
 ANSWERS = {
@@ -55,7 +55,7 @@ def test_requests_become_the_wide_table(spark, catalogs, tmp_path):
     assert [r.reason for r in spark.read.parquet(f"{tmp_path}/item_rejects").collect()] == ["missing_value"]
     with pytest.raises(EmptyOverwriteError):
         ingest(requests, *catalogs, silent_vendor, str(tmp_path), sleep=lambda s: None)
-    assert spark.read.parquet(f"{tmp_path}/signals").count() == 2
+    assert read_signals(spark, f"{tmp_path}/signals").count() == 2
 
 
 def test_invalid_catalogs_stop_the_ingest(catalogs):

@@ -127,7 +127,7 @@ def test_readings_merge_equals_last_reading_wins(spark):
 
 
 def test_empty_signal_overwrite_is_refused_and_history_kept(spark):
-    from plantcast.sources.signal_store import EmptyOverwriteError, write_signals
+    from plantcast.sources.signal_store import EmptyOverwriteError, read_signals, write_signals
 
     path = tempfile.mkdtemp(prefix="signals-") + "/signals"
     wide = spark.createDataFrame(
@@ -139,4 +139,4 @@ def test_empty_signal_overwrite_is_refused_and_history_kept(spark):
     assert [r.month for r in stored.collect()] == ["2026-04"]
     with pytest.raises(EmptyOverwriteError):
         write_signals(wide.limit(0), path)
-    assert spark.read.parquet(path).count() == 1
+    assert read_signals(spark, path).count() == 1
