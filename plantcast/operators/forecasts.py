@@ -24,15 +24,20 @@ def committed_history(runs: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def current_forecast(runs: DataFrame, history: DataFrame) -> DataFrame:
-    """Per series, the rows of its committed run with the largest run id."""
-    rows = committed_history(runs, history)
-    latest = rows.groupBy(F.col("machine_id").alias("_series")).agg(F.max("run_id").alias("_run"))
-    joined = rows.join(
-        latest,
-        F.col("machine_id").eqNullSafe(F.col("_series")) & (F.col("run_id") == F.col("_run")),
-        "inner",
-    )
-    return joined.select("machine_id", "run_id", "forecast_date", "oee")
+    """Per series, the rows of its committed run with the largest run id.
+
+    The runs that are latest for some series are found first, from two narrow columns, so
+    the rows are read from these runs' partitions alone.
+    """
+    committed = history.select("run_id", "machine_id").join(runs.select("run_id").distinct(), "run_id", "left_semi")
+    latest = committed.groupBy("machine_id").agg(F.max("run_id").alias("run_id")).select("run_id").distinct()
+    # a number for each run that some series still has its forecast from
+    wanted = [r.run_id for r in latest.collect()]
+    rows = history.where(F.col("run_id").isin(wanted)).groupBy("run_id", "machine_id", "forecast_date")
+    rows = rows.agg(F.max("oee").alias("oee"))
+    newest = F.max("run_id").over(Window.partitionBy("machine_id"))
+    current = rows.withColumn("_newest", newest).where(F.col("run_id") == F.col("_newest"))
+    return current.select("machine_id", "run_id", "forecast_date", "oee")
 
 
 def check_days(days: int) -> int:

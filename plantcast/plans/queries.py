@@ -765,7 +765,7 @@ def export_forecast(spark: SparkSession, source_dir: str, output_dir: str | None
 def register_run(spark: SparkSession, source_dir: str, output_dir: str | None = None):
     """Append a new run row with an id above every id in use; returns it read back."""
     store, _ = _seeded_store(spark, source_dir, output_dir, "register-run")
-    return store.register_run(store.next_run_id())
+    return store.register_run(store.claim_run_id())
 
 
 def replace_current_forecast(spark: SparkSession, source_dir: str, output_dir: str | None = None):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -90,6 +91,31 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def claim_path(spark: SparkSession, path: str) -> bool:
+    """Creates an empty file that must not exist yet; of several callers one gets True."""
+    fs, hpath = hadoop_fs(spark, path)
+    fs.mkdirs(hpath.getParent())
+    if fs.getScheme() == "file":  # Hadoop checks and creates local files in two steps
+        try:
+            open(hpath.toUri().getPath(), "x").close()
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(hpath, False).close()
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+    return True
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files of a folder; empty when it does not exist."""
+    fs, hpath = hadoop_fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()] if fs.exists(hpath) else []
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder; empty when it does not exist."""
     fs, hpath = hadoop_fs(spark, path)

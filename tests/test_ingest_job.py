@@ -1,12 +1,13 @@
 """The whole ingest, from catalogs to the stored wide table, with a made-up vendor."""
 
 import datetime as dt
+import time
 
 import pytest
 
 from plantcast import schemas
 from plantcast.operators.ingest import CatalogError
-from plantcast.plans.ingest import ingest, numbered_requests
+from plantcast.plans.ingest import ingest, numbered_requests, outstanding, pull, pull_report, read_answers
 from plantcast.sources.signal_store import EmptyOverwriteError, read_signals
 
 # made-up answers: a corrected second, a late item, one without a value, an outage, an error page
@@ -62,3 +63,39 @@ def test_invalid_catalogs_stop_the_ingest(catalogs):
     machines, tags = catalogs
     with pytest.raises(CatalogError):
         numbered_requests(machines.union(machines), tags, "2026-04-01", "2026-04-02")
+
+
+def test_stopped_pull_is_resumed(spark, catalogs, tmp_path):
+    requests = numbered_requests(*catalogs, "2026-04-01", "2026-04-02")
+    folder, log = f"{tmp_path}/responses", f"{tmp_path}/log"
+
+    def flaky(broken: bool):
+        def make():
+            def send(request):
+                with open(log, "a") as f:
+                    f.write(f"{request['machine_id']}{request['tag_id']}\n")
+                if broken and request["machine_id"] == "b" and request["tag_id"] == "7102":
+                    time.sleep(6)  # the other tasks are done by now
+                    raise SystemExit
+                return (200, "") if request["machine_id"] == "a" else (500, "")
+
+            return send
+
+        return make
+
+    with pytest.raises(Exception, match="SystemExit|exited"):
+        pull(requests, flaky(True), folder, sleep=lambda s: None, requests_per_task=1)
+    kept = {(r.machine_id, r.tag_id) for r in read_answers(spark, folder).where("status = 200").collect()}
+    assert kept  # answers of finished tasks outlive the job
+    open(log, "w").close()
+    answers = pull(requests, flaky(False), folder, sleep=lambda s: None)
+    asked = set(open(log).read().split())
+    everything = {(m, t) for m in "ab" for t in ("7101", "7102")}
+    assert asked == {m + t for m, t in everything - kept}
+    report = {(r.machine_id, r.tag_id): r for r in pull_report(requests, answers).collect()}
+    assert report.keys() == everything
+    assert all(report[p].resumed == (p not in kept) for p in everything)
+    assert all(r.status == (200 if m == "a" else 500) for (m, _), r in report.items())
+    # another window is another request
+    other = numbered_requests(*catalogs, "2026-05-01", "2026-05-02")
+    assert outstanding(other, answers).count() == 4

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,39 @@ def test_retry_of_a_run_adds_no_rows_and_uncommitted_runs_stay_invisible(spark):
     assert {r.run_id for r in FC.current_forecast(store.runs(), store.history()).collect()} == {rid}
 
 
+def test_jobs_publish_at_once(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    ForecastStore(spark, root).publish(forecast_rows(spark, dt.date(2026, 7, 1), 0.1), run_id=41)
+
+    def job(machine):
+        rows = forecast_rows(spark, dt.date(2026, 7, 2), 0.2, machine, days=5)
+        return ForecastStore(spark, root).publish(rows)[0]
+
+    series = [None, "m1", "m2", "m3"]
+    with ThreadPoolExecutor(len(series)) as pool:
+        ids = list(pool.map(job, series))
+    assert len(set(ids)) == 4 and min(ids) > 41
+    store = ForecastStore(spark, root)
+    assert sorted(r.run_id for r in store.runs().collect()) == sorted([41, *ids])
+    assert store.history().count() == 80
+    current = {r.machine_id: r["count"] for r in store.current().groupBy("machine_id").count().collect()}
+    assert current == dict.fromkeys(series, 5)
+    claimed = {store.claim_run_id() for _ in range(3)}
+    assert len(claimed) == 3 and min(claimed) > max(ids)
+    run_id, nothing = store.publish(forecast_rows(spark, dt.date(2026, 7, 3), 0.2).limit(0))
+    assert nothing.isEmpty() and run_id not in {r.run_id for r in store.runs().collect()}
+
+
+def test_current_forecast_reads_only_the_latest_runs(spark):
+    store = ForecastStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for day in range(1, 5):
+        store.publish(forecast_rows(spark, dt.date(2026, 7, day), 0.1, "m1" if day == 2 else None, days=3))
+    current = FC.current_forecast(store.runs(), store.history())
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [run_id" in plan and "IN (2,4)" in plan
+    assert sorted({(r.machine_id or "", r.run_id) for r in current.collect()}) == [("", 4), ("m1", 2)]
+
+
 def test_current_forecast_per_series_and_head(spark):
     store = ForecastStore(spark, tempfile.mkdtemp(prefix="store-"))
     plant = forecast_rows(spark, dt.date(2026, 7, 1), 0.3)
