@@ -181,3 +181,36 @@ def forecast_error_by_lead(compared: DataFrame) -> DataFrame:
         F.avg("abs_error").alias("mae"),
         F.avg(F.col("forecast_oee") - F.col("actual_oee")).alias("bias"),
     )
+
+
+def forecast_bands(runs: DataFrame, current: DataFrame, compared: DataFrame) -> DataFrame:
+    """Each current forecast with bounds from the errors of the series' earlier forecasts.
+
+    ``current`` is the output of ``current_forecast``, ``compared`` that of
+    ``forecast_vs_actual``. Errors count by lead week; a week without any takes those of the
+    latest earlier week that has some. ``low`` and ``high`` add the errors' 10th and 90th
+    percentile to the forecast, and are null where there are no errors.
+    """
+    series = current.groupBy("machine_id").agg(F.max("run_id").alias("_run"))
+    series = series.withColumnRenamed("machine_id", "_series")
+    week = F.floor(F.col("lead_days") / 7)
+    past = compared.join(series, F.col("machine_id").eqNullSafe(F.col("_series")) & (F.col("run_id") < F.col("_run")))
+    by_week = past.groupBy("_series", week.alias("week")).agg(
+        F.count("*").alias("n"), F.percentile(F.col("actual_oee") - F.col("forecast_oee"), [0.1, 0.9]).alias("off")
+    )
+    # one entry for each week of lead time
+    weeks = by_week.groupBy("_series").agg(F.sort_array(F.collect_list(F.struct("week", "n", "off"))).alias("weeks"))
+    made = runs.groupBy("run_id").agg(F.to_date(F.min("created_at")).alias("_made"))
+    rows = current.join(made, "run_id").withColumn("lead_days", F.datediff("forecast_date", "_made").cast("int"))
+    rows = rows.join(weeks, F.col("machine_id").eqNullSafe(F.col("_series")), "left").withColumn("_week", week)
+    used = F.element_at(F.filter("weeks", lambda w: w["week"] <= F.col("_week")), -1)
+    rows = rows.withColumn("_used", F.when(F.exists("weeks", lambda w: w["week"] <= F.col("_week")), used))
+    return rows.select(
+        "machine_id",
+        "forecast_date",
+        "lead_days",
+        "oee",
+        F.coalesce("_used.n", F.lit(0)).alias("n_errors"),
+        (F.col("oee") + F.col("_used.off")[0]).alias("low"),
+        (F.col("oee") + F.col("_used.off")[1]).alias("high"),
+    )

@@ -76,10 +76,11 @@ def target_window_features(
     column: str = "oee",
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Lags, then per window its mean and std, of one column, in one select."""
+    """Lags, then per window its mean and std, of one column, in one select; ``also`` is kept."""
     feats = {**lag_columns(column, keys, lags), **rolling_columns(column, keys, windows)}
-    return daily.select(*keys, "day", column, *[c.alias(n) for n, c in feats.items()])
+    return daily.select(*keys, "day", column, *also, *[c.alias(n) for n, c in feats.items()])
 
 
 def derived_target_columns(

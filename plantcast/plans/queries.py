@@ -27,13 +27,15 @@ from plantcast.operators.metrics import regression_metrics as metrics_of
 from plantcast.operators.model import linear_predictor, recursive_forecast
 from plantcast.operators.scaling import fit_standard_scaling
 from plantcast.plans import forecasting as FJ
+from plantcast.plans import leak_free as LF
 from plantcast.plans.features import build_features as feature_table
+from plantcast.plans.nightly import nightly_run as run_night
 from plantcast.session import ensure_checkpoint_dir, workspace_dir
 from plantcast.sources import tables as TB
 from plantcast.sources.forecast_store import ForecastStore, export_csv
 from plantcast.sources.sheet import read_machine_sheet
 from plantcast.sources.sheet import scan_signals as read_sheet
-from plantcast.sources.signal_store import merge_pull
+from plantcast.sources.signal_store import merge_pull, signal_table
 from plantcast.sources.signal_store import write_signals as store_signals
 from plantcast.states import RATIO_COLUMNS
 
@@ -623,6 +625,39 @@ def forecast_with_saved_model(
     return found.select("day", "oee", "saved_prediction", "prediction", kept.alias(state))
 
 
+def leak_free_forecast(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
+) -> DataFrame:
+    """Each machine's next 60 days, forecast only from what is known by then."""
+    daily = fleet_daily_from_readings(spark, source_dir).select(*FLEET, "day", "oee").checkpoint()
+    holidays = TB.read_holidays(spark, source_dir)
+    folder = output_dir or _model_dir(spark, "leak-free-model", rounds, daily, holidays)
+    return LF.leak_free_forecast(spark, daily, holidays, folder, FLEET, rounds).select(
+        *FLEET, "forecast_date", "oee", "oee_lag_1", "oee_lag_60", "oee_mean_7", "day_of_week", "holiday"
+    )
+
+
+def nightly_run(
+    spark: SparkSession,
+    source_dir: str,
+    start_date: str = "2026-04-01",
+    end_date: str = "2026-06-30",
+    output_dir: str | None = None,
+    rounds: int = 300,
+) -> DataFrame:
+    """The whole night: the history updated from the latest pull, the plant model, its forecast.
+
+    A history that ``output_dir`` already holds is gone on with; a new one starts from the readings.
+    """
+    store, out = _seeded_store(spark, source_dir, output_dir, "nightly-run")
+    names, path = catalog_names(spark, source_dir), f"{out}/signals"
+    if not signal_table(spark, path).exists():
+        store_signals(pivot_signals(spark, source_dir), path)
+    window = dt.date.fromisoformat(start_date), dt.date.fromisoformat(end_date)
+    holidays = TB.read_holidays(spark, source_dir)
+    return run_night(spark, latest_pull(spark, source_dir), path, *window, names, holidays, store, out, rounds)
+
+
 def backtest_forecast(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
 ) -> DataFrame:
@@ -687,6 +722,12 @@ def extract_signals(spark: SparkSession, source_dir: str, output_dir: str | None
     return stored.drop("month")
 
 
+def latest_pull(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide table of the latest pull's raw responses."""
+    items = IN.valid_items(TB.read_responses(spark, source_dir))
+    return IN.wide_from_items(items, TB.read_machines(spark, source_dir), TB.read_tags(spark, source_dir))
+
+
 def merge_pull_into_history(
     spark: SparkSession,
     source_dir: str,
@@ -697,10 +738,8 @@ def merge_pull_into_history(
     """The stored wide history with one date window brought up to date from the latest pull."""
     path = f"{output_dir or workspace_dir(spark, 'merged-history')}/signals"
     store_signals(pivot_signals(spark, source_dir), path)
-    items = IN.valid_items(TB.read_responses(spark, source_dir))
-    pull = IN.wide_from_items(items, TB.read_machines(spark, source_dir), TB.read_tags(spark, source_dir))
     window = dt.date.fromisoformat(start_date), dt.date.fromisoformat(end_date)
-    return merge_pull(pull, path, *window).drop("month")
+    return merge_pull(latest_pull(spark, source_dir), path, *window).drop("month")
 
 
 # ---- forecast store reads ----------------------------------------------------------
@@ -750,6 +789,12 @@ def forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     return FC.forecast_vs_actual(runs, history, plant.unionByName(fleet))
 
 
+def forecast_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current forecasts with a lower and an upper bound from the errors of earlier ones."""
+    runs, _ = _runs_history(spark, source_dir)
+    return FC.forecast_bands(runs, current_forecast(spark, source_dir), forecast_vs_actual(spark, source_dir))
+
+
 def forecast_error_by_lead(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast error per series and lead time in days: how accuracy decays with horizon."""
     return FC.forecast_error_by_lead(forecast_vs_actual(spark, source_dir))
