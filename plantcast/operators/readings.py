@@ -29,14 +29,18 @@ def catalog_readings(readings: DataFrame, state_names: Sequence[str]) -> DataFra
     )
 
 
-def between_days(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def between_days(readings: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """Readings of the days from ``start`` to ``end``, both included, however late they landed.
 
-    A correction has the second of the reading it replaces, so the filter may come before
-    ``last_reading_wins``; there it reaches the scan.
+    Without a start or an end, the window is open there. A correction has the second of the
+    reading it replaces, so the filter may come before ``last_reading_wins``; there it
+    reaches the scan.
     """
-    after = F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz")
-    return readings.where((F.col("event_time") >= F.lit(start).cast("timestamp_ntz")) & (F.col("event_time") < after))
+    if start is not None:
+        readings = readings.where(F.col("event_time") >= F.lit(start).cast("timestamp_ntz"))
+    if end is not None:
+        readings = readings.where(F.col("event_time") < F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return readings
 
 
 def last_reading_wins(readings: DataFrame, state_names: Sequence[str]) -> DataFrame:
@@ -114,34 +118,27 @@ def distinct_landed(readings: DataFrame) -> DataFrame:
 def reading_duplicates_report(readings: DataFrame, state_names: Sequence[str]) -> DataFrame:
     """Per machine: all rows, replayed rows, superseded candidates and kept clean rows.
 
-    One scan: rows are first collapsed per ``seq`` (copies agree, so any copy's fields
-    stand for the row) with their copy count; the per-machine counts and the
-    last-reading-wins pass both read that collapsed table.
+    Copies of a row agree in every field, so rows are counted as they are, then per machine,
+    state and second, where one clean row is kept, and then per machine.
     """
-    per_seq = readings.groupBy("seq").agg(
-        F.any_value("machine_id").alias("machine_id"),
-        F.any_value("tag_name").alias("tag_name"),
-        F.any_value("event_time").alias("event_time"),
-        F.any_value("value_ms").alias("value_ms"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    fields = ["machine_id", "tag_name", "event_time"]
+    landed = readings.groupBy("seq", *fields, "value_ms").agg(F.count("*").alias("copies"))
     candidate = F.col("tag_name").isin(list(state_names)) & F.col("value_ms").isNotNull()
-    counts = per_seq.groupBy("machine_id").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_seq"),
-        F.count_if(candidate).alias("candidates"),
+    per_second = landed.groupBy("machine_id", "tag_name", truncate_to_second("event_time").alias("second")).agg(
+        F.sum("copies").alias("rows"), F.count("*").alias("landed"), F.count_if(candidate).alias("candidates")
     )
-    kept = (
-        last_reading_wins(per_seq.drop("copies"), state_names)
-        .groupBy("machine_id")
-        .agg(F.count(F.lit(1)).alias("kept_rows"))
+    counts = per_second.groupBy("machine_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("landed").alias("landed"),
+        F.sum("candidates").alias("candidates"),
+        F.count_if(F.col("candidates") > 0).alias("kept_rows"),
     )
-    return counts.join(kept, "machine_id", "left").select(
+    return counts.select(
         "machine_id",
         "rows",
-        (F.col("rows") - F.col("distinct_seq")).alias("replayed_rows"),
-        (F.col("candidates") - F.coalesce("kept_rows", F.lit(0))).alias("superseded_rows"),
-        F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"),
+        (F.col("rows") - F.col("landed")).alias("replayed_rows"),
+        (F.col("candidates") - F.col("kept_rows")).alias("superseded_rows"),
+        "kept_rows",
     )
 
 

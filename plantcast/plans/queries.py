@@ -41,23 +41,34 @@ from plantcast.states import RATIO_COLUMNS
 
 FLEET = ["machine_id"]
 
+#: First and last day of a query's readings, as 'YYYY-MM-DD'; None leaves that end open.
+Days = tuple[str | None, str | None]
+ALL_DAYS: Days = (None, None)
+
 
 # ---- shared inputs -----------------------------------------------------------------
 def catalog_names(spark: SparkSession, source_dir: str) -> list[str]:
     return TB.tag_names(TB.read_tags(spark, source_dir))
 
 
-def clean_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    names = catalog_names(spark, source_dir)
-    return R.last_reading_wins(TB.read_readings(spark, source_dir), names)
+def readings_of(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
+    """Landed readings whose time lies in a window of days; the filter reaches the scan."""
+    start, end = (d and dt.date.fromisoformat(d) for d in between)
+    if start and end and start > end:
+        raise ValueError(f"the window ends on {end}, before it starts on {start}")
+    return R.between_days(TB.read_readings(spark, source_dir), start, end)
+
+
+def clean_readings(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
+    return R.last_reading_wins(readings_of(spark, source_dir, between), catalog_names(spark, source_dir))
 
 
-def plant_daily_from_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return O.daily_oee(clean_readings(spark, source_dir), [])
+def plant_daily_from_readings(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
+    return O.daily_oee(clean_readings(spark, source_dir, between), [])
 
 
-def fleet_daily_from_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return O.daily_oee(clean_readings(spark, source_dir), FLEET)
+def fleet_daily_from_readings(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
+    return O.daily_oee(clean_readings(spark, source_dir, between), FLEET)
 
 
 def fleet_state_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,19 +92,19 @@ def sheet_daily_table(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
 
 
 # ---- readings and OEE --------------------------------------------------------------
-def last_reading_wins(spark: SparkSession, source_dir: str) -> DataFrame:
+def last_reading_wins(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Clean readings: catalog states, value present, last value per machine, state, second."""
-    return clean_readings(spark, source_dir)
+    return clean_readings(spark, source_dir, between)
 
 
-def daily_oee(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_oee(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Plant-wide productive, operating and planned hours per day and the day's OEE."""
-    return plant_daily_from_readings(spark, source_dir)
+    return plant_daily_from_readings(spark, source_dir, between)
 
 
-def fleet_daily_oee(spark: SparkSession, source_dir: str) -> DataFrame:
+def fleet_daily_oee(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Per-machine daily bucket hours and OEE; summed over machines it gives daily_oee's hours."""
-    return fleet_daily_from_readings(spark, source_dir)
+    return fleet_daily_from_readings(spark, source_dir, between)
 
 
 def oee_rolling_7(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,16 +114,16 @@ def oee_rolling_7(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.select("day", "oee", *[c.alias(n) for n, c in mean_7.items()])
 
 
-def monthly_oee_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_oee_by_machine(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Per machine and month: days, summed bucket hours and the OEE of those sums."""
-    return O.monthly_oee(fleet_daily_from_readings(spark, source_dir), FLEET).select(
+    return O.monthly_oee(fleet_daily_from_readings(spark, source_dir, between), FLEET).select(
         "machine_id", "month", "days", "productive_hours", "operating_hours", "planned_hours", "oee"
     )
 
 
-def oee_loss_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def oee_loss_breakdown(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Monthly availability and performance losses per machine, in hours and ratios."""
-    return O.oee_loss_breakdown(fleet_daily_from_readings(spark, source_dir), FLEET)
+    return O.oee_loss_breakdown(fleet_daily_from_readings(spark, source_dir, between), FLEET)
 
 
 def oee_period_comparison(
@@ -126,26 +137,26 @@ def oee_period_comparison(
     return O.oee_period_comparison(clean, start)
 
 
-def hourly_state_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_state_profile(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """When in the day each state occurs: hours per state and hour of day."""
-    return O.hourly_state_profile(clean_readings(spark, source_dir))
+    return O.hourly_state_profile(clean_readings(spark, source_dir, between))
 
 
-def state_hours_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_hours_by_machine(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Hours and clean readings per machine and state, and the state's share of the machine."""
-    return O.state_hours_by_machine(clean_readings(spark, source_dir))
+    return O.state_hours_by_machine(clean_readings(spark, source_dir, between))
 
 
-def downtime_top_machines(spark: SparkSession, source_dir: str) -> DataFrame:
+def downtime_top_machines(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """The ten machines with most repair, breakdown and emergency-stop hours."""
     return O.downtime_top_machines(
-        clean_readings(spark, source_dir), TB.read_machines(spark, source_dir)
+        clean_readings(spark, source_dir, between), TB.read_machines(spark, source_dir)
     )
 
 
-def failure_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+def failure_episodes(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Unbroken runs of failure hours per machine, with the running time before each."""
-    return episodes_of(clean_readings(spark, source_dir))
+    return episodes_of(clean_readings(spark, source_dir, between))
 
 
 def oee_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,31 +172,31 @@ def state_sheet_vs_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.sheet_against_readings(sheet, clean_readings(spark, source_dir), states)
 
 
-def weekday_oee_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekday_oee_profile(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Days, days with OEE and mean OEE per weekday (Monday = 0)."""
-    return O.weekday_oee_profile(plant_daily_from_readings(spark, source_dir))
+    return O.weekday_oee_profile(plant_daily_from_readings(spark, source_dir, between))
 
 
-def holiday_oee_compare(spark: SparkSession, source_dir: str) -> DataFrame:
+def holiday_oee_compare(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Days, days with OEE and mean OEE on listed days off against other days."""
     return O.holiday_oee_compare(
-        plant_daily_from_readings(spark, source_dir), TB.read_holidays(spark, source_dir)
+        plant_daily_from_readings(spark, source_dir, between), TB.read_holidays(spark, source_dir)
     )
 
 
-def label_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+def label_readings(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Clean readings with machine name, tag id and catalog position, values in hours."""
     return R.label_readings(
-        clean_readings(spark, source_dir),
+        clean_readings(spark, source_dir, between),
         TB.read_machines(spark, source_dir),
         TB.read_tags(spark, source_dir),
     )
 
 
-def pivot_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+def pivot_signals(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Wide table of clean readings: one row per machine and second, a column per state."""
     names = catalog_names(spark, source_dir)
-    return R.pivot_signals(TB.read_readings(spark, source_dir), names)
+    return R.pivot_signals(readings_of(spark, source_dir, between), names)
 
 
 def write_signals(spark: SparkSession, source_dir: str, output_dir: str | None = None):
@@ -194,26 +205,26 @@ def write_signals(spark: SparkSession, source_dir: str, output_dir: str | None =
     return store_signals(pivot_signals(spark, source_dir), f"{out}/signals")
 
 
-def reading_duplicates_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def reading_duplicates_report(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Per machine: landed rows, replayed rows, superseded values and kept clean rows."""
     names = catalog_names(spark, source_dir)
-    return R.reading_duplicates_report(TB.read_readings(spark, source_dir), names)
+    return R.reading_duplicates_report(readings_of(spark, source_dir, between), names)
 
 
-def reading_value_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def reading_value_outliers(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Per machine and state name: missing, negative and longer-than-an-hour values."""
-    return R.reading_value_outliers(TB.read_readings(spark, source_dir))
+    return R.reading_value_outliers(readings_of(spark, source_dir, between))
 
 
-def unknown_tag_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+def unknown_tag_readings(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """State names outside the catalog, their volume, and the catalog name they likely mean."""
-    readings = TB.read_readings(spark, source_dir)
+    readings = readings_of(spark, source_dir, between)
     return R.unknown_tag_readings(readings, TB.read_tags(spark, source_dir))
 
 
-def late_reading_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_reading_report(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Per landing batch: rows, rows more than a day late, worst lateness, oldest day."""
-    return R.late_reading_report(TB.read_readings(spark, source_dir))
+    return R.late_reading_report(readings_of(spark, source_dir, between))
 
 
 def machine_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,27 +243,27 @@ def catalog_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_oee_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_oee_quantiles(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Approximate median and 90th percentile of each machine's daily OEE."""
-    daily = fleet_daily_from_readings(spark, source_dir).where(F.col("oee").isNotNull())
+    daily = fleet_daily_from_readings(spark, source_dir, between).where(F.col("oee").isNotNull())
     return daily.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("days"),
         F.percentile_approx("oee", [0.5, 0.9], 10000).alias("_q"),
     ).select("machine_id", "days", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_daily_active_machines(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_daily_active_machines(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Approximate number of distinct machines with clean readings per day."""
     names = catalog_names(spark, source_dir)
-    landed = R.catalog_readings(TB.read_readings(spark, source_dir), names)
+    landed = R.catalog_readings(readings_of(spark, source_dir, between), names)
     return landed.groupBy(F.to_date("event_time").alias("day")).agg(
         F.approx_count_distinct("machine_id", 0.01).alias("machines")
     )
 
 
-def approx_state_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_state_value_quantiles(spark: SparkSession, source_dir: str, between: Days = ALL_DAYS) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of reported durations per state."""
-    clean = clean_readings(spark, source_dir)
+    clean = clean_readings(spark, source_dir, between)
     return clean.groupBy("tag_name").agg(
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("value_ms", [0.05, 0.5, 0.95], 10000).alias("_q"),
