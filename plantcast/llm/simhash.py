@@ -1,10 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints and pigeonring filtering.
 
-A fingerprint is cut into segments on a ring. Two fingerprints within ``max_bits`` must
-have a segment from which every chain of k segments differs in at most
-k * max_bits / segments bits. The first segments of such a chain have a budget below one
-bit, so they are equal and serve as the join key; the longer chains prune the pairs that
-met there before the full distance is taken.
+A fingerprint is cut into segments on a ring. Two fingerprints within ``max_bits`` agree
+in all but ``max_bits`` segments, and each set of so many segments is a join key. Of the
+pairs that meet there, only those go on to the full distance that have a segment from
+which every chain of k segments differs in at most k * max_bits / segments bits.
 """
 
 from __future__ import annotations
@@ -21,8 +20,9 @@ from plantcast.llm.storage import stored
 
 BITS = 64
 SEGMENTS = 5
-#: Fingerprints that share a chain's key and are compared in pairs; larger sets are
-#: linked through the fingerprints around each member instead.
+#: Fingerprints that share a key and are compared in pairs. Keys have about 38 bits at a
+#: distance of 2, so only clusters of near copies are larger; these are linked through the
+#: fingerprints around each member instead.
 PAIRED_KEYS = 32
 
 
@@ -65,29 +65,28 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def _chain_mask(start: int, length: int, segments: int) -> int:
-    """The bits of ``length`` consecutive segments of the ring from ``start`` on."""
+def _mask(chosen, segments: int) -> int:
+    """The bits of some segments."""
     cuts = [BITS * k // segments for k in range(segments + 1)]
-    ring = [(start + k) % segments for k in range(length)]
-    return _signed(sum((1 << cuts[s + 1]) - (1 << cuts[s]) for s in ring))
+    return _signed(sum((1 << cuts[s + 1]) - (1 << cuts[s]) for s in chosen))
 
 
-def _near_pairs(rows: DataFrame, max_bits: int, segments: int, equal: int) -> DataFrame:
-    """Pairs that share a chain's key and keep every longer chain within its budget."""
-    a = rows.select("start", "chain", F.col("fingerprint").alias("low"))
-    b = rows.select("start", "chain", F.col("fingerprint").alias("high"))
+def _near_pairs(rows: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """Pairs that share a key and have a start from which every chain is within its budget."""
+    a = rows.select("part", "key", F.col("fingerprint").alias("low"))
+    b = rows.select("part", "key", F.col("fingerprint").alias("high"))
     differ = F.col("low").bitwiseXOR(F.col("high"))
 
     def within(start: int) -> Column:
         chains = [
-            F.bit_count(differ.bitwiseAND(F.lit(_chain_mask(start, k, segments))))
+            F.bit_count(differ.bitwiseAND(F.lit(_mask([(start + i) % segments for i in range(k)], segments))))
             <= k * max_bits // segments
-            for k in range(equal + 1, segments)
+            for k in range(1, segments)
         ]
-        return reduce(Column.__and__, chains, F.col("start") == start)
+        return reduce(Column.__and__, chains)
 
     viable = reduce(Column.__or__, [within(s) for s in range(segments)])
-    met = a.join(b, ["start", "chain"]).where("low < high").where(viable)
+    met = a.join(b, ["part", "key"]).where("low < high").where(viable)
     return met.where(F.bit_count(differ) <= max_bits).select("high", "low")
 
 
@@ -128,20 +127,18 @@ def near_links(fingerprints: DataFrame, max_bits: int, segments: int = SEGMENTS)
     Every linked pair is connected, directly or through others that are linked as well.
     """
     segments = max(segments, max_bits + 1)
-    equal = max(k for k in range(1, segments + 1) if k * max_bits < segments)
-    chains = F.array(
+    agreeing = [_mask(chosen, segments) for chosen in combinations(range(segments), segments - max_bits)]
+    keys = F.array(
         *[
-            F.struct(
-                F.lit(s).alias("start"),
-                F.col("fingerprint").bitwiseAND(F.lit(_chain_mask(s, equal, segments))).alias("chain"),
-            )
-            for s in range(segments)
+            F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
+            for i, m in enumerate(agreeing)
         ]
     )
-    keyed = fingerprints.select("fingerprint", F.explode(chains).alias("at")).select("fingerprint", "at.*")
-    sizes = keyed.groupBy("start", "chain").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(keyed.join(sizes, ["start", "chain"]), "shared-chains")
-    pairs = _near_pairs(shared.where(F.col("size") <= PAIRED_KEYS), max_bits, segments, equal)
+    keyed = fingerprints.select("fingerprint", F.explode(keys).alias("at")).select("fingerprint", "at.*")
+    sizes = keyed.groupBy("part", "key").agg(F.count("*").alias("size")).where("size > 1")
+    # by its size before the keys are made, Spark would take this side for a small one
+    shared = stored(keyed.hint("merge").join(sizes, ["part", "key"]), "shared-keys")
+    pairs = _near_pairs(shared.where(F.col("size") <= PAIRED_KEYS), max_bits, segments)
     crowded = shared.where(F.col("size") > PAIRED_KEYS).select("fingerprint").distinct()
     return pairs.unionByName(_links_by_neighbourhood(crowded, max_bits))
 
