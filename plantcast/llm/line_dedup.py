@@ -56,11 +56,14 @@ class LineRuns:
         return self._write(merged.where(~reached))
 
     def frequent(self) -> DataFrame:
-        """Every ``line_hash`` found in at least ``min_docs`` documents so far."""
+        """Every ``line_hash`` found in at least ``min_docs`` documents so far.
+
+        ``n_docs`` counts the documents until the hash was settled.
+        """
         left = [run for level in self.levels for run in level]
         if len(left) > 1 or (left and not self.settled):
             self.levels = [[] for _ in self.levels] + [[self._merge(left)]]
-        return reduce(DataFrame.unionByName, self.settled).select("line_hash")
+        return reduce(DataFrame.unionByName, self.settled)
 
 
 def line_key(line: bytes) -> bytes:
@@ -115,6 +118,19 @@ def _without_lines(text: Column, dropped: Column) -> Column:
     return rewrite(text.cast("binary"), dropped)
 
 
+def _with_frequent_lines(hashed: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The rows of ``hashed`` whose line is frequent, found without gathering a line's rows.
+
+    Lines with a thousandth of all rows are fewer than a thousand, so they are broadcast;
+    only the other lines' rows are shuffled by hash.
+    """
+    share = hashed.count() / 1000
+    common = F.broadcast(frequent.where(F.col("n_docs") > share))
+    rest = hashed.join(common, "line_hash", "left_anti")
+    rare = frequent.where(F.col("n_docs") <= share).hint("merge")
+    return hashed.join(common, "line_hash", "left_semi").unionByName(rest.join(rare, "line_hash", "left_semi"))
+
+
 def drop_shared_lines(
     docs: DataFrame,
     min_docs: int = 10,
@@ -135,7 +151,7 @@ def drop_shared_lines(
     runs = LineRuns(min_docs)
     for batch in range(batches):
         runs.add(hashed.where(F.col("batch") == batch))
-    hits = hashed.join(runs.frequent(), "line_hash", "left_semi")
+    hits = _with_frequent_lines(hashed, runs.frequent())
     hits = stored(hits.groupBy("doc_id").agg(F.collect_set("line_hash").alias("dropped")), "line-hits")
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("bigint").alias("key"))
     # one plan at every size: hits grow with the documents, so they are never broadcast
