@@ -121,14 +121,26 @@ def rules(text: Column, words: Column, measured: dict[str, Column] | None = None
 
 
 def order_rules(sample: DataFrame, conditions: dict[str, Column]) -> list[str]:
-    """Rule names, most rejections per second first, measured one by one on ``sample``."""
+    """Rule names, most rejections per second first, measured one by one on ``sample``.
+
+    A rule's cost is the time of its filter less that of a filter that does nothing.
+    """
     sample = sample.persist()
     total = sample.count()
+
+    def rejected(condition: Column) -> tuple[int, float]:
+        runs = []
+        for _ in range(3):
+            began = time.perf_counter()
+            found = sample.where(condition).count()
+            runs.append(time.perf_counter() - began)
+        return found, min(runs)
+
+    _, idle = rejected(F.rand() < 0)
     gains = {}
     for name, condition in conditions.items():
-        began = time.perf_counter()
-        rejected = sample.where(condition).count()
-        gains[name] = rejected / max(total, 1) / max(time.perf_counter() - began, 1e-6)
+        found, seconds = rejected(condition)
+        gains[name] = found / max(total, 1) / max(seconds - idle, 1e-3)
     sample.unpersist()
     return sorted(conditions, key=lambda name: -gains[name])
 
