@@ -26,7 +26,9 @@ from plantcast.llm.storage import stored
 
 RECORD_END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
-#: Capture numbers fill this many bits of a record id.
+#: Headers of this converter's records, for what the standard has no field for.
+PAYLOAD_LENGTH, NUMBER, REFERS_TO_NUMBER = "Payload-Length", "Capture-Number", "Refers-To-Capture-Number"
+#: The last bits of a capture's number are part of its record id.
 NUMBER_BITS = 62
 
 
@@ -129,15 +131,6 @@ def unnumbered_id(archive: str, position: int) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{position}')}>"
 
 
-def capture_number(identifier: str) -> int | None:
-    """The capture's number within a record id, if it has one."""
-    found = uuid.UUID(identifier.strip("<>").removeprefix("urn:uuid:"))
-    if found.version != 8:
-        return None
-    number = found.int % (1 << NUMBER_BITS)
-    return number - (1 << NUMBER_BITS) if number >> (NUMBER_BITS - 1) else number
-
-
 def read_arc(spark: SparkSession, folder: str, number_header: str, with_block: bool = True) -> DataFrame:
     """One row per ARC capture: its number, payload size and hash, and the record itself.
 
@@ -188,12 +181,13 @@ def warc_record(number, own_id, url, ip, date, media_type, block: bytes, respons
         "WARC-IP-Address": ip,
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Block-Digest": f"sha1:{payload_digest(body)}",
-        "Payload-Length": len(payload),
+        PAYLOAD_LENGTH: len(payload),
         "Content-Type": media_type,
         "Content-Length": len(body),
     }
     if revisit:
         fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": response_id or record_id(response, digest)}
+    fields |= {k: v for k, v in {NUMBER: number, REFERS_TO_NUMBER: response}.items() if v is not None}
     lines = ["WARC/1.0", *(f"{k}: {v}" for k, v in fields.items()), "", ""]
     return "\r\n".join(lines).encode() + body
 
@@ -261,30 +255,38 @@ def warc_records(stream: _Stream) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """One row per record: its number, type, payload size and digest, what it revisits.
 
-    ``refers_to`` is the revisited capture's number. Captures without a number have null
-    there; ``record_id`` and ``refers_to_id`` identify those too. The size and digest of
-    a stored payload are taken from it and must agree with its header; a revisit has them
-    in its header alone.
+    Archives of any crawler are read. ``number`` and ``refers_to`` are the numbers that
+    ``convert_arc`` gave the capture and the one it revisits, and null elsewhere;
+    ``record_id`` and ``refers_to_id`` identify every record. The payload is the block
+    without its HTTP response header. A revisit has none: its digest is the one that its
+    header gives, and its size is known for converted captures alone. Payloads of these
+    must agree with their header. Fields that a record lacks are null.
     """
 
     def parse(_: str, stream: _Stream):
         for fields, block in warc_records(stream):
-            size, digest = int(fields["payload-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
-            payload, refers_to = None, fields.get("warc-refers-to")
-            if refers_to is None:
+
+            def number(name: str, fields=fields) -> int | None:
+                return int(fields[name.lower()]) if name.lower() in fields else None
+
+            size, payload = number(PAYLOAD_LENGTH), None
+            digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+            if fields["warc-type"] != "revisit":
                 payload = split_http(block)[1]
-                if (len(payload), payload_digest(payload)) != (size, digest):
+                found = len(payload), payload_digest(payload)
+                if size is not None and found != (size, digest):
                     raise ValueError(f"the payload of {fields['warc-record-id']} does not match its header")
+                size, digest = found
             row = (
-                capture_number(fields["warc-record-id"]),
-                fields["warc-target-uri"],
-                fields["warc-date"],
+                number(NUMBER),
+                fields.get("warc-target-uri"),
+                fields.get("warc-date"),
                 fields["warc-type"],
                 size,
                 digest,
-                None if refers_to is None else capture_number(refers_to),
-                fields["warc-record-id"],
-                refers_to,
+                number(REFERS_TO_NUMBER),
+                fields.get("warc-record-id"),
+                fields.get("warc-refers-to"),
             )
             yield (*row, payload) if with_payload else row
 

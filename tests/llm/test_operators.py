@@ -43,6 +43,23 @@ def test_shared_lines(docs):
     assert line_dedup.drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_lines_over_many_batches_equal_brute_force(spark):
+    rng = np.random.default_rng(11)
+    lines = ["Hot line", *(f" line {i}" for i in range(40)), "", "\t"]
+    texts = ["\n".join(rng.choice(lines, rng.integers(0, 12))) + "\nHOT LINE " * (i % 3) for i in range(400)]
+    found: dict[str, int] = {}
+    for text in texts:
+        for key in {x.strip().lower() for x in text.split("\n")} - {""}:
+            found[key] = found.get(key, 0) + 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(16)
+    for limit in (45, 50, 60, 300):
+        rows = {r.doc.doc_id: r for r in line_dedup.drop_shared_lines(docs, min_docs=limit).collect()}
+        for i, text in enumerate(texts):
+            kept = [x for x in text.split("\n") if found.get(x.strip().lower(), 0) < limit]
+            assert rows[i].kept_text == "\n".join(kept)
+            assert rows[i].n_dropped == rows[i].n_lines - len(kept)
+
+
 def test_near_duplicates_link_as_all_pairs_do(spark):
     rng = np.random.default_rng(3)
     prints = [int(x) for x in rng.integers(-(2**62), 2**62, 40)]
@@ -70,6 +87,17 @@ def test_near_duplicates_link_as_all_pairs_do(spark):
         assert got == {p: find(p) for p in prints}
 
 
+def test_random_fingerprints_are_compared_in_pairs(spark, monkeypatch):
+    crowded = []
+    monkeypatch.setattr(
+        simhash, "_links_by_neighbourhood", lambda rows, bits: crowded.append(rows.count()) or rows.selectExpr("0L high", "0L low").limit(0)
+    )
+    pairs = spark.range(500_000).select(F.xxhash64("id").alias("fingerprint"))
+    twins = pairs.where("fingerprint % 1000 = 0").selectExpr("fingerprint ^ 4097 AS fingerprint")
+    links = simhash.near_links(pairs.union(twins).distinct(), 2)
+    assert crowded == [0] and links.distinct().count() >= twins.count() > 0
+
+
 def test_near_duplicate_documents(docs):
     found = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     assert found[0].fingerprint == "0" * 16 and found[1].component_id == 0
@@ -223,10 +251,33 @@ def test_toxicity_on_held_out_documents(spark):
     assert not toxicity.train_severity(docs.drop("toxic"), labels.limit(0)).weights
 
 
-def test_record_ids_hold_capture_numbers():
-    digest = warc.payload_digest(b"page")
-    for number in (0, 7, -3, 2**60):
-        assert warc.capture_number(warc.record_id(number, digest)) == number
+def test_capture_numbers_of_any_size_read_back(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    numbers = [0, 7, -3, 2**60, 2**62 + 5, 2**63 - 1, -(2**63)]
+    captures = [(n, f"http://{i}.test", b"same") for i, n in enumerate(numbers)]
+    write_arc_file(tmp_path / "arc" / "1.arc.gz", 1, captures)
+    warc.convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc", "X-Number")
+    rows = {r.number: r.refers_to for r in warc.read_warc(spark, f"{tmp_path}/warc").collect()}
+    assert rows == {n: None if n == max(numbers) else max(numbers) for n in numbers}
+
+
+def test_archives_of_other_crawlers_are_read(spark, tmp_path):
+    # made-up records as other crawlers write them
+    def record(fields: dict, block: bytes) -> bytes:
+        lines = ["WARC/1.1", *(f"{k}: {v}" for k, v in fields.items()), f"Content-Length: {len(block)}", "", ""]
+        return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
+
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<html>"
+    data = record({"WARC-Type": "warcinfo", "WARC-Record-ID": "<urn:uuid:1>"}, b"software: other\r\n")
+    data += record({"WARC-Type": "request", "WARC-Record-ID": "<a:2>", "WARC-Target-URI": "http://a.test"}, b"GET / HTTP/1.1\r\n\r\n")
+    data += record({"WARC-Type": "response", "WARC-Record-ID": "<a:3>", "WARC-Payload-Digest": "md5:0"}, page)
+    data += record({"WARC-Type": "revisit", "WARC-Refers-To": "<a:3>", "WARC-Payload-Digest": "sha1:ABC"}, page[:-6])
+    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(data))
+    rows = warc.read_warc(spark, str(tmp_path)).collect()
+    assert [r.record_type for r in rows] == ["warcinfo", "request", "response", "revisit"]
+    assert rows[2].payload == b"<html>" and rows[2].payload_digest == warc.payload_digest(b"<html>")
+    assert (rows[3].refers_to_id, rows[3].payload_bytes, rows[3].payload_digest) == ("<a:3>", None, "ABC")
+    assert all(r.number is None for r in rows)
 
 
 ARC_FIELDS = {
