@@ -35,6 +35,9 @@ class LineRuns:
     def add(self, lines: DataFrame) -> None:
         """Adds a batch: one ``line_hash`` row per document and distinct line."""
         counts = lines.groupBy("line_hash").agg(F.count("*").alias("n_docs"))
+        if self.settled:
+            # stored first, or Spark would join the single rows and gather those of a common line
+            counts = stored(counts, "line-counts")
         for run in self.settled:
             counts = counts.join(run.hint("merge"), "line_hash", "left_anti")
         self._place(self._write(counts), 0)
