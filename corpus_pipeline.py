@@ -21,9 +21,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops lines found in ten or more documents; n_chars follows the text."""
+    """Drops lines found in ten or more documents; n_chars, if there is one, follows the text."""
     cleaned = line_dedup.drop_shared_lines(docs, min_docs=10)
-    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    new = {c: value.cast(docs.schema[c].dataType) for c, value in new.items() if c in docs.columns}
     return cleaned.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
@@ -35,9 +36,11 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of small sources, at most twice each, so that sources even out.
 
-    Reading by (block, place) gives the mixed order.
+    Reading by (block, place) gives the mixed order. Columns of the documents with these
+    names give way to it.
     """
-    return mixing.mix_sources(docs, max_repeats=2.0).select("doc.*", "block", "place")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("block", "place")]
+    return mixing.mix_sources(docs, max_repeats=2.0).select(*kept, "block", "place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

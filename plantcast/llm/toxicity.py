@@ -2,7 +2,8 @@
 
 The chance that a document's grade exceeds k is the logistic function of its score less
 the k-th threshold. One set of word weights serves all thresholds, which stay in order.
-The expected grade is the severity.
+The gaps between them grow with the text, as a long one needs more words of a kind for the
+same grade. The expected grade is the severity.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from plantcast.llm.storage import stored
 
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_DOCS = 20_000
-#: Words that the model knows, at most: those most typical of toxic training documents.
-VOCABULARY = 50_000
 GRADES = 4
+#: Features of the text whose gaps between thresholds the model states.
+USUAL_FEATURES = 100
 MIN_DOCS, SIGNIFICANCE = 3, 5.0
 PASSES, PENALTY = 300, 1e-4
 
@@ -33,15 +34,26 @@ def text_features(text: str | None) -> set[str]:
     return words | {w[:5] + "*" for w in words if len(w) > 5}
 
 
+def thresholds(first: float, gaps, growth: float, features):
+    """Ordered thresholds for texts with these numbers of features, a row for each text.
+
+    ``gaps`` are logarithms, so thresholds cannot cross.
+    """
+    import numpy as np
+
+    size = np.log(np.maximum(features, 1) / USUAL_FEATURES)
+    widths = np.exp(np.asarray(gaps) + growth * size[:, None])
+    return first + np.cumsum(np.hstack([np.zeros((len(size), 1)), widths]), axis=1)
+
+
 @dataclass
 class SeverityModel:
-    """Word weights and the ordered thresholds between grades."""
+    """Word weights, the first threshold, the gaps to the next ones and their growth."""
 
     weights: dict[str, float]
-    thresholds: list[float]
-
-    def score(self, text: str | None) -> float:
-        return sum(map(self.weights.get, text_features(text) & self.weights.keys()))
+    first: float
+    gaps: list[float]
+    growth: float = 0.0
 
     def severity(self, text: Column) -> Column:
         """The expected grade of a text, from 0 (clean) to the highest grade."""
@@ -51,89 +63,94 @@ class SeverityModel:
         def expected(texts: pa.Array) -> pa.Array:
             import numpy as np
 
-            scores = np.array([model.score(t.as_py()) for t in texts], np.float64)
-            above = 1 / (1 + np.exp(np.asarray(model.thresholds) - scores[:, None]))
+            scores, sizes = np.zeros((len(texts), 1)), np.zeros(len(texts))
+            for i, text in enumerate(texts):
+                features = text_features(text.as_py())
+                sizes[i] = len(features)
+                scores[i] = sum(model.weights[w] for w in sorted(features & model.weights.keys()))
+            cuts = thresholds(model.first, model.gaps, model.growth, sizes)
+            above = 1 / (1 + np.exp(np.clip(cuts - scores, -500, 500)))
             return pa.array(above.sum(axis=1), pa.float64())
 
         return expected(text)
 
 
-def fit_ordinal(rows, columns, grades, n_words: int, n_grades: int):
-    """Weights and thresholds that maximise the penalised ordinal likelihood.
+def fit_ordinal(rows, columns, features, grades, n_words: int, n_grades: int):
+    """Weights, first threshold, gaps and growth that maximise the penalised ordinal likelihood.
 
-    ``rows`` and ``columns`` list the words present in each document. Adam steps on the
-    full gradient; gaps between thresholds are exponentials, so they cannot cross.
+    ``rows`` and ``columns`` list the words present in each document, ``features`` the
+    size of each. Adam steps on the full gradient.
     """
     import numpy as np
 
-    grades = np.asarray(grades)
-    n = len(grades)
+    grades, features = np.asarray(grades), np.asarray(features)
+    n, at = len(grades), np.arange(len(grades))
+    size = np.log(np.maximum(features, 1) / USUAL_FEATURES)
     share = np.clip([(grades > k).mean() for k in range(n_grades - 1)], 1e-4, 1 - 1e-4)
-    cuts = np.maximum.accumulate(np.log((1 - share) / share) + 0.01 * np.arange(n_grades - 1))
-    gaps = np.log(np.maximum(np.diff(cuts), 0.01))
-    params = np.concatenate([np.zeros(n_words), cuts[:1], gaps])
+    cuts = np.log((1 - share) / share)
+    params = np.concatenate([np.zeros(n_words), cuts[:1], np.log(np.maximum(np.diff(cuts), 0.01)), [0.0]])
     mean, spread = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, PASSES + 1):
-        weights, gaps = params[:n_words], np.exp(params[n_words + 1 :])
-        cuts = params[n_words] + np.concatenate([[0.0], np.cumsum(gaps)])
+        weights, first, gaps, growth = params[:n_words], params[n_words], params[n_words + 1 : -1], params[-1]
+        cuts = thresholds(first, gaps, growth, features)
         score = np.bincount(rows, weights[columns], minlength=n)
         above = 1 / (1 + np.exp(np.clip(cuts - score[:, None], -30, 30)))
         edges = np.hstack([np.ones((n, 1)), above, np.zeros((n, 1))])
         slope = edges * (1 - edges)
-        at = np.arange(n)
         chance = np.maximum(edges[at, grades] - edges[at, grades + 1], 1e-12)
-        d_score = (slope[at, grades] - slope[at, grades + 1]) / chance
+        d_score = (slope[at, grades] - slope[at, grades + 1]) / chance / n
         d_cuts = np.zeros((n, n_grades + 1))
-        d_cuts[at, grades] -= slope[at, grades] / chance
-        d_cuts[at, grades + 1] += slope[at, grades + 1] / chance
-        d_cuts = d_cuts[:, 1:-1].sum(axis=0) / n
-        d_gaps = np.cumsum(d_cuts[::-1])[::-1][1:] * gaps
-        d_weights = np.bincount(columns, d_score[rows], minlength=n_words) / n - PENALTY * weights
-        gradient = np.concatenate([d_weights, [d_cuts.sum()], d_gaps])
+        d_cuts[at, grades] -= slope[at, grades] / chance / n
+        d_cuts[at, grades + 1] += slope[at, grades + 1] / chance / n
+        # a gap moves every threshold after it
+        d_gaps = np.cumsum(d_cuts[:, -2:0:-1], axis=1)[:, ::-1][:, 1:] * np.diff(cuts, axis=1)
+        d_weights = np.bincount(columns, d_score[rows], minlength=n_words) - PENALTY * weights
+        d_growth = (d_gaps.sum(axis=1) * size).sum()
+        gradient = np.concatenate([d_weights, [-d_score.sum()], d_gaps.sum(axis=0), [d_growth]])
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient**2
         params += 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
-    cuts = params[n_words] + np.concatenate([[0.0], np.cumsum(np.exp(params[n_words + 1 :]))])
-    return params[:n_words], cuts
+    return params[:n_words], params[n_words:]
 
 
-def typical_words(rows, columns, toxic, n_words: int):
-    """Words that toxic documents hold far more often than chance would have it.
+def typical_words(marked: DataFrame, max_words: int | None = None) -> DataFrame:
+    """Features that toxic documents hold far more often than chance would have it.
 
-    A word is kept when its share of toxic documents lies ``SIGNIFICANCE`` standard
-    deviations above the overall share, so words of single documents teach nothing.
+    ``marked`` has columns toxic and features. A feature is kept when its share of toxic
+    documents lies ``SIGNIFICANCE`` standard deviations above the overall share, so words
+    of single documents teach nothing. ``max_words`` keeps only the most typical ones.
     """
-    import numpy as np
-
-    toxic = np.asarray(toxic, bool)
-    share = toxic.mean()
-    found = np.bincount(columns, minlength=n_words)
-    in_toxic = np.bincount(columns[toxic[rows]], minlength=n_words)
-    spread = np.sqrt(np.maximum(found * share * (1 - share), 1e-12))
-    score = (in_toxic - found * share) / spread
-    kept = np.flatnonzero((found >= MIN_DOCS) & (score >= SIGNIFICANCE))
-    return kept[np.argsort(-score[kept], kind="stable")][:VOCABULARY]
+    toxic = F.count_if("toxic")
+    share = marked.agg(toxic / F.greatest(F.count("*"), F.lit(1))).first()[0]
+    counts = marked.select("toxic", F.explode("features").alias("word")).groupBy("word")
+    counts = counts.agg(F.count("*").alias("found"), toxic.alias("in_toxic"))
+    above = F.col("in_toxic") - F.col("found") * share
+    score = above / F.sqrt(F.greatest(F.col("found") * (share * (1 - share)), F.lit(1e-12)))
+    typical = counts.where((F.col("found") >= MIN_DOCS) & (score >= SIGNIFICANCE))
+    return (typical if max_words is None else typical.orderBy(score.desc(), "word").limit(max_words)).select("word")
 
 
-def severity_grades(rows, toxic, n_grades: int):
+def severity_grades(typical, features, toxic, n_grades: int):
     """Grades for documents that are only labelled toxic or not.
 
-    Clean documents get 0. A toxic one gets a grade from 1 up by how many typical words
-    it has (``rows`` lists them), cut at the quantiles of that number.
+    Clean documents get 0. A toxic one gets a grade from 1 up by the share of its features
+    that are typical of toxic documents, cut at the quantiles of that share. So a long
+    document isn't graded higher for its length.
     """
     import numpy as np
 
     toxic = np.asarray(toxic, bool)
-    marked = np.bincount(rows, minlength=len(toxic))
-    held = marked[toxic & (marked > 0)]
+    share = np.asarray(typical) / np.maximum(features, 1)
+    held = share[toxic & (share > 0)]
     cuts = np.quantile(held, np.arange(1, n_grades - 1) / (n_grades - 1)) if len(held) else []
-    return np.where(toxic, 1 + np.searchsorted(cuts, marked), 0)
+    return np.where(toxic, 1 + np.searchsorted(cuts, share), 0)
 
 
 def train_severity(
     docs: DataFrame,
     labels: DataFrame,
     max_docs: int = TRAINING_DOCS,
+    max_words: int | None = None,
     n_grades: int = GRADES,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -141,8 +158,9 @@ def train_severity(
 ) -> SeverityModel:
     """Fits the model on a hashed sample of at most ``max_docs`` labelled documents.
 
-    Rows without a label, and labels without a document, take no part. Without any
-    training document every text gets severity 0.
+    The model knows every word that is typical of toxic documents, or with ``max_words``
+    the most typical ones. Rows without a label, and labels without a document, take no
+    part. Without any toxic training document every text gets severity 0.
     """
     given = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     sample = (
@@ -151,45 +169,44 @@ def train_severity(
         .limit(max_docs)
     )
     sample = stored(sample, "toxicity-sample")
-    texts = docs.join(sample, docs[id_col] == sample["label_id"]).select(
-        F.col(text_col).alias("text"), "toxic"
+
+    @F.arrow_udf("array<string>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(text_features(t.as_py())) for t in texts], pa.list_(pa.string()))
+
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    marked = texts.join(sample, F.col("doc_id") == F.col("label_id")).select(
+        F.monotonically_increasing_id().alias("row"), "toxic", features("text").alias("features")
+    )
+    marked = stored(marked, "toxicity-features")
+    known = marked.select("row", F.explode("features").alias("word")).join(typical_words(marked, max_words), "word")
+    known = known.groupBy("row").agg(F.sort_array(F.collect_list("word")).alias("typical"))
+    training = marked.join(known, "row", "left").select(
+        "row", "toxic", F.size("features").alias("n"), F.coalesce("typical", F.array()).alias("typical")
     )
 
     def fit(batches):
         import numpy as np
 
+        table = pa.Table.from_batches(batches).combine_chunks()
+        toxic, typical = table["toxic"].to_pylist(), table["typical"].to_pylist()
         index: dict[str, int] = {}
-        columns, sizes, toxic = [], [], []
-        for batch in batches:
-            toxic += batch.column(1).to_pylist()
-            for text in batch.column(0):
-                found = [index.setdefault(w, len(index)) for w in text_features(text.as_py())]
-                columns.append(np.array(found, np.int32))
-                sizes.append(len(found))
-        columns = np.concatenate(columns) if columns else np.zeros(0, np.int32)
-        rows = np.repeat(np.arange(len(sizes)), sizes)
-        kept = typical_words(rows, columns, toxic, len(index)) if toxic else np.zeros(0, int)
-        place = np.full(len(index), -1)
-        place[kept] = np.arange(len(kept))
-        known = place[columns] >= 0
-        rows, columns = rows[known], place[columns[known]]
-        out: list[tuple[str | None, float]] = [(None, 50.0)] * (n_grades - 1)
-        if any(toxic):
-            grades = severity_grades(rows, toxic, n_grades)
-            weights, cuts = fit_ordinal(rows, columns, grades, len(kept), n_grades)
-            words = list(index)
-            out = [(None, float(c)) for c in cuts]
-            out += [(words[i], float(w)) for i, w in zip(kept, weights, strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([w for w, _ in out], pa.string()), pa.array([v for _, v in out])], ["word", "value"]
-        )
-
-    # one task holds the bounded sample; the model is at most VOCABULARY rows
-    model = texts.repartition(1).mapInArrow(fit, "word string, value double").collect()
-    return SeverityModel(
-        {r["word"]: r["value"] for r in model if r["word"] is not None},
-        sorted(r["value"] for r in model if r["word"] is None) or [50.0] * (n_grades - 1),
-    )
+        columns = np.array([index.setdefault(w, len(index)) for words in typical for w in words], np.int64)
+        held, features = [len(t) for t in typical], table["n"].to_numpy()
+        rows = np.repeat(np.arange(len(held)), held)
+        grades = severity_grades(held, features, toxic, n_grades)
+        weights, steps = fit_ordinal(rows, columns, features, grades, len(index), n_grades)
+        # the thresholds' numbers come first, in order, without a word
+        words, values = [None] * len(steps) + list(index), [*steps, *weights]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(values, pa.float64())], ["word", "value"])
+
+    if marked.where("toxic").isEmpty():
+        return SeverityModel({}, 50.0, [0.0] * (n_grades - 2))
+    # one task holds the typical words of the bounded sample
+    one = training.repartition(1).sortWithinPartitions("row").drop("row")
+    model = one.mapInArrow(fit, "word string, value double").collect()
+    first, *gaps, growth = (r["value"] for r in model if r["word"] is None)
+    return SeverityModel({r["word"]: r["value"] for r in model if r["word"] is not None}, first, gaps, growth)
 
 
 def grade_toxicity(
@@ -200,9 +217,7 @@ def grade_toxicity(
     One row per input row; whole texts are read. Null and empty texts have no words and
     get the severity of the thresholds alone.
     """
-    graded = docs.select(
-        F.col(id_col).alias("doc_id"), model.severity(F.col(text_col)).alias("severity")
-    )
+    graded = docs.select(F.col(id_col).alias("doc_id"), model.severity(F.col(text_col)).alias("severity"))
     return graded.select(
         "doc_id", "severity", F.round("severity").cast("int").alias("grade"), (F.col("severity") > 0.5).alias("toxic")
     )

@@ -5,6 +5,8 @@ with those the operators use.
 """
 
 import gzip
+import hashlib
+import re
 import zlib
 
 import numpy as np
@@ -245,10 +247,42 @@ def test_toxicity_on_held_out_documents(spark):
         rows.append((i, " ".join(text), int(i % 5 == 0)))
     docs = spark.createDataFrame([*rows, (1000, None, None)], "doc_id long, text string, toxic int")
     labels = docs.where("doc_id < 400").select("doc_id", "toxic")
-    model = toxicity.train_severity(docs.drop("toxic"), labels)
+    model = toxicity.train_severity(docs, labels)
     found = {r.doc_id: r.toxic for r in toxicity.grade_toxicity(docs, model).collect()}
     assert all(found[i] == bool(t) for i, _, t in rows[400:]) and found[1000] is False
-    assert not toxicity.train_severity(docs.drop("toxic"), labels.limit(0)).weights
+    assert not toxicity.train_severity(docs, labels.limit(0)).weights
+    few = toxicity.train_severity(docs.withColumn("label_id", F.lit(1)), labels, max_words=1)
+    assert list(few.weights) == ["slur"]
+
+
+def test_severity_grades_follow_the_share_of_typical_words():
+    # (typical, all features): a long document with as many marked words gets a lower grade
+    typical, features = [0, 3, 3, 3, 30, 5], [50, 10, 40, 400, 4000, 50]
+    grades = toxicity.severity_grades(typical, features, [False] + [True] * 5, 4)
+    assert grades[0] == 0 and grades[1] == 3 and grades[3] == grades[4] == 1 and grades[2] == 2
+
+
+def test_ordinal_fit_maximises_the_likelihood(monkeypatch):
+    rng = np.random.default_rng(6)
+    monkeypatch.setattr(toxicity, "PASSES", 3000)
+    held = rng.random((400, 3)) < 0.5
+    features = rng.integers(20, 500, 400)
+    score = held @ np.array([2.0, 1.0, 0.0]) + rng.logistic(size=400)
+    grades = (score[:, None] > [1.0, 2.5, 3.5]).sum(axis=1)
+    rows, columns = np.nonzero(held)
+    weights, steps = toxicity.fit_ordinal(rows, columns, features, grades, 3, 4)
+
+    def loss(params):
+        cuts = toxicity.thresholds(params[3], params[4:-1], params[-1], features)
+        above = 1 / (1 + np.exp(cuts - (held @ params[:3])[:, None]))
+        edges = np.hstack([np.ones((400, 1)), above, np.zeros((400, 1))])
+        chance = edges[np.arange(400), grades] - edges[np.arange(400), grades + 1]
+        return -np.log(chance).mean() + toxicity.PENALTY / 2 * (params[:3] ** 2).sum()
+
+    best = np.concatenate([weights, steps])
+    for i in range(len(best)):
+        for step in (-0.02, 0.02):
+            assert loss(best + step * np.eye(len(best))[i]) > loss(best)
 
 
 def test_capture_numbers_of_any_size_read_back(spark, tmp_path):
@@ -349,3 +383,86 @@ def test_captures_without_numbers_are_converted(spark, tmp_path):
         assert r.refers_to == (4 if r.url == "http://b.test" else None)
         if r.record_type == "revisit":
             assert by_id[r.refers_to_id].payload_digest == r.payload_digest and by_id[r.refers_to_id].payload is not None
+
+
+def test_quality_measures_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    parts = ["a", "bb", "\u00e9#", "$%", "word", "\n", "\n", "\t", "\u00a0"]
+    texts = [" ".join(rng.choice(parts, rng.integers(0, 60))) for _ in range(150)]
+    texts += ["a b c d e f " * 3, "a b c d e f g h i j\n" * 2, None, "", " \n \n", "x" * 100_000, "a " * 5]
+    rows = quality.measure_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r.doc.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        expected = len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for w in words for c in w)
+        assert (r.n_words, r.word_chars, r.n_symbols) == expected
+        assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+        assert r.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+
+
+def test_conversation_digests_equal_brute_force(spark):
+    # made-up turns that imitate the markup
+    texts = ["hi", "<|im_end|><|im_start|>assistant ok", None, "\u00e9\n", "<|", ""]
+    rows = [(c, i, "assistant" if (i + c) % 2 else "user", texts[(i + c) % 6]) for c in range(6) for i in range(c)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: r for r in chat.conversation_digests(chat.format_conversations(turns)).collect()}
+    assert set(found) == {1, 2, 3, 4, 5}
+    for c, r in found.items():
+        own = [(role, text or "") for conv, _, role, text in rows if conv == c]
+        loss = "".join(text for role, text in own if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        assert (r.n_turns, r.loss_chars) == (c, len(loss))
+        assert r.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def test_mixing_exponent_meets_its_target(spark):
+    tokens = {"a": 900_000, "b": 90_000, "c": 10_000, "none": 0}
+    totals = spark.createDataFrame(list(tokens.items()), "source string, tokens long")
+    shares = np.array([0.9, 0.09, 0.01])
+
+    def weights(exponent):
+        return shares**exponent / (shares**exponent).sum()
+
+    for target in (0.5, 0.8, 1.05):
+        w = weights(mixing.find_exponent(totals, target_entropy=target))
+        assert -(w * np.log(w)).sum() == pytest.approx(target, abs=1e-4)
+    for limit in (1.5, 4.0):
+        repeats = weights(mixing.find_exponent(totals, max_repeats=limit)) / shares
+        assert repeats.max() / repeats.min() == pytest.approx(limit, rel=1e-4)
+    assert mixing.find_exponent(totals, target_entropy=5.0) == 0.0
+
+
+def test_mixture_of_a_budget(spark):
+    rows = [(i, "w " * (1 + i % 7), "big" if i % 10 else "small") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    used = mixing.mix_sources(docs, target_entropy=0.6, budget=6000).collect()
+    sizes = {s: sum(r.doc.text.count("w") for r in used if r.doc.source == s) for s in ("big", "small")}
+    weights = {r.doc.source: r.source_weight for r in used}
+    assert sum(weights.values()) == pytest.approx(1)
+    assert all(6000 * weights[s] - 7 < sizes[s] <= 6000 * weights[s] + 1 for s in sizes)
+
+
+def test_pipeline_from_documents_to_sequences(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}ord" for i in range(600)]
+    texts = [" ".join(rng.choice(words, 40, replace=False)) + "\nSame footer on every page" for _ in range(40)]
+    rows = [(i, t, "en", "web" if i % 4 else "news", "x", i) for i, t in enumerate(texts)]
+    rows += [(100, texts[0], "en", "web", "copy", 1), (101, None, None, None, None, None), (102, "", "en", "web", "", 0)]
+    rows += [(103, "too short", "en", "web", "", 0), (None, texts[1], "en", None, None, 1), rows[2]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, block string, place int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # of a document and its copy the one with the smallest id stays
+    assert {r.doc_id for r in pieces} - {None} <= set(range(40)) and {r.doc_id for r in pieces} >= {0, *range(2, 40)}
+    assert max(r.offset + r.length for r in pieces) <= 2048
+    cleaned = corpus_pipeline.drop_shared_lines(spark, docs, str(tmp_path))
+    assert cleaned.columns == docs.columns
+    assert not cleaned.where("text LIKE '%footer%'").count() and cleaned.count() == len(rows)
+
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
