@@ -28,6 +28,8 @@ RECORD_END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 #: Headers of this converter's records, for what the standard has no field for.
 PAYLOAD_LENGTH, NUMBER, REFERS_TO_NUMBER = "Payload-Length", "Capture-Number", "Refers-To-Capture-Number"
+#: zlib's level four takes half the time of its default six for archives a twentieth larger.
+GZIP_LEVEL = "FOUR"
 #: The last bits of a capture's number are part of its record id.
 NUMBER_BITS = 62
 
@@ -235,7 +237,8 @@ def convert_arc(
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     records = told.mapInArrow(build, "record binary").select(F.col("record").cast("string"))
-    records.write.option("lineSep", RECORD_END).option("compression", "gzip").text(warc_folder)
+    packed = records.write.option("compression", "gzip").option("zlib.compress.level", GZIP_LEVEL)
+    packed.option("lineSep", RECORD_END).text(warc_folder)
 
 
 def warc_records(stream: _Stream) -> Iterator[tuple[dict[str, str], bytes]]:
