@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantcast.operators.scaling import StandardScaling, fit_standard_scaling
-from plantcast.session import ship_by_value
+from plantcast.session import ensure_checkpoint_dir, ship_by_value
 
 GBT_ROUNDS = 300
 GBT_DEPTH = 4
@@ -30,8 +30,10 @@ GBT_RATE = 0.05
 GBT_SEED = 42
 # Feature that only the anchor rows of the training table set; see ``with_anchor_rows``.
 ANCHOR = "_anchor"
-# Training rows a partition holds at least: each tree level is a job over all partitions.
+# Training rows a partition holds at least, as long as the cluster has cores for more.
 ROWS_PER_PARTITION = 20_000
+# Training rows a partition holds at most, so that it fits into a task's memory.
+MOST_ROWS_PER_PARTITION = 1_000_000
 # MLlib trees have no leaf-value L2 penalty (the nightly model used strength 5); a
 # floor of as many rows per leaf is the nearest MLlib control.
 GBT_MIN_LEAF_ROWS = 5
@@ -193,6 +195,15 @@ def with_anchor_rows(rows: DataFrame, depth: int, min_leaf_rows: int) -> DataFra
     return both.select(*features, F.col(ANCHOR).alias(ANCHOR, metadata=groups), "_label")
 
 
+def training_partitions(rows: int, cores: int) -> int:
+    """Partitions for boosting on so many rows.
+
+    Each tree level is a job that shuffles from all partitions to as many, so more of them
+    than cores only add small tasks, 1,200 times over for 300 trees.
+    """
+    return max(min(1 + rows // ROWS_PER_PARTITION, cores), -(-rows // MOST_ROWS_PER_PARTITION))
+
+
 def fit_forecaster(
     train: DataFrame,
     feature_names: Sequence[str],
@@ -223,12 +234,12 @@ def fit_forecaster(
         subsamplingRate=1.0,
         minInstancesPerNode=min_leaf_rows,
     )
-    rows = assembled.select("_features", "_label").cache()
-    try:
-        model = gbt.fit(rows.coalesce(1 + rows.count() // ROWS_PER_PARTITION))
-    finally:
-        rows.unpersist()
-    return FittedForecaster(names, scaling, model, target)
+    rows = assembled.select("_features", "_label")
+    parts = training_partitions(train.count(), train.sparkSession.sparkContext.defaultParallelism)
+    # dealt out evenly, and stored so that the tasks of every tree carry no plan of the features
+    dealt = rows.coalesce(1) if parts == 1 else rows.repartition(parts)
+    ensure_checkpoint_dir(train.sparkSession)
+    return FittedForecaster(names, scaling, gbt.fit(dealt.checkpoint()), target)
 
 
 def shift_left_append(x: np.ndarray, prediction: np.ndarray) -> np.ndarray:
