@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from plantcast.operators.model import (
 from plantcast.operators.selection import UnusableTargetError
 from plantcast.operators.windows import complete_rows, derived_target_columns, latest_rows, target_window_features
 from plantcast.plans.features import FeatureSpec, apply_features, build_features, require_feature_rows
-from plantcast.session import path_exists
+from plantcast.session import path_exists, side_by_side
 from plantcast.sources.forecast_store import ForecastStore
 
 
@@ -198,29 +198,30 @@ def backtest(
     """
     daily = daily.cache()
     last = require_feature_rows(build_features(daily, listed_holidays)[0]).agg(F.max("day")).first()[0]
-    runs = []
-    for days in days_back:
-        cutoff = last - dt.timedelta(days=days)
+
+    def forecast_as_of(cutoff: dt.date) -> DataFrame | None:
         known = daily.where(F.col("day") <= F.lit(cutoff))
         if known.isEmpty():
-            continue
+            return None
         try:
             table, spec = build_features(known, listed_holidays)
         except UnusableTargetError:  # too little was known by then
-            continue
+            return None
         table = table.cache()
         mean = table.where(F.col("split") == "train").agg(F.avg("oee")).first()[0]
         if mean is None:
-            continue
+            return None
         model = fit_on_features(table, spec, f"{model_dir}/{cutoff}", rounds)
-        runs.append(
-            forecast_from_model(spark, model, horizon).select(
-                F.lit(cutoff).alias("cutoff"),
-                "forecast_date",
-                F.col("oee").alias("forecast_oee"),
-                F.lit(mean).alias("mean_oee"),
-            )
+        return forecast_from_model(spark, model, horizon).select(
+            F.lit(cutoff).alias("cutoff"),
+            "forecast_date",
+            F.col("oee").alias("forecast_oee"),
+            F.lit(mean).alias("mean_oee"),
         )
+
+    cutoffs = [last - dt.timedelta(days=days) for days in days_back]
+    found = side_by_side(spark, [partial(forecast_as_of, cutoff) for cutoff in cutoffs])
+    runs = [run for run in found if run is not None]
     if not runs:
         raise ValueError("no cut-off has training rows; the daily table is too short for a backtest")
     actual = daily.select(F.col("day").alias("forecast_date"), F.col("oee").alias("actual_oee"))

@@ -9,10 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 def build_session(
     master: str = "local[*]",
@@ -128,6 +134,15 @@ def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Results of independent functions, in order, whose Spark jobs share the cluster at once.
+
+    Meant for a few long chains of small jobs, such as boosting, which leave most cores idle.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
+
+
 def ship_by_value(*modules) -> None:
     """Send this package's functions to Python workers by value.
 

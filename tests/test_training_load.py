@@ -1,8 +1,12 @@
 """Boosting is a long chain of small jobs: its tasks and chains must fit the cluster."""
 
+import datetime as dt
+import threading
+
 from pyspark.sql import functions as F
 
 from plantcast.operators import model as M
+from plantcast.plans import forecasting as FJ
 
 
 def test_more_training_rows_do_not_mean_more_tasks_than_cores(spark, monkeypatch):
@@ -13,3 +17,15 @@ def test_more_training_rows_do_not_mean_more_tasks_than_cores(spark, monkeypatch
     M.fit_forecaster(rows, ["x"])
     anchors = M.GBT_DEPTH * M.GBT_MIN_LEAF_ROWS
     assert seen == [(spark.sparkContext.defaultParallelism, 4000 + anchors)]
+
+
+def test_backtest_fits_its_cutoffs_side_by_side(spark, monkeypatch):
+    days = spark.range(400).select(F.date_add(F.lit("2025-01-01"), F.col("id").cast("int")).alias("day"), F.lit(0.5).alias("oee"))
+    together = threading.Barrier(3)
+    monkeypatch.setattr(FJ, "build_features", lambda daily, holidays: (daily.withColumn("split", F.lit("train")), None))
+    monkeypatch.setattr(FJ, "fit_on_features", lambda *args: together.wait(60))
+    ahead = days.limit(1).select(F.col("day").alias("forecast_date"), "oee")
+    monkeypatch.setattr(FJ, "forecast_from_model", lambda *args: ahead)
+    found = FJ.backtest(spark, days, None, "unused").collect()
+    last = dt.date(2025, 1, 1) + dt.timedelta(days=399)
+    assert {r.cutoff for r in found} == {last - dt.timedelta(days=n) for n in (60, 120, 180)}
