@@ -8,6 +8,7 @@ new folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from plantcast.plans import forecasting as FJ
 from plantcast.plans import leak_free as LF
 from plantcast.plans.features import build_features as feature_table
 from plantcast.plans.nightly import nightly_run as run_night
-from plantcast.session import ensure_checkpoint_dir, workspace_dir
+from plantcast.session import ensure_checkpoint_dir, side_by_side, workspace_dir
 from plantcast.sources import tables as TB
 from plantcast.sources.forecast_store import ForecastStore, export_csv
 from plantcast.sources.sheet import read_machine_sheet
@@ -609,8 +610,11 @@ def forecast_recursion_drift(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int = 300
 ) -> DataFrame:
     """The recursive forecast against one-step predictions, for the plant and each machine."""
-    plant = FJ.recursion_drift(spark, _plant_model(spark, source_dir, output_dir and f"{output_dir}/plant", rounds))
-    fleet = FJ.recursion_drift(spark, _fleet_model(spark, source_dir, output_dir and f"{output_dir}/fleet", rounds))
+    fits = [
+        partial(fit, spark, source_dir, output_dir and f"{output_dir}/{name}", rounds)
+        for name, fit in (("plant", _plant_model), ("fleet", _fleet_model))
+    ]
+    plant, fleet = (FJ.recursion_drift(spark, model) for model in side_by_side(spark, fits))
     return fleet.unionByName(plant.withColumn("machine_id", F.lit(None).cast("string")))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantcast.operators import model as M
 from plantcast.plans import forecasting as FJ
+from plantcast.plans import queries as Q
 
 
 def test_more_training_rows_do_not_mean_more_tasks_than_cores(spark, monkeypatch):
@@ -29,3 +30,16 @@ def test_backtest_fits_its_cutoffs_side_by_side(spark, monkeypatch):
     found = FJ.backtest(spark, days, None, "unused").collect()
     last = dt.date(2025, 1, 1) + dt.timedelta(days=399)
     assert {r.cutoff for r in found} == {last - dt.timedelta(days=n) for n in (60, 120, 180)}
+
+
+def test_plant_and_fleet_models_are_fitted_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(2)
+    for name in ("_plant_model", "_fleet_model"):
+        monkeypatch.setattr(Q, name, lambda *args, name=name: (together.wait(60), name)[1])
+    drift = {
+        "_plant_model": spark.createDataFrame([(1,)], "step int"),
+        "_fleet_model": spark.createDataFrame([("a", 1)], "machine_id string, step int"),
+    }
+    monkeypatch.setattr(FJ, "recursion_drift", lambda spark, model: drift[model])
+    found = Q.forecast_recursion_drift(spark, "unused")
+    assert {(r.machine_id, r.step) for r in found.collect()} == {("a", 1), (None, 1)}
