@@ -89,25 +89,25 @@ def label_readings(clean: DataFrame, machines: DataFrame, tags: DataFrame) -> Da
 def pivot_signals(readings: DataFrame, state_names: Sequence[str]) -> DataFrame:
     """Wide table: one row per (machine, second), one hours column per catalog state.
 
-    De-duplication and pivot run as one aggregation: for each state, ``max_by`` over
-    ``seq`` restricted to that state's rows keeps the value received last. A state
-    with no readings still gets its (all-null) column, in catalog order.
+    De-duplication and pivot run as one aggregation: for each state, the largest
+    (``seq``, value) of that state's rows has the value received last. A state with no
+    readings still gets its (all-null) column, in catalog order.
+
+    Readings are shuffled as they are and aggregated in key order. A hash aggregate would
+    hold two numbers per state for every second of a task's input.
     """
-    base = catalog_readings(readings, state_names).select(
+    keys = ["machine_id", "event_time"]
+    landed = catalog_readings(readings, state_names).select(
         "machine_id",
         truncate_to_second("event_time").alias("event_time"),
         "tag_name",
-        "value_ms",
-        "seq",
+        F.when(F.col("seq").isNotNull(), F.struct("seq", "value_ms")).alias("landed"),
     )
     aggs = [
-        (
-            F.max_by("value_ms", F.when(F.col("tag_name") == F.lit(name), F.col("seq")))
-            / F.lit(MS_PER_HOUR)
-        ).alias(name)
+        (F.max(F.when(F.col("tag_name") == F.lit(name), F.col("landed")))["value_ms"] / F.lit(MS_PER_HOUR)).alias(name)
         for name in state_names
     ]
-    return base.groupBy("machine_id", "event_time").agg(*aggs)
+    return landed.repartition(*keys).groupBy(*keys).agg(*aggs)
 
 
 def distinct_landed(readings: DataFrame) -> DataFrame:

@@ -104,6 +104,12 @@ def test_last_reading_wins_keeps_the_largest_seq(spark):
     assert got[0].event_time == dt.datetime(2024, 1, 1, 8, 0, 0)
 
 
+def test_pivot_holds_no_table_of_all_seconds(spark):
+    df = readings(spark, [(1, "m", "setup", dt.datetime(2026, 1, 1), 3.6e6)])
+    plan = R.pivot_signals(df, ["setup"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
+
+
 def test_pivot_keeps_catalog_columns_without_readings(spark):
     df = readings(spark, [(1, "m1", "setup", dt.datetime(2024, 1, 1, 8, 0, 0), 1800000.0)])
     wide = R.pivot_signals(df, ["serial_production", "setup"])
