@@ -78,6 +78,15 @@ def daily_schema(keys: Sequence[str]) -> T.StructType:
     return T.StructType(fields + [T.StructField("month", T.StringType())])
 
 
+def in_time_order(batch: DataFrame) -> DataFrame:
+    """Rows of a batch as they are stored, so that scans can skip by time.
+
+    They stay in the tasks that read them: a batch holds few months, and a shuffle would
+    write every raw row once more.
+    """
+    return batch.sortWithinPartitions("month", "event_time")
+
+
 def refresh_daily_oee(
     spark: SparkSession,
     landing_dir: str,
@@ -100,8 +109,7 @@ def refresh_daily_oee(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("month", month_label("event_time")).persist()
         try:
-            in_time = batch.hint("rebalance", "month").sortWithinPartitions("month", "event_time")
-            in_time.write.mode("append").partitionBy("month").parquet(raw_path)
+            in_time_order(batch).write.mode("append").partitionBy("month").parquet(raw_path)
             touched = batch.select(*keys, F.to_date("event_time").alias("day"), "month").distinct()
             touched = touched.checkpoint(eager=True)
         finally:

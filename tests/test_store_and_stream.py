@@ -14,7 +14,7 @@ from plantcast.operators import forecasts as FC
 from plantcast.operators import oee as O
 from plantcast.operators import readings as R
 from plantcast.sources.forecast_store import ForecastStore
-from plantcast.streaming.refresh import refresh_clean_readings, refresh_daily_oee
+from plantcast.streaming.refresh import in_time_order, refresh_clean_readings, refresh_daily_oee
 from tests.helpers import assert_same_rows, rows_of
 
 STATES = ["serial_production", "program_running", "powered_on", "setup", "repair"]
@@ -150,6 +150,12 @@ def test_daily_refresh_equals_a_full_rebuild_after_restart(spark, keys):
     assert_same_rows(rows_of(got.collect()), rows_of(expected.collect()), rel=1e-12)
 
 
+def test_raw_rows_are_stored_without_a_shuffle(spark):
+    batch = spark.createDataFrame([("2026-02", 2), ("2026-01", 1)], "month string, event_time long")
+    plan = in_time_order(batch)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Exchange" not in plan
+
+
 def test_readings_merge_equals_last_reading_wins(spark):
     df = landing_rows(spark)
     landing = tempfile.mkdtemp(prefix="landing-")
