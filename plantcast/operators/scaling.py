@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Values whose mean and deviation one pass over the rows works out.
+VALUES_PER_PASS = 16
+
 
 @dataclass
 class StandardScaling:
@@ -40,13 +43,24 @@ class StandardScaling:
         return StandardScaling(list(d["columns"]), list(d["means"]), list(d["stds"]))
 
 
+def moments(df: DataFrame, values: dict[str, Column]) -> tuple[dict[str, float], dict[str, float]]:
+    """Mean and population deviation of each value over the rows; 0 where there is none.
+
+    A pass takes a few values, as the JVM does not compile the code of an aggregate with
+    hundreds of functions. ``df`` should be cached.
+    """
+    means, stds = {}, {}
+    names = list(values)
+    for i in range(0, len(names), VALUES_PER_PASS):
+        some = names[i : i + VALUES_PER_PASS]
+        row = df.agg(*[f(values[c]) for c in some for f in (F.avg, F.stddev_pop)]).first()
+        means |= {c: float(m or 0.0) for c, m in zip(some, row[::2])}
+        stds |= {c: float(s or 0.0) for c, s in zip(some, row[1::2])}
+    return means, stds
+
+
 def fit_standard_scaling(train: DataFrame, columns: Sequence[str]) -> StandardScaling:
     """Mean and population deviation of each column over the given (training) rows."""
     columns = list(columns)
-    aggs = []
-    for c in columns:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    row = train.agg(*aggs).collect()[0]
-    means = [float(row[f"m_{c}"]) if row[f"m_{c}"] is not None else 0.0 for c in columns]
-    stds = [float(row[f"s_{c}"]) if row[f"s_{c}"] is not None else 0.0 for c in columns]
-    return StandardScaling(columns, means, stds)
+    means, stds = moments(train, {c: F.col(c) for c in columns})
+    return StandardScaling(columns, [means[c] for c in columns], [stds[c] for c in columns])

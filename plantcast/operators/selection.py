@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantcast.operators.scaling import moments
+
 SPARSE_SHARE = 0.7
 CORRELATION_CUT = 0.2
 LAMBDA_LOW = -10.0
@@ -212,12 +214,7 @@ def fit_power_scaling(df: DataFrame, columns: Sequence[str], **grid) -> PowerSca
         return PowerScaling({}, {}, {})
     lambdas = yeo_johnson_fit(long_form(df, [], columns), columns, **grid)
     exprs = {c: psi(F.col(c).cast("double"), F.lit(float(lambdas[c]))) for c in columns}
-    aggs = []
-    for c, e in exprs.items():
-        aggs += [F.avg(e).alias(f"m_{c}"), F.stddev_pop(e).alias(f"s_{c}")]
-    row = df.agg(*aggs).collect()[0]
-    means = {c: float(row[f"m_{c}"]) if row[f"m_{c}"] is not None else 0.0 for c in columns}
-    stds = {c: float(row[f"s_{c}"]) if row[f"s_{c}"] is not None else 0.0 for c in columns}
+    means, stds = moments(df, exprs)
     return PowerScaling(lambdas, means, stds)
 
 

@@ -4,6 +4,10 @@ Lags and rolling frames count rows, not calendar days: absent days are not fille
 rolling value needs a full frame of non-missing values, so one missing value blanks its
 own row and the next ``n - 1``. All window expressions of one call share one window
 spec, so Spark sorts each series once.
+
+Feature tables need lags and rolling values of many columns. ``series_features`` lets
+Spark gather each series and works them out with numpy, since window expressions add up
+every frame of every row again, in generated code too large for the JVM to compile.
 """
 
 from __future__ import annotations
@@ -11,8 +15,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from plantcast.session import ship_by_value
 
 LAGS = (1, 7, 14, 30, 60)
 WINDOWS = (7, 14, 30, 60)
@@ -70,6 +79,75 @@ def rolling_std(
     return daily.select(*keys, "day", *[c.alias(n) for n, c in cols.items()])
 
 
+def feature_names(column: str, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS) -> list[str]:
+    return [f"{column}_lag_{k}" for k in lags] + [f"{column}_{s}_{n}" for n in windows for s in ("mean", "std")]
+
+
+def rolling_moments(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample deviation of every ``n`` successive rows, column by column.
+
+    Frames are added up in row order, as Spark's ``avg`` and ``stddev_samp`` do it.
+    """
+    frames = len(values) - n + 1
+    total, centre, squares = (np.zeros((frames, values.shape[1])) for _ in range(3))
+    for k in range(n):
+        x = values[k : k + frames]
+        total += x
+        off = x - centre
+        step = off / (k + 1.0)
+        centre += step
+        squares += off * (off - step)
+    return total / n, np.sqrt(squares / (n - 1.0))
+
+
+def series_features(
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+) -> DataFrame:
+    """``df`` with the lags, rolling means and rolling deviations of several columns.
+
+    The same values as ``lag_columns`` and ``rolling_columns`` give.
+    """
+    ship_by_value()
+    columns = list(columns)
+    added = [name for c in columns for name in feature_names(c, lags, windows)]
+    schema = T.StructType([*df.schema.fields, *[T.StructField(name, T.DoubleType()) for name in added]])
+
+    def run(series: pa.Table) -> pa.Table:
+        series = series.sort_by("day").combine_chunks()
+        rows = series.num_rows
+        known = np.column_stack([series[c].is_valid().to_numpy() for c in columns])
+        values = np.column_stack([series[c].fill_null(0.0).to_numpy() for c in columns])
+        found = {}
+
+        def add(kind: str, start: int, new: np.ndarray, valid: np.ndarray) -> None:
+            """New values from row ``start`` on, and none before it."""
+            for i, c in enumerate(columns):
+                padded, missing = np.zeros(rows), np.ones(rows, dtype=bool)
+                padded[start:], missing[start:] = new[:, i], ~valid[:, i]
+                found[f"{c}_{kind}"] = pa.array(padded, mask=missing)
+
+        for k in lags:
+            kept = max(rows - k, 0)
+            add(f"lag_{k}", rows - kept, values[:kept], known[:kept])
+        count = np.vstack([np.zeros((1, len(columns)), dtype=int), known.cumsum(axis=0)])
+        for n in windows:
+            if rows < n:
+                start, mean, std, full = rows, values[:0], values[:0], known[:0]
+            else:
+                with np.errstate(all="ignore"):  # infinite hours stay infinite
+                    start, (mean, std) = n - 1, rolling_moments(values, n)
+                full = count[n:] - count[:-n] == n
+            add(f"mean_{n}", start, mean, full)
+            add(f"std_{n}", start, std, full)
+        return pa.table([*series.columns, *[found[name] for name in added]], names=[*series.column_names, *added])
+
+    return df.groupBy(*keys).applyInArrow(run, schema)
+
+
 def target_window_features(
     daily: DataFrame,
     keys: Sequence[str],
@@ -78,18 +156,14 @@ def target_window_features(
     windows: Sequence[int] = WINDOWS,
     also: Sequence[str] = (),
 ) -> DataFrame:
-    """Lags, then per window its mean and std, of one column, in one select; ``also`` is kept."""
-    feats = {**lag_columns(column, keys, lags), **rolling_columns(column, keys, windows)}
-    return daily.select(*keys, "day", column, *also, *[c.alias(n) for n, c in feats.items()])
+    """Lags, then per window its mean and std, of one column; ``also`` is kept."""
+    return series_features(daily.select(*keys, "day", column, *also), keys, [column], lags, windows)
 
 
 def derived_target_columns(
     column: str = "oee", lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> list[str]:
-    names = [f"{column}_lag_{k}" for k in lags]
-    for n in windows:
-        names += [f"{column}_mean_{n}", f"{column}_std_{n}"]
-    return names
+    return feature_names(column, lags, windows)
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:

@@ -21,7 +21,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.calendar import CALENDAR_COLUMNS, calendar_features, holiday_calendar
@@ -33,7 +33,7 @@ from plantcast.operators.windows import (
     chronological_split,
     complete_rows,
     require_rows,
-    series_window,
+    series_features,
 )
 from plantcast.states import RATIO_COLUMNS
 
@@ -96,26 +96,6 @@ def feature_columns(
     return names + list(CALENDAR_COLUMNS) + ["holiday"]
 
 
-def window_expressions(
-    columns: Sequence[str],
-    keys: Sequence[str],
-    lags: Sequence[int] = LAGS,
-    windows: Sequence[int] = WINDOWS,
-) -> dict[str, Column]:
-    """Lags and guarded rolling mean/std of several columns on one window spec."""
-    w = series_window(keys)
-    out: dict[str, Column] = {}
-    for c in columns:
-        for k in lags:
-            out[f"{c}_lag_{k}"] = F.lag(c, k).over(w)
-        for n in windows:
-            frame = w.rowsBetween(1 - n, 0)
-            full = F.count(c).over(frame) == F.lit(n)
-            out[f"{c}_mean_{n}"] = F.when(full, F.avg(c).over(frame))
-            out[f"{c}_std_{n}"] = F.when(full, F.stddev_samp(c).over(frame))
-    return out
-
-
 def candidate_columns(daily: DataFrame, keys: Sequence[str], target: str) -> list[str]:
     """State columns of the daily table that may become features (ratios excluded)."""
     skip = set(keys) | {"day", target} | set(RATIO_COLUMNS)
@@ -155,13 +135,7 @@ def apply_features(daily: DataFrame, listed_holidays: DataFrame, spec: FeatureSp
     if missing:
         raise ValueError(f"the daily table lacks columns that the features were fitted on: {', '.join(missing)}")
     transformed = spec.scaling.transform(daily.select(*keys, "day", *spec.kept_states, target))
-    windowed = transformed.select(
-        *keys,
-        "day",
-        target,
-        *spec.kept_states,
-        *[e.alias(n) for n, e in window_expressions([target] + spec.selected, keys).items()],
-    )
+    windowed = series_features(transformed, keys, [target] + spec.selected)
     years = holiday_calendar(daily.select("day"), listed_holidays)
     with_calendar = add_holiday_flag(calendar_features(windowed), years)
     complete = complete_rows(with_calendar, [target] + spec.feature_names)

@@ -1,13 +1,18 @@
 """The feature table's columns and order, real correlations and the strict selection cut."""
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plantcast import schemas
 from plantcast.operators import selection as S
-from plantcast.plans.features import build_features
+from plantcast.operators import windows as W
+from plantcast.operators.scaling import moments
+from plantcast.operators.selection import PowerScaling
+from plantcast.plans.features import FeatureSpec, apply_features, build_features, feature_columns
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +52,40 @@ def test_columns_and_their_order(spark, daily, keys):
     assert spec.feature_names[-1] == "holiday"
     assert table.columns == [*keys, "day", "oee", *spec.feature_names, "row_number", "split"]
     assert table.count() > 0
+
+
+def test_series_features_equal_window_expressions(spark):
+    rng = random.Random(5)
+    lengths = {"a": 130, "b": 61, "c": 5, "d": 1}
+    rows = [
+        (m, dt.date(2025, 1, 1) + dt.timedelta(days=i), None if i == 70 else rng.random(), rng.choice([0.0, rng.random()]))
+        for m, n in lengths.items()
+        for i in range(n)
+    ]
+    daily = spark.createDataFrame(rows, "machine_id string, day date, oee double, setup double")
+    keys = ["machine_id"]
+    expected = {}
+    for c in ("oee", "setup"):
+        expected |= W.lag_columns(c, keys) | W.rolling_columns(c, keys)
+    found = W.series_features(daily, keys, ["oee", "setup"])
+    by_rows = daily.select("*", *[e.alias(name) for name, e in expected.items()])
+    assert found.columns == by_rows.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, by_rows.collect()))
+
+
+def test_fleet_features_do_not_add_up_frames_row_by_row(spark):
+    scaling = PowerScaling({"setup": 1.0}, {"setup": 0.0}, {"setup": 1.0})
+    names = feature_columns(["setup"], ["setup"])
+    spec = FeatureSpec(["machine_id"], "oee", ["setup"], ["setup"], scaling, ["setup"], names, 0.2)
+    daily = spark.createDataFrame([], "machine_id string, day date, setup double, oee double")
+    holidays = spark.createDataFrame([], "day date, label string")
+    plan = apply_features(daily, holidays, spec)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, -59" not in plan
+
+
+def test_statistics_of_many_columns_take_several_passes(spark):
+    columns = [f"c{i}" for i in range(40)]
+    df = spark.range(5).select(*[(F.col("id") * i).cast("double").alias(c) for i, c in enumerate(columns)])
+    means, stds = moments(df, {c: F.col(c) for c in columns})
+    assert means == {c: 2.0 * i for i, c in enumerate(columns)}
+    assert stds == pytest.approx({c: 2**0.5 * i for i, c in enumerate(columns)})
