@@ -46,14 +46,12 @@ def past_features(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     Rows are those whose own OEE and usual rolling values are known, split in time order.
     """
     w = series_window(keys)
-    before = {}
-    for n in WINDOWS:
-        frame = w.rowsBetween(-n, -1)
-        before[f"before_mean_{n}"] = F.avg("oee").over(frame)
-        before[f"before_std_{n}"] = F.stddev_samp("oee").over(frame)
-    usual = target_window_features(daily.withColumns(before).select(*keys, "day", "oee", *before), keys, also=list(before))
+    usual = target_window_features(daily, keys)
+    rolling = [f"oee_{part}_{n}" for n in WINDOWS for part in ("mean", "std")]
+    # the rows before a row are those of the previous row's usual frame
+    usual = usual.withColumns({f"before_{c}": F.lag(c).over(w) for c in rolling})
     split = chronological_split(complete_rows(usual, ["oee", *derived_target_columns()]), keys)
-    moved = [F.col(f"before_{part}_{n}").alias(f"oee_{part}_{n}") for n in WINDOWS for part in ("mean", "std")]
+    moved = [F.col(f"before_{c}").alias(c) for c in rolling]
     return split.select(*keys, "day", "oee", *[f"oee_lag_{k}" for k in LAGS], *moved, "split")
 
 
@@ -105,10 +103,11 @@ def forecast(
     day for the next ones.
     """
     keys = list(keys)
-    recent = F.collect_list("oee").over(series_window(keys).rowsBetween(1 - LOOK_BACK, 0))
-    usual = target_window_features(daily.withColumn("recent", recent).select(*keys, "day", "oee", "recent"), keys, also=["recent"])
-    complete = complete_rows(usual, ["oee", *derived_target_columns()])
-    last = complete.groupBy(*keys).agg(F.max("day").alias("day"), F.max_by("recent", "day").alias("recent"))
+    complete = complete_rows(target_window_features(daily, keys), ["oee", *derived_target_columns()])
+    last = complete.groupBy(*keys).agg(F.max("day").alias("day"))
+    until = daily.select(*keys, F.col("day").alias("at"), "oee").join(last, keys).where(F.col("at") <= F.col("day"))
+    latest = F.slice(F.sort_array(F.collect_list(F.struct("at", "oee")), asc=False), 1, LOOK_BACK)
+    last = until.groupBy(*keys, "day").agg(F.reverse(latest)["oee"].alias("recent")).checkpoint()
     days = with_calendar(future_dates(last, keys, horizon), listed_holidays, "forecast_date")
     ahead = F.sort_array(F.collect_list(F.struct("step", F.array(*[F.col(c).cast("double") for c in CALENDAR]).alias("parts"))))
     calendar = days.groupBy(*keys).agg(F.flatten(F.transform(ahead, lambda d: d["parts"])).alias("calendar"))

@@ -52,6 +52,12 @@ def test_training_features_agree_with_those_of_the_recursion(spark):
         assert [found[c] for c in names] == pytest.approx(list(expected))
 
 
+def test_leak_free_features_do_not_add_up_frames_row_by_row(spark):
+    daily = spark.createDataFrame([], "machine_id string, day date, oee double")
+    plan = LF.past_features(daily, ["machine_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, -60" not in plan and "RowFrame, -59" not in plan
+
+
 def test_short_series_stop_the_leak_free_job(spark, tmp_path):
     daily = spark.createDataFrame([("m", dt.date(2026, 1, 1), 0.5)], "machine_id string, day date, oee double")
     holidays = spark.createDataFrame([], "day date, label string")
