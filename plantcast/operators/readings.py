@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from plantcast.functions.timecols import truncate_to_second
 from plantcast.states import MS_PER_HOUR
 
+# Readings that one task sorts in memory, at some 150 bytes each.
+READINGS_PER_PARTITION = 1_000_000
+
 
 def catalog_readings(readings: DataFrame, state_names: Sequence[str]) -> DataFrame:
     """Rows whose state is a catalog name (exact match) and whose value is present.
@@ -43,23 +46,25 @@ def between_days(readings: DataFrame, start: dt.date | None, end: dt.date | None
     return readings
 
 
-def last_reading_wins(readings: DataFrame, state_names: Sequence[str]) -> DataFrame:
+def last_reading_wins(readings: DataFrame, state_names: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """One clean reading per (machine, state, second): the value with the largest ``seq``.
 
     Exact replays share a ``seq`` and agree, so ``max_by`` is deterministic. The
     aggregation buffer is fixed-width, so Spark plans a hash aggregate with map-side
-    partial aggregation.
+    partial aggregation. ``also`` names further columns to keep, which must follow from
+    the machine and second; readings that lie together by them need no further shuffle.
     """
     return (
         catalog_readings(readings, state_names)
         .select(
+            *also,
             "machine_id",
             "tag_name",
             truncate_to_second("event_time").alias("event_time"),
             "value_ms",
             "seq",
         )
-        .groupBy("machine_id", "tag_name", "event_time")
+        .groupBy(*also, "machine_id", "tag_name", "event_time")
         .agg(
             F.max_by("value_ms", "seq").alias("value_ms"),
             F.max("seq").alias("seq"),
@@ -86,6 +91,18 @@ def label_readings(clean: DataFrame, machines: DataFrame, tags: DataFrame) -> Da
     )
 
 
+def gather(readings: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Readings of equal keys in one partition each, of about ``READINGS_PER_PARTITION`` at most.
+
+    The session's number of shuffle partitions is fixed, so with it alone a task's memory
+    would grow with the history.
+    """
+    needed = -(-rows // READINGS_PER_PARTITION)
+    if needed > int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return readings.repartition(needed, *keys)
+    return readings.repartition(*keys)
+
+
 def pivot_signals(readings: DataFrame, state_names: Sequence[str]) -> DataFrame:
     """Wide table: one row per (machine, second), one hours column per catalog state.
 
@@ -107,7 +124,7 @@ def pivot_signals(readings: DataFrame, state_names: Sequence[str]) -> DataFrame:
         (F.max(F.when(F.col("tag_name") == F.lit(name), F.col("landed")))["value_ms"] / F.lit(MS_PER_HOUR)).alias(name)
         for name in state_names
     ]
-    return landed.repartition(*keys).groupBy(*keys).agg(*aggs)
+    return gather(landed, keys, readings.count()).groupBy(*keys).agg(*aggs)
 
 
 def distinct_landed(readings: DataFrame) -> DataFrame:
