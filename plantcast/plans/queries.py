@@ -754,7 +754,11 @@ def merge_pull_into_history(
     path = f"{output_dir or workspace_dir(spark, 'merged-history')}/signals"
     store_signals(pivot_signals(spark, source_dir), path)
     window = dt.date.fromisoformat(start_date), dt.date.fromisoformat(end_date)
-    return merge_pull(latest_pull(spark, source_dir), path, *window).drop("month")
+    pull = latest_pull(spark, source_dir).persist()  # its bodies are parsed once for all steps
+    try:
+        return merge_pull(pull, path, *window).drop("month")
+    finally:
+        pull.unpersist()
 
 
 # ---- forecast store reads ----------------------------------------------------------
