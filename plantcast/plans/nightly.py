@@ -24,14 +24,17 @@ def update_history(pull: DataFrame, path: str, start: dt.date, end: dt.date) ->
 
     After an empty or failed pull the history is as it was, which the log says too.
     """
+    pulled = between_days(pull, start, end).persist()  # its bodies are parsed once for all steps
     try:
-        if between_days(pull, start, end).isEmpty():
+        if pulled.isEmpty():
             log.warning("the pull has no readings from %s to %s; the stored history stays as it was", start, end)
             return "empty"
-        merge_pull(pull, path, start, end)
+        merge_pull(pulled, path, start, end)
     except Exception as error:  # whatever broke the pull, the night goes on with what is stored
         log.exception("the pull could not be merged; the stored history stays as it was")
         return f"failed: {type(error).__name__}"
+    finally:
+        pulled.unpersist()
     return "merged"
 
 

@@ -94,3 +94,19 @@ def test_empty_or_failed_pull_leaves_the_history(spark, tmp_path, sf001):
     broken = pull.withColumn("setup", F.raise_error(F.lit("made-up failure")).cast("double"))
     assert nightly.update_history(broken, path, *window).startswith("failed: ")
     assert read_signals(spark, path).count() == rows
+
+
+def test_a_pull_is_worked_out_once_for_a_merge(spark, tmp_path):
+    second, worked_out = dt.datetime(2026, 4, 2, 8), spark.sparkContext.accumulator(0)
+    wide = spark.createDataFrame([("m1", second, 0.5)], "machine_id string, event_time timestamp_ntz, setup double")
+    Q.store_signals(wide, f"{tmp_path}/signals")
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(len(batch))
+            yield batch.assign(setup=0.25)
+
+    pull = wide.coalesce(1).mapInPandas(counted, wide.schema)
+    assert nightly.update_history(pull, f"{tmp_path}/signals", second.date(), second.date()) == "merged"
+    assert [r.setup for r in read_signals(spark, f"{tmp_path}/signals").collect()] == [0.25]
+    assert worked_out.value == 1
