@@ -87,7 +87,8 @@ def daily_oee(
     """Per (keys, day) with at least one clean reading: bucket hours and OEE.
 
     Only the bucket sums are aggregated (three conditional sums), so other catalog
-    states make a day appear without entering the formula.
+    states make a day appear without entering the formula. A ``day`` column is used if
+    the readings have one.
     """
     hour = F.lit(MS_PER_HOUR)
 
@@ -97,9 +98,9 @@ def daily_oee(
         ) / hour
 
     keys = list(keys)
+    dated = clean if "day" in clean.columns else clean.withColumn("day", F.to_date("event_time"))
     out = (
-        clean.withColumn("day", F.to_date("event_time"))
-        .groupBy(*keys, "day")
+        dated.groupBy(*keys, "day")
         .agg(
             bucket(buckets.productive).alias("productive_hours"),
             bucket(buckets.operating).alias("operating_hours"),

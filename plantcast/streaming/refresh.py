@@ -87,6 +87,21 @@ def in_time_order(batch: DataFrame) -> DataFrame:
     return batch.sortWithinPartitions("month", "event_time")
 
 
+def recomputed_days(stored: DataFrame, touched: DataFrame, state_names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Daily OEE of the ``touched`` (keys, day) pairs from stored readings with their ``day``.
+
+    With keys, the readings are shuffled once, by key and day: picking the touched ones,
+    cleaning and summing all work within these groups. Without keys a day would be too
+    large a group, so cleaning spreads it over machines, states and seconds.
+    """
+    keys = list(keys)
+    landed = catalog_readings(stored, state_names).select("machine_id", "tag_name", "event_time", "value_ms", "seq", "day")
+    if keys:
+        landed = landed.repartition(*keys, "day")
+    landed = landed.join(touched, [*keys, "day"], "left_semi")
+    return daily_oee(last_reading_wins(landed, state_names, also=["day"]), keys)
+
+
 def refresh_daily_oee(
     spark: SparkSession,
     landing_dir: str,
@@ -120,8 +135,7 @@ def refresh_daily_oee(
         stored = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
         stored = stored.where(F.col("month").between(first.strftime("%Y-%m"), last.strftime("%Y-%m")))
         stored = between_days(stored, first, last).withColumn("day", F.to_date("event_time"))
-        stored = stored.join(touched.drop("month"), [*keys, "day"], "left_semi")
-        fresh = daily_oee(last_reading_wins(stored, names), keys).withColumn("month", month_label("day"))
+        fresh = recomputed_days(stored, touched.drop("month"), names, keys).withColumn("month", month_label("day"))
         replace_keys(fresh, touched, daily, [*keys, "day"])
 
     _run(landing_stream(spark, landing_dir, files_per_trigger), handle, f"{output_dir}/_checkpoint")

@@ -14,7 +14,7 @@ from plantcast.operators import forecasts as FC
 from plantcast.operators import oee as O
 from plantcast.operators import readings as R
 from plantcast.sources.forecast_store import ForecastStore
-from plantcast.streaming.refresh import in_time_order, refresh_clean_readings, refresh_daily_oee
+from plantcast.streaming.refresh import in_time_order, recomputed_days, refresh_clean_readings, refresh_daily_oee
 from tests.helpers import assert_same_rows, rows_of
 
 STATES = ["serial_production", "program_running", "powered_on", "setup", "repair"]
@@ -156,6 +156,28 @@ def test_raw_rows_are_stored_without_a_shuffle(spark):
     assert "Sort" in plan and "Exchange" not in plan
 
 
+def test_touched_machine_days_are_recomputed_with_one_shuffle_of_readings(spark):
+    stored = landing_rows(spark).withColumn("day", F.to_date("event_time"))
+    touched = stored.select("machine_id", "day").distinct().checkpoint()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large fleet
+    try:
+        found = recomputed_days(stored, touched, STATES, ["machine_id"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # readings and touched days
+        assert_same_rows(rows_of(found.collect()), rows_of(O.daily_oee(R.last_reading_wins(stored, STATES), ["machine_id"]).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_more_readings_are_pivoted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(R, "READINGS_PER_PARTITION", 10)
+    readings = landing_rows(spark)
+    wide = R.pivot_signals(readings, STATES)
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert f", {-(-readings.count() // 10)})" in plan.split("Exchange hashpartitioning", 1)[1].splitlines()[0]
+
+
 def test_readings_merge_equals_last_reading_wins(spark):
     df = landing_rows(spark)
     landing = tempfile.mkdtemp(prefix="landing-")
