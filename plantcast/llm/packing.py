@@ -44,15 +44,15 @@ def token_pieces(
     def cut(batches):
         import pyarrow as pa
 
-        encoder = worker_encoder(tokenizer_path)
-        end, width = int(end_id).to_bytes(4, "little"), 4 * capacity
+        encoder, width = worker_encoder(tokenizer_path), 4 * capacity
         for batch in batches:
             rows: list[tuple] = []
             doc_ids, texts, *order = batch.columns
             order = [c.to_pylist() for c in order]
-            for i, (doc_id, text) in enumerate(zip(doc_ids.to_pylist(), texts, strict=True)):
+            encoded = encoder.encode(texts, end_id)
+            for i, (doc_id, ids) in enumerate(zip(doc_ids.to_pylist(), encoded, strict=True)):
                 places = tuple(c[i] for c in order)
-                ids = encoder.encode(text.as_py()) + end
+                ids = ids.as_py()
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))

@@ -41,8 +41,9 @@ def _id_counts(ids: DataFrame) -> list:
 
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                found = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
+            blocks = [np.frombuffer(v.as_buffer(), "<u4") for v in batch.column(0)]
+            for a, b in _slices([len(x) for x in blocks], ENCODED_AT_ONCE):
+                found = np.bincount(np.concatenate(blocks[a:b]))
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[: len(found)] += found
@@ -71,12 +72,10 @@ def write_token_store(
     def encode(batches):
         import pyarrow as pa
 
-        encoder, end = worker_encoder(tokenizer_path), int(end_id).to_bytes(4, "little")
+        encoder = worker_encoder(tokenizer_path)
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) + end for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"]
-            )
+            ids = encoder.encode(batch.column(1), end_id)
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("binary"))
     ids = stored(texts.mapInArrow(encode, "doc_id bigint, ids binary"), "token-ids")

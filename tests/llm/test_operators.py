@@ -10,13 +10,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from plantcast.llm import chat, huffman, line_dedup, mixing, packing, quality, simhash, token_store, topk, toxicity, warc
-from plantcast.llm.tokens import default_tokenizer_path
+from plantcast.llm.tokens import TextEncoder, default_tokenizer_path
 
 TEXTS = [
     None,
@@ -150,6 +151,29 @@ def test_packed_sequences_follow_the_mixed_order(spark, monkeypatch):
     assert groups == sorted(groups) and len(set(groups)) > 1
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    encoder = TextEncoder(default_tokenizer_path())
+    texts = ["Hello hello. hello%%% (x", "HELLO, hello.) \u00c9l\u00e8ve! \u00e9l\u00e8ve"]
+    encoder.encode(pa.array([t.encode() for t in texts], pa.binary()), 1)
+    words = {w.decode() for w in encoder.words}
+    assert words == {"hello", ".", "%%%", "(x", ",", ".)", "\u00c9l\u00e8ve", "!", "\u00e9l\u00e8ve"}
+
+
+def test_encoder_gives_the_ids_of_the_tokenizer(monkeypatch):
+    monkeypatch.setattr("plantcast.llm.tokens.BYTES_AT_ONCE", 1000)
+    monkeypatch.setattr("plantcast.llm.tokens.CACHED_WORDS", 50)
+    rng = np.random.default_rng(8)
+    # made-up texts of letters, marks and spaces that are lower-cased, composed or parted in odd ways
+    odd = [*"abZst'.,%<>|_-(5 \n\x0b\x1c\x85\xa0\u00c9\u00df\u1e9e\u0130\u0131\u212a\u0301\u0338\u03a3\u4e2d\u00b2\u2026"]
+    odd += ["'s", "'re", "ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = [None, "", *("".join(rng.choice(odd, rng.integers(0, 12))) for _ in range(5000))]
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    got = TextEncoder(default_tokenizer_path()).encode(pa.array([t and t.encode() for t in texts], pa.binary()), 7)
+    for text, ids in zip(texts, got.to_pylist(), strict=True):
+        expected = tokenizer.encode(text or "", add_special_tokens=False).ids + [7]
+        assert np.frombuffer(ids, "<u4").tolist() == expected, ascii(text)
+
+
 def test_huffman_round_trip_and_length_limit():
     rng = np.random.default_rng(1)
     counts = np.array([2**k for k in range(40)] + [0, 1])
